@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +33,7 @@ def normal_form(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name).strip().lower()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normal_names(names: pd.Series) -> pd.Series:
     return names.map(normal_form)
 
