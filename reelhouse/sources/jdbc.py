@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.rules import conform
 from reelhouse.plans.star_model import TABLES
+from reelhouse.session import checkpoint_dir
 from reelhouse.sources.warehouse import ParquetWarehouse
 
 
@@ -86,5 +87,8 @@ class JdbcWarehouse(ParquetWarehouse):
         return conform(read_jdbc_table(self.spark, self.options, table), TABLES[table].schema)
 
     def write_batch(self, table: str, batch_id: str, rows: DataFrame) -> int:
-        """Append the batch's rows, numbered surrogate ids included."""
-        return append_jdbc(conform(rows, TABLES[table].schema), self.options, table)
+        """Append the batch's rows, numbered surrogate ids included.  The rows are pinned
+        first: they were computed against the same table, which the append changes."""
+        checkpoint_dir(self.spark)
+        pinned = conform(rows, TABLES[table].schema).checkpoint(eager=True)
+        return append_jdbc(pinned, self.options, table)
