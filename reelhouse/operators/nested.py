@@ -1,9 +1,11 @@
 """Flattening nested document arrays.
 
 Null or empty arrays produce no rows; a null element produces a row of nulls, which
-the callers' key filters then reject.  ``inline`` keeps every element field as a
-column, and only the fields the caller names are projected, so Parquet reads prune
-the nested columns that are not used.
+the callers' key filters then reject.  Arrays are narrowed to the element fields a job
+uses with ``arrays_zip`` of the per-field arrays (``credits.cast.name`` and so on)
+before anything else touches them: Parquet scans then read only those leaf columns of
+the nested documents, which matters most for wide arrays such as cast, crew and
+review texts.
 """
 
 from __future__ import annotations
@@ -14,6 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def pruned_array(array_path: str, fields: Sequence[str]) -> Column:
+    """The array at ``array_path`` with only ``fields`` kept in each element (null for a
+    null array)."""
+    return F.arrays_zip(*[F.col(f"{array_path}.{f}") for f in fields])
+
+
 def explode_fields(df: DataFrame, parent: Sequence[str | Column], array_path: str,
                    fields: Sequence[str], prefix: str = "",
                    position: str | None = None) -> DataFrame:
@@ -21,10 +29,11 @@ def explode_fields(df: DataFrame, parent: Sequence[str | Column], array_path: st
     element ``fields`` (renamed ``prefix + field``).  With ``position`` the 0-based
     index of the element is kept too."""
     elem = "_elem"
+    narrowed = pruned_array(array_path, fields)
     if position:
-        exploded = df.select(*parent, F.posexplode(F.col(array_path)).alias(position, elem))
+        exploded = df.select(*parent, F.posexplode(narrowed).alias(position, elem))
     else:
-        exploded = df.select(*parent, F.explode(F.col(array_path)).alias(elem))
+        exploded = df.select(*parent, F.explode(narrowed).alias(elem))
     return exploded.select(*[F.col(c) for c in exploded.columns if c != elem],
                            *[F.col(f"{elem}.{f}").alias(prefix + f) for f in fields])
 

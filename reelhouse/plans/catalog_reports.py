@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import leading_date, release_year
 from reelhouse.operators.dedup import first_by_order
 from reelhouse.operators.latest import current_movies
-from reelhouse.operators.nested import count_distinct_keys, distinct_keys, explode_fields
+from reelhouse.operators.nested import count_distinct_keys, distinct_keys, explode_fields, pruned_array
 from reelhouse.sources.tables import movie_docs
 
 # DuckDB: the current row of every movie.
@@ -43,6 +43,11 @@ def _ranked(df: DataFrame, order: list, n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _genres() -> F.Column:
+    """Genre elements narrowed to their id."""
+    return pruned_array("genres", ["id"])
+
+
 def _genre_ids(df: DataFrame, *carry: str) -> DataFrame:
     """One row per (movie, distinct non-null genre id)."""
     return df.select("id", *carry, F.explode(distinct_keys("genres", "id")).alias("genre_id"))
@@ -59,7 +64,7 @@ FROM g GROUP BY genre_id"""
 
 def genre_movie_revenue_of(docs: DataFrame) -> DataFrame:
     """Movies and revenue per genre id (revenue null counted as 0)."""
-    movies = _genre_ids(current_movies(docs, "genres", "revenue"), "revenue")
+    movies = _genre_ids(current_movies(docs, "revenue", genres=_genres()), "revenue")
     return (movies.groupBy("genre_id")
             .agg(F.count("*").alias("movies"),
                  F.sum(F.coalesce("revenue", F.lit(0))).cast("bigint").alias("total_revenue")))
@@ -82,7 +87,7 @@ FROM g JOIN tot USING (release_year) GROUP BY g.genre_id, g.release_year"""
 
 def genre_year_trend_of(docs: DataFrame) -> DataFrame:
     """Movies per (genre, release year) and the genre's share of that year's movies."""
-    movies = (current_movies(docs, "genres", "release_date")
+    movies = (current_movies(docs, "release_date", genres=_genres())
               .select("id", "genres", release_year("release_date").alias("release_year"))
               .where(F.col("release_year").isNotNull()))
     per_year = movies.groupBy("release_year").agg(F.count("*").alias("year_movies"))
@@ -112,7 +117,7 @@ def genre_pair_cooccurrence_of(docs: DataFrame) -> DataFrame:
     The pairs are built inside each movie from its sorted set of genre ids, so their
     number per movie is bounded by the size of the genre vocabulary, not by the data.
     """
-    sets = current_movies(docs, "genres").select(
+    sets = current_movies(docs, genres=_genres()).select(
         "id", F.array_sort(distinct_keys("genres", "id")).alias("g"))
     pairs = sets.select(F.explode(F.flatten(F.transform(
         "g", lambda a, i: F.transform(F.slice("g", i + 2, F.size("g")),
@@ -142,7 +147,7 @@ def popularity_rank_within_genre_of(docs: DataFrame, per_genre: int = 10) -> Dat
     ``row_number() <= n`` lets Spark insert a partial top-n per input task before the
     shuffle, so a genre holding most movies still sends only n rows per task.
     """
-    movies = _genre_ids(current_movies(docs, "genres", "popularity")
+    movies = _genre_ids(current_movies(docs, "popularity", genres=_genres())
                         .where(F.col("popularity").isNotNull()), "popularity")
     w = Window.partitionBy("genre_id").orderBy(F.desc("popularity"), F.asc("id"))
     return (movies.withColumn("rank", F.row_number().over(w))
@@ -168,7 +173,8 @@ FROM l GROUP BY code"""
 
 def language_movie_counts_of(docs: DataFrame) -> DataFrame:
     """Movies per spoken language code, and how many were originally made in it."""
-    movies = current_movies(docs, "spoken_languages", "original_language")
+    movies = current_movies(docs, "original_language",
+                            spoken_languages=pruned_array("spoken_languages", ["iso_639_1"]))
     codes = movies.select("id", "original_language",
                           F.explode(distinct_keys("spoken_languages", "iso_639_1")).alias("iso_639_1"))
     return (codes.groupBy("iso_639_1")
@@ -226,7 +232,8 @@ FROM c GROUP BY name"""
 
 def company_filmography_of(docs: DataFrame) -> DataFrame:
     """Per company name: movies, summed budget and revenue, first and last release year."""
-    movies = current_movies(docs, "production_companies", "budget", "revenue", "release_date")
+    movies = current_movies(docs, "budget", "revenue", "release_date",
+                            production_companies=pruned_array("production_companies", ["name"]))
     rows = movies.select("id", "budget", "revenue",
                          release_year("release_date").alias("release_year"),
                          F.explode(distinct_keys("production_companies", "name")).alias("name"))
@@ -256,7 +263,8 @@ FROM c JOIN g USING (id) JOIN n USING (name) GROUP BY c.name, g.genre_id"""
 def company_genre_mix_of(docs: DataFrame) -> DataFrame:
     """Per (company, genre): the company's movies with that genre and their share of all
     the company's movies.  Pairs are formed inside each movie from its two small sets."""
-    movies = current_movies(docs, "production_companies", "genres").select(
+    movies = current_movies(docs, production_companies=pruned_array("production_companies", ["name"]),
+                            genres=_genres()).select(
         "id", distinct_keys("production_companies", "name").alias("names"),
         distinct_keys("genres", "id").alias("genre_ids"))
     per_company = (movies.select(F.explode("names").alias("name"))
@@ -283,7 +291,8 @@ FROM c GROUP BY origin_country"""
 
 def company_country_summary_of(docs: DataFrame) -> DataFrame:
     """Per origin country as given: distinct company names and distinct movies."""
-    elems = explode_fields(current_movies(docs, "production_companies"), ["id"],
+    elems = explode_fields(current_movies(docs, production_companies=pruned_array(
+        "production_companies", ["name", "origin_country"])), ["id"],
                            "production_companies", ["name", "origin_country"])
     elems = elems.where(F.col("name").isNotNull())
     return (elems.groupBy("origin_country")
@@ -360,9 +369,10 @@ FROM y WHERE release_year IS NOT NULL GROUP BY release_year"""
 def official_trailer_coverage_of(docs: DataFrame) -> DataFrame:
     """Per release year, the share of movies whose current videos hold an official
     trailer."""
-    movies = current_movies(docs, "release_date", "videos").select(
+    movies = current_movies(docs, "release_date",
+                            videos=pruned_array("videos.results", ["type", "official"])).select(
         release_year("release_date").cast("int").alias("release_year"),
-        F.coalesce(F.exists("videos.results",
+        F.coalesce(F.exists("videos",
                             lambda v: (v["type"] == F.lit("Trailer")) & (v["official"] == F.lit(True))),
                    F.lit(False)).alias("has_trailer"))
     return (movies.where(F.col("release_year").isNotNull()).groupBy("release_year")
@@ -429,8 +439,8 @@ FROM n ORDER BY rank LIMIT 100"""
 
 def cast_movie_counts(docs: DataFrame) -> DataFrame:
     """Distinct current movies per non-null cast name."""
-    names = current_movies(docs, "credits").select(
-        "id", F.explode(distinct_keys("credits.cast", "name")).alias("name"))
+    names = current_movies(docs, cast=pruned_array("credits.cast", ["name"])).select(
+        "id", F.explode(distinct_keys("cast", "name")).alias("name"))
     return names.groupBy("name").agg(F.count("*").alias("movies"))
 
 
@@ -457,11 +467,12 @@ FROM d GROUP BY name"""
 def director_summary_of(docs: DataFrame) -> DataFrame:
     """Per director name (crew job exactly 'Director'): movies, mean rating of voted
     movies, total revenue with each movie once."""
-    movies = current_movies(docs, "credits", "vote_average", "vote_count", "revenue")
+    movies = current_movies(docs, "vote_average", "vote_count", "revenue",
+                            crew=pruned_array("credits.crew", ["job", "name"]))
     directors = movies.select(
         "id", "vote_average", "vote_count", "revenue",
         F.explode(F.array_distinct(F.transform(
-            F.filter("credits.crew", lambda e: (e["job"] == F.lit("Director")) & e["name"].isNotNull()),
+            F.filter("crew", lambda e: (e["job"] == F.lit("Director")) & e["name"].isNotNull()),
             lambda e: e["name"]))).alias("name"))
     return (directors.groupBy("name")
             .agg(F.count("*").alias("movies"), _avg_vote().alias("avg_vote"),
@@ -476,8 +487,8 @@ def director_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _crew_credits(docs: DataFrame, order: list[str]) -> DataFrame:
     """Current crew credits with a credit id, one per (movie, credit_id), the element
     first in ``order`` (nulls last)."""
-    crew = explode_fields(current_movies(docs, "credits"), ["id"], "credits.crew",
-                          ["credit_id", "department", "job", "name", "gender"])
+    fields = ["credit_id", "department", "job", "name", "gender"]
+    crew = explode_fields(current_movies(docs, crew=pruned_array("credits.crew", fields)), ["id"], "crew", fields)
     crew = crew.where(F.col("credit_id").isNotNull())
     return first_by_order(crew, ["id", "credit_id"], order, columns=order)
 
@@ -537,8 +548,8 @@ SELECT cast_size, count(*) AS movies FROM s GROUP BY cast_size"""
 
 def cast_size_distribution_of(docs: DataFrame) -> DataFrame:
     """Movies per cast size (distinct non-null cast credit ids)."""
-    sizes = current_movies(docs, "credits").select(
-        count_distinct_keys("credits.cast", "credit_id").alias("cast_size"))
+    sizes = current_movies(docs, cast=pruned_array("credits.cast", ["credit_id"])).select(
+        count_distinct_keys("cast", "credit_id").alias("cast_size"))
     return sizes.groupBy("cast_size").agg(F.count("*").alias("movies"))
 
 
@@ -561,10 +572,11 @@ def people_in_cast_and_crew_of(docs: DataFrame) -> DataFrame:
     """Names credited in both cast and crew: movies on each side and on both.
 
     One pass: per (movie, name) a pair of flags, then one aggregate per name."""
-    movies = current_movies(docs, "credits")
-    cast = movies.select("id", F.explode(distinct_keys("credits.cast", "name")).alias("name"),
+    movies = current_movies(docs, cast=pruned_array("credits.cast", ["name"]),
+                            crew=pruned_array("credits.crew", ["name"]))
+    cast = movies.select("id", F.explode(distinct_keys("cast", "name")).alias("name"),
                          F.lit(1).alias("in_cast"), F.lit(0).alias("in_crew"))
-    crew = movies.select("id", F.explode(distinct_keys("credits.crew", "name")).alias("name"),
+    crew = movies.select("id", F.explode(distinct_keys("crew", "name")).alias("name"),
                          F.lit(0).alias("in_cast"), F.lit(1).alias("in_crew"))
     per_movie = (cast.unionByName(crew).groupBy("name", "id")
                  .agg(F.max("in_cast").alias("c"), F.max("in_crew").alias("w")))
@@ -650,9 +662,9 @@ FROM k JOIN g USING (id) WHERE content IS NOT NULL GROUP BY genre_id"""
 
 def review_length_by_genre_of(docs: DataFrame) -> DataFrame:
     """Review length in characters per genre of the reviewed movie (current rows)."""
-    movies = current_movies(docs, "genres", "reviews")
+    movies = current_movies(docs, genres=_genres(), reviews=pruned_array("reviews.results", ["id", "content"]))
     reviews = explode_fields(movies.select("id", distinct_keys("genres", "id").alias("genre_ids"), "reviews"),
-                             ["id", "genre_ids"], "reviews.results", ["id", "content"], prefix="review_")
+                             ["id", "genre_ids"], "reviews", ["id", "content"], prefix="review_")
     reviews = reviews.where(F.col("review_id").isNotNull())
     kept = first_by_order(reviews, ["id", "review_id"], ["review_content"],
                           columns=["review_content", "genre_ids"])
@@ -714,17 +726,15 @@ FROM cur"""
 def movie_child_counts_of(docs: DataFrame) -> DataFrame:
     """One row per movie counting the distinct keys of each nested array of its current
     row; all counting happens inside the row."""
-    movies = current_movies(docs, "title", "genres", "spoken_languages", "production_companies",
-                            "reviews", "videos", "credits")
-    return movies.select(
-        "id", "title",
-        count_distinct_keys("genres", "id").alias("genres"),
-        count_distinct_keys("spoken_languages", "iso_639_1").alias("languages"),
-        count_distinct_keys("production_companies", "name").alias("companies"),
-        count_distinct_keys("reviews.results", "id").alias("reviews"),
-        count_distinct_keys("videos.results", "id").alias("videos"),
-        count_distinct_keys("credits.cast", "credit_id").alias("cast_members"),
-        count_distinct_keys("credits.crew", "credit_id").alias("crew_members"))
+    keys = {"genres": ("genres", "id"), "languages": ("spoken_languages", "iso_639_1"),
+            "companies": ("production_companies", "name"), "reviews": ("reviews.results", "id"),
+            "videos": ("videos.results", "id"), "cast_members": ("credits.cast", "credit_id"),
+            "crew_members": ("credits.crew", "credit_id")}
+    movies = current_movies(docs, "title", **{f"k_{name}": F.col(f"{path}.{field}")
+                                              for name, (path, field) in keys.items()})
+    return movies.select("id", "title", *[
+        F.size(F.coalesce(F.array_distinct(F.filter(f"k_{name}", lambda x: x.isNotNull())), F.array()))
+        .cast("int").alias(name) for name in keys])
 
 
 def movie_child_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.latest import current_movies
-from reelhouse.operators.nested import distinct_keys
+from reelhouse.operators.nested import distinct_keys, pruned_array
 from reelhouse.plans.catalog_reports import cast_movie_counts
 from reelhouse.session import checkpoint_dir
 from reelhouse.sources.tables import movie_docs
@@ -24,8 +24,9 @@ from reelhouse.sources.tables import movie_docs
 
 def credit_incidence(docs: DataFrame) -> DataFrame:
     """Distinct (person name, movie id) pairs of current cast and crew credits."""
-    movies = current_movies(docs, "credits")
-    people = F.array_distinct(F.concat(distinct_keys("credits.cast", "name"), distinct_keys("credits.crew", "name")))
+    movies = current_movies(docs, cast=pruned_array("credits.cast", ["name"]),
+                            crew=pruned_array("credits.crew", ["name"]))
+    people = F.array_distinct(F.concat(distinct_keys("cast", "name"), distinct_keys("crew", "name")))
     return movies.select("id", F.explode(people).alias("name")).distinct()
 
 

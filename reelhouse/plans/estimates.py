@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.latest import current_movies
-from reelhouse.operators.nested import distinct_keys
+from reelhouse.operators.nested import distinct_keys, pruned_array
 from reelhouse.sources.tables import movie_docs
 
 
 def _people() -> F.Column:
     """Distinct non-null names credited in cast or crew of a movie."""
-    return F.array_distinct(F.concat(distinct_keys("credits.cast", "name"), distinct_keys("credits.crew", "name")))
+    return F.array_distinct(F.concat(distinct_keys("cast", "name"), distinct_keys("crew", "name")))
 
 
 def distinct_people_by_genre(docs: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -27,7 +27,9 @@ def distinct_people_by_genre(docs: DataFrame, relative_error: float = 0.01) -> D
 
     The standard error of the estimate is ``relative_error``; 0.01 keeps it well inside
     a 5% bound."""
-    movies = current_movies(docs, "genres", "credits").select(
+    movies = current_movies(docs, genres=pruned_array("genres", ["id"]),
+                            cast=pruned_array("credits.cast", ["name"]),
+                            crew=pruned_array("credits.crew", ["name"])).select(
         "id", distinct_keys("genres", "id").alias("genre_ids"), _people().alias("people"))
     per_genre = movies.select(F.explode("genre_ids").alias("genre_id"), "people")
     counts = per_genre.groupBy("genre_id").agg(F.count("*").alias("movies"))
@@ -46,7 +48,7 @@ def approx_distinct_people_by_genre(spark: SparkSession, tables_dir: str) -> Dat
 def runtime_quantiles_by_genre(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per genre: runtimes above 0 counted exactly, and approximate median and 90th
     percentile runtimes taken from the data (rank error at most n / accuracy)."""
-    movies = (current_movies(docs, "genres", "runtime").where(F.col("runtime") > 0)
+    movies = (current_movies(docs, "runtime", genres=pruned_array("genres", ["id"])).where(F.col("runtime") > 0)
               .select("runtime", F.explode(distinct_keys("genres", "id")).alias("genre_id")))
     summary = movies.groupBy("genre_id").agg(
         F.count("*").alias("movies"),
@@ -66,7 +68,8 @@ def heavy_hitter_cast(docs: DataFrame, report_share: float = 0.002, ignore_share
     Every name at or above ``report_share`` of all credits is reported and none below
     ``ignore_share``: names are counted exactly (a partial aggregate) and kept from the
     midpoint of the two shares upwards."""
-    credits = current_movies(docs, "credits").select(F.explode(distinct_keys("credits.cast", "name")).alias("name"))
+    credits = (current_movies(docs, cast=pruned_array("credits.cast", ["name"]))
+               .select(F.explode(distinct_keys("cast", "name")).alias("name")))
     counts = credits.groupBy("name").agg(F.count("*").alias("credits")).checkpoint(eager=True)
     total = counts.agg(F.sum("credits")).first()[0] or 0
     cut = total * (report_share + ignore_share) / 2.0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.latest import current_movies
-from reelhouse.operators.nested import distinct_keys
+from reelhouse.operators.nested import distinct_keys, pruned_array
 from reelhouse.sources.tables import movie_docs
 
 MIN_VOTES = 10
@@ -25,8 +25,9 @@ MIN_VOTES = 10
 
 def rated_movies(docs: DataFrame) -> DataFrame:
     """Current movies with a rating worth learning from, and their model inputs."""
-    movies = current_movies(docs, "runtime", "original_language", "spoken_languages", "genres", "budget",
-                            "revenue", "vote_average", "vote_count")
+    movies = current_movies(docs, "runtime", "original_language", "budget", "revenue", "vote_average",
+                            "vote_count", spoken_languages=pruned_array("spoken_languages", ["iso_639_1"]),
+                            genres=pruned_array("genres", ["id"]))
     movies = movies.where((F.col("vote_count") >= MIN_VOTES) & F.col("vote_average").isNotNull())
 
     def known(c: str) -> F.Column:
