@@ -190,6 +190,11 @@ FROM v"""
 
 TRACKED = ["title", "runtime", "release_date", "budget", "revenue"]
 
+# Fetches are ordered inside (movie, minute) buckets; buckets are chained by small
+# per-bucket summary rows.  A movie fetched far more often than the others is thus
+# spread over as many tasks as it has busy minutes.
+BUCKET_MICROS = 60 * 1_000_000
+
 
 def movie_history_scd2_of(docs: DataFrame) -> DataFrame:
     """Dated version history (type-2 slowly changing dimension) of each movie's title,
@@ -198,20 +203,45 @@ def movie_history_scd2_of(docs: DataFrame) -> DataFrame:
     A version starts at the first fetch and at every fetch whose tracked attributes
     differ from the previous fetch (nulls compare equal).  Fetch order is fetched_at,
     never arrival order.
+
+    Ordering all fetches of one movie in one window would put a heavily refetched movie
+    in a single task.  Instead each fetch is compared with its predecessor inside its
+    (movie, minute) bucket, the first fetch of a bucket with the last fetch of the
+    previous busy bucket, and version numbers and end times are carried across buckets
+    by windows over the per-bucket summaries, whose size is bounded by the time span.
     """
-    fetches = (docs.where(F.col("id").isNotNull()).groupBy("id", "fetched_at")
-               .agg(F.max_by(F.struct(*TRACKED), "source_file").alias("a"))
-               .select("id", "fetched_at", *[F.col(f"a.{c}").alias(c) for c in TRACKED]))
-    by_time = Window.partitionBy("id").orderBy("fetched_at")
     attrs = F.struct(*TRACKED)
-    versions = (fetches.withColumn("prev", F.lag(attrs).over(by_time))
-                .withColumn("first", F.lag("fetched_at").over(by_time).isNull())
-                .where(F.col("first") | ~attrs.eqNullSafe(F.col("prev"))))
-    next_start = F.lead("fetched_at").over(by_time)
-    return versions.select(
-        "id", F.row_number().over(by_time).cast("int").alias("version"), *TRACKED,
-        F.col("fetched_at").alias("valid_from"), next_start.alias("valid_to"),
-        next_start.isNull().alias("is_current"))
+    fetches = (docs.where(F.col("id").isNotNull()).groupBy("id", "fetched_at")
+               .agg(F.max_by(attrs, "source_file").alias("a"))
+               .withColumn("bucket", F.floor(F.unix_micros("fetched_at") / F.lit(BUCKET_MICROS))))
+    in_bucket = Window.partitionBy("id", "bucket").orderBy("fetched_at")
+    buckets = Window.partitionBy("id").orderBy("bucket")
+
+    last_per_bucket = (fetches.groupBy("id", "bucket")
+                       .agg(F.max_by("a", "fetched_at").alias("last_a"))
+                       .withColumn("prev_bucket_a", F.lag("last_a").over(buckets))
+                       .withColumn("has_prev_bucket", F.lag("bucket").over(buckets).isNotNull())
+                       .select("id", "bucket", "prev_bucket_a", "has_prev_bucket"))
+    compared = (fetches.withColumn("prev_a", F.lag("a").over(in_bucket))
+                .withColumn("first_in_bucket", F.lag("fetched_at").over(in_bucket).isNull())
+                .join(last_per_bucket, ["id", "bucket"]))
+    previous = F.when(F.col("first_in_bucket"), F.col("prev_bucket_a")).otherwise(F.col("prev_a"))
+    has_previous = ~F.col("first_in_bucket") | F.col("has_prev_bucket")
+    starts = compared.where(~has_previous | ~F.col("a").eqNullSafe(previous)).select("id", "bucket", "fetched_at", "a")
+
+    per_bucket = (starts.groupBy("id", "bucket")
+                  .agg(F.count("*").alias("n"), F.min("fetched_at").alias("first_start"))
+                  .withColumn("offset", F.coalesce(F.sum("n").over(
+                      buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                  .withColumn("next_bucket_start", F.lead("first_start").over(buckets))
+                  .select("id", "bucket", "offset", "next_bucket_start"))
+    numbered = (starts.join(per_bucket, ["id", "bucket"])
+                .withColumn("version", (F.col("offset") + F.row_number().over(in_bucket)).cast("int"))
+                .withColumn("valid_to", F.coalesce(F.lead("fetched_at").over(in_bucket),
+                                                   F.col("next_bucket_start"))))
+    return numbered.select("id", "version", *[F.col(f"a.{c}").alias(c) for c in TRACKED],
+                           F.col("fetched_at").alias("valid_from"), "valid_to",
+                           F.col("valid_to").isNull().alias("is_current"))
 
 
 def movie_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,9 +108,10 @@ def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
     after which the run stops, as a crash between the two steps would.
     """
     batch = _Batch(docs, lambda name, before: warehouse.read(name, batch_id if before else None))
+    done = warehouse.committed_tables(batch_id)
     report = []
     for spec in m.LOAD_ORDER:
-        if warehouse.committed(spec.name, batch_id):
+        if spec.name in done:
             report.append((spec.name, "loaded", 0, 0))
             continue
         out = build_load(spec.name, batch)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -52,15 +52,12 @@ class ParquetWarehouse:
         return df.drop(BATCH)
 
     def write_batch(self, table: str, batch_id: str, rows: DataFrame) -> int:
-        """Write one batch of a table whole and return its row count."""
-        path = self.batch_path(table, batch_id)
-        conform(rows, TABLES[table].schema).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).count()
+        """Write one batch of a table whole and return its row count, observed while
+        writing rather than by reading the files back."""
+        return _write_counted(conform(rows, TABLES[table].schema), self.batch_path(table, batch_id))
 
     def write_rejected(self, table: str, batch_id: str, rejected: DataFrame) -> int:
-        path = f"{self.root}/_rejected/{table}/{BATCH}={batch_id}"
-        rejected.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).count()
+        return _write_counted(rejected, f"{self.root}/_rejected/{table}/{BATCH}={batch_id}")
 
     def log(self) -> DataFrame:
         try:
@@ -68,9 +65,13 @@ class ParquetWarehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def committed_tables(self, batch_id: str) -> set[str]:
+        """Tables whose part of ``batch_id`` is committed (one small read of the log)."""
+        done = self.log().where(F.col(BATCH) == batch_id).select("table_name").distinct().collect()
+        return {r["table_name"] for r in done}
+
     def committed(self, table: str, batch_id: str) -> bool:
-        done = self.log().where((F.col("table_name") == table) & (F.col(BATCH) == batch_id))
-        return done.limit(1).count() > 0
+        return table in self.committed_tables(batch_id)
 
     def commit(self, table: str, batch_id: str, inserted: int, rejected: int) -> None:
         entry = self.spark.createDataFrame(
@@ -79,3 +80,9 @@ class ParquetWarehouse:
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
+
+
+def _write_counted(rows: DataFrame, path: str) -> int:
+    seen = Observation(f"rows_{abs(hash(path))}")
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get.get("rows", 0))
