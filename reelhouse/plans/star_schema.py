@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.guards import is_array_of_structs
 from reelhouse.operators.rules import (check_foreign_key, check_max_length, check_not_null,
                                        check_unique, conform, union_all)
 from reelhouse.plans import star_loads as loads
@@ -96,6 +97,16 @@ def build_load(table: str, batch: _Batch) -> loads.LoadOutput:
     raise KeyError(table)
 
 
+# The nested array each load explodes (the movie load reads root fields only).
+EXPLODED_PATH = {
+    "dim_language": "spoken_languages", "dim_genre": "genres", "dim_reviews": "reviews.results",
+    "dim_production_companies": "production_companies", "fact_movie_language": "spoken_languages",
+    "fact_movie_genre": "genres", "fact_reviews": "reviews.results",
+    "fact_production_companies": "production_companies", "fact_videos": "videos.results",
+    "fact_credits_cast": "credits.cast", "fact_credits_crew": "credits.crew",
+}
+
+
 class LoadStopped(RuntimeError):
     """Raised when a load is asked to stop part-way (used to rehearse recovery)."""
 
@@ -114,6 +125,10 @@ def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
         if spec.name in done:
             report.append((spec.name, "loaded", 0, 0))
             continue
+        path = EXPLODED_PATH.get(spec.name)
+        if path and not is_array_of_structs(docs, path):
+            report.append((spec.name, "skipped", 0, 0))
+            continue
         out = build_load(spec.name, batch)
         inserted = warehouse.write_batch(spec.name, batch_id, out.rows)
         rejected = warehouse.write_rejected(spec.name, batch_id, out.rejected)

@@ -197,3 +197,21 @@ def shape_guard(files: DataFrame) -> DataFrame:
                         F.lit("proceed")).otherwise(F.lit("skip")).alias("status"))
         for i, p in enumerate(EXPLODED_PATHS)]))
     return summary.select(rows.alias("r")).select("r.*")
+
+
+def read_json_documents(spark: SparkSession, path: str, layout: str = "lines",
+                        schema: StructType | None = DOCUMENT_SCHEMA) -> DataFrame:
+    """Read documents straight from JSON files: ``layout="lines"`` for JSON Lines
+    (splittable, one document per line), ``"multiline"`` for one indented document per
+    file.  The layout is explicit because JSON Lines read as multi-line silently yield
+    only each file's first document.  With the declared schema a mistyped field marks
+    only its own document in ``_corrupt_record``; ``schema=None`` infers one from the
+    batch."""
+    if layout not in ("lines", "multiline"):
+        raise ValueError(f"unknown layout {layout!r}")
+    reader = spark.read.option("multiLine", layout == "multiline").option("mode", "PERMISSIVE")
+    reader = reader.option("pathGlobFilter", "*.json" if layout == "multiline" else "*.json*")
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(CORRUPT, S, True)]))
+        reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
+    return reader.json(path)

@@ -200,3 +200,28 @@ def test_flatten_matches_sql(spark):
         tables = data_dir(scale)
         assert_same(discovery.flatten_discovery_pages(spark, tables),
                     duck(tables).execute(discovery.FLATTEN_DISCOVERY_PAGES_SQL).fetchall())
+
+
+def test_landed_documents_read_back_exactly(spark, tmp_path):
+    from reelhouse.operators.latest import current_movies
+    tables = data_dir("sf0.001")
+    docs = spark.read.parquet(f"{tables}/movie_docs.parquet")
+    files = spark.read.parquet(f"{tables}/raw_files.parquet")
+    landing = str(tmp_path / "landing")
+    raw_intake.land_documents(spark, docs, files, landing)
+    back = raw_zone.read_json_documents(spark, landing, layout="lines")
+    assert back.select("id", raw_zone.CORRUPT).where(F.col(raw_zone.CORRUPT).isNotNull()).collect() == []
+    fields = [f.name for f in raw_zone.DOCUMENT_SCHEMA.fields]
+    latest = current_movies(docs, *[c for c in fields if c != "id"])
+    assert sorted(map(tuple, back.select(*fields).collect()), key=repr) == \
+        sorted(map(tuple, latest.select(*fields).collect()), key=repr)
+
+
+def test_star_load_skips_arrays_missing_from_the_batch(spark, tmp_path):
+    from reelhouse.plans import star_schema as ss
+    tables = data_dir("sf0.001")
+    docs = spark.read.parquet(f"{tables}/movie_docs.parquet").drop("videos")
+    warehouse = ss.seeded_warehouse(spark, tables, root=str(tmp_path / "wh"))
+    report = {t: (status, n) for t, status, n, _ in ss.run_star_schema(warehouse, docs, "b1")}
+    assert report["fact_videos"] == ("skipped", 0)
+    assert report["fact_movies"][0] == "loaded"
