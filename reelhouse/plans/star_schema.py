@@ -141,7 +141,7 @@ def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
 
 def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> ParquetWarehouse:
     """A warehouse folder holding the stored ``wh_*`` tables as its first batch."""
-    warehouse = ParquetWarehouse(spark, root or scratch_path(spark, "warehouse"))
+    warehouse = ParquetWarehouse(spark, root or scratch_path(spark, "warehouse")).initialise()
     for name, df in stored_tables(spark, tables_dir).items():
         if name in STORED_SOURCES:
             warehouse.write_batch(name, "stored", df)

@@ -31,6 +31,15 @@ class ParquetWarehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def initialise(self) -> "ParquetWarehouse":
+        """Create every table (empty) and the load log, so that reads of a fresh
+        warehouse find typed, empty tables."""
+        for name, spec in TABLES.items():
+            self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(
+                self.batch_path(name, "init"))
+        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("overwrite").parquet(f"{self.root}/_load_log")
+        return self
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
