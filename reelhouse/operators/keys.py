@@ -44,7 +44,9 @@ def assign_surrogate_ids(df: DataFrame, order: Sequence[str | Column], id_col: s
     (which must be unique per row), as a distributed computation."""
     order = list(order)
     checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Computed once here: the range partitioner samples its input before shuffling it.
+    base = df.checkpoint(eager=True)
+    ranged = base.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = (ranged.withColumn(PART, F.spark_partition_id())
               .withColumn(ROW, F.monotonically_increasing_id()))
     pinned = tagged.checkpoint(eager=True)
