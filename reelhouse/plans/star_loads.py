@@ -33,10 +33,28 @@ REJECT_SCHEMA = "table_name string, rule string, movie_id bigint, key_value stri
 
 @dataclass
 class LoadOutput:
-    """Rows to append (conformed to the table) and rows refused, with their rule."""
+    """What one load appends and what it refuses.
+
+    ``new_rows`` are the rows to append before surrogate ids are numbered; ``rows``
+    numbers them (in ``id_order``, after ``id_start``) and conforms them to the table.
+    ``staged`` names the intermediate both outputs derive from, which a runner may keep
+    (``persist``) while it writes the two, so the documents are scanned once per table.
+    """
     table: str
-    rows: DataFrame
+    new_rows: DataFrame
     rejected: DataFrame
+    staged: tuple[DataFrame, ...] = ()
+    id_order: tuple[str, ...] = ()
+    id_start: int = 0
+    conformed: bool = True
+
+    @property
+    def rows(self) -> DataFrame:
+        spec = m.TABLES[self.table]
+        rows = self.new_rows
+        if self.id_order:
+            rows = assign_surrogate_ids(rows, list(self.id_order), spec.surrogate_id, self.id_start)
+        return conform(rows, spec.schema) if self.conformed else rows
 
 
 def _rejects(df: DataFrame, table: str, rule: Column | str, movie: str = "id",
@@ -101,7 +119,7 @@ def fact_movies(docs: DataFrame, stored_movies: DataFrame) -> LoadOutput:
     accepted = new_keys(candidates.where(F.col("rule").isNull()), stored_movies, ["movie_id"])
     rejected = _rejects(candidates.where(F.col("rule").isNotNull()), "fact_movies", F.col("rule"),
                         "doc_id", "doc_id")
-    return LoadOutput("fact_movies", conform(accepted, m.FACT_MOVIES.schema), rejected)
+    return LoadOutput("fact_movies", accepted, rejected, staged=(candidates,))
 
 
 def movie_scope(stored_movies: DataFrame, new_movies: DataFrame | None = None) -> DataFrame:
@@ -128,8 +146,8 @@ def dim_language(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     per_code = (elems.where(F.col("iso_639_1").isNotNull()).groupBy("iso_639_1")
                 .agg(F.min("english_name").alias("english_name")))
     fresh = new_keys(per_code, stored, ["iso_639_1"])
-    rows = assign_surrogate_ids(fresh, ["iso_639_1"], "id", max_value(stored, "id"))
-    return LoadOutput("dim_language", conform(rows, m.DIM_LANGUAGE.schema), rejected)
+    return LoadOutput("dim_language", fresh, rejected, staged=(elems,), id_order=("iso_639_1",),
+                      id_start=max_value(stored, "id"))
 
 
 def dim_genre(docs: DataFrame, stored: DataFrame) -> LoadOutput:
@@ -140,7 +158,7 @@ def dim_genre(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     per_id = (elems.where(F.col("genre_id").isNotNull()).groupBy(F.col("genre_id").alias("gid"))
               .agg(F.min("genre_name").alias("name")))
     fresh = new_keys(per_id, stored, ["gid"], ["id"]).withColumnRenamed("gid", "id")
-    return LoadOutput("dim_genre", conform(fresh, m.DIM_GENRE.schema), rejected)
+    return LoadOutput("dim_genre", fresh, rejected, staged=(elems,))
 
 
 def dim_reviews(docs: DataFrame, stored: DataFrame) -> LoadOutput:
@@ -154,8 +172,8 @@ def dim_reviews(docs: DataFrame, stored: DataFrame) -> LoadOutput:
         leading_date("r_created_at", "review created_at").alias("created_at"), F.col("r_url").alias("url"))
     per_review = first_by_order(typed, ["review_id"], ["content", "created_at", "url"])
     fresh = new_keys(per_review, stored, ["review_id"])
-    rows = assign_surrogate_ids(fresh, ["review_id"], "id", max_value(stored, "id"))
-    return LoadOutput("dim_reviews", conform(rows, m.DIM_REVIEWS.schema), rejected)
+    return LoadOutput("dim_reviews", fresh, rejected, staged=(elems,), id_order=("review_id",),
+                      id_start=max_value(stored, "id"))
 
 
 def dim_production_companies(docs: DataFrame, stored: DataFrame) -> LoadOutput:
@@ -167,61 +185,63 @@ def dim_production_companies(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     per_name = first_by_order(elems.where(F.col("name").isNotNull()), ["name"],
                               ["logo_path", "origin_country"], columns=["logo_path", "origin_country"])
     fresh = new_keys(per_name, stored, ["name"])
-    rows = assign_surrogate_ids(fresh, ["name"], "id", max_value(stored, "id"))
-    return LoadOutput("dim_production_companies", conform(rows, m.DIM_PRODUCTION_COMPANIES.schema), rejected)
+    return LoadOutput("dim_production_companies", fresh, rejected, staged=(elems,), id_order=("name",),
+                      id_start=max_value(stored, "id"))
 
 
 # ---------------------------------------------------------------- bridges
 
-def _pairs(docs: DataFrame, array_path: str, field: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct (movie id, key) pairs of an array over all fetches, and the null keys."""
+def _pairs(docs: DataFrame, array_path: str, field: str, table: str):
+    """Distinct (movie id, key) pairs of an array over all fetches, the null keys, and
+    the exploded elements both come from."""
     elems = explode_fields(valid_documents(docs), ["id"], array_path, [field], prefix="k_")
     key = F.col(f"k_{field}")
     rejected = _rejects(elems.where(key.isNull()), table, "null_key")
-    return elems.where(key.isNotNull()).select("id", key.alias("key")).distinct(), rejected
+    return elems.where(key.isNotNull()).select("id", key.alias("key")).distinct(), rejected, elems
 
 
 def fact_movie_language(docs: DataFrame, scope: DataFrame, languages: DataFrame,
                         stored: DataFrame) -> LoadOutput:
     """Movie–language links to language ids, looked up by exact code."""
-    pairs, nulls = _pairs(docs, "spoken_languages", "iso_639_1", "fact_movie_language")
+    pairs, nulls, elems = _pairs(docs, "spoken_languages", "iso_639_1", "fact_movie_language")
     kept, orphans = _in_scope(pairs, scope, "fact_movie_language", "key")
     linked = kept.join(languages.select(F.col("iso_639_1").alias("key"), F.col("id").alias("language_id")),
                        "key")
     rows = linked.select(F.col("id").cast("int").alias("movie_id"), "language_id",
                          F.col("key").alias("iso_639_1")).distinct()
     rows = new_keys(rows, stored, ["movie_id", "language_id"])
-    return LoadOutput("fact_movie_language", rows, nulls.unionByName(orphans))
+    return LoadOutput("fact_movie_language", rows, nulls.unionByName(orphans), staged=(elems,), conformed=False)
 
 
 def fact_movie_genre(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
     """Movie–genre links not stored yet; stored links stay."""
-    pairs, nulls = _pairs(docs, "genres", "id", "fact_movie_genre")
+    pairs, nulls, elems = _pairs(docs, "genres", "id", "fact_movie_genre")
     kept, orphans = _in_scope(pairs, scope, "fact_movie_genre", "key")
     rows = kept.select(F.col("id").cast("int").alias("movie_id"), F.col("key").cast("int").alias("genre_id"))
     rows = new_keys(rows, stored, ["movie_id", "genre_id"])
-    return LoadOutput("fact_movie_genre", conform(rows, m.FACT_MOVIE_GENRE.schema), nulls.unionByName(orphans))
+    return LoadOutput("fact_movie_genre", rows, nulls.unionByName(orphans), staged=(elems,))
 
 
 def fact_reviews(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
     """Movie–review links by the review's string id."""
-    pairs, nulls = _pairs(docs, "reviews.results", "id", "fact_reviews")
+    pairs, nulls, elems = _pairs(docs, "reviews.results", "id", "fact_reviews")
     kept, orphans = _in_scope(pairs, scope, "fact_reviews", "key")
     rows = kept.select(F.col("id").cast("int").alias("movie_id"), F.col("key").alias("review_id"))
     rows = new_keys(rows, stored, ["movie_id", "review_id"])
-    return LoadOutput("fact_reviews", conform(rows, m.FACT_REVIEWS.schema), nulls.unionByName(orphans))
+    return LoadOutput("fact_reviews", rows, nulls.unionByName(orphans), staged=(elems,))
 
 
 def fact_production_companies(docs: DataFrame, scope: DataFrame, companies: DataFrame,
                               stored: DataFrame) -> LoadOutput:
     """Movie–company links to every company id stored under the exact name."""
-    pairs, nulls = _pairs(docs, "production_companies", "name", "fact_production_companies")
+    pairs, nulls, elems = _pairs(docs, "production_companies", "name", "fact_production_companies")
     kept, orphans = _in_scope(pairs, scope, "fact_production_companies", "key")
     linked = kept.join(companies.select(F.col("name").alias("key"), F.col("id").alias("company_id")), "key")
     rows = linked.select(F.col("id").cast("int").alias("movie_id"), "company_id",
                          F.col("key").alias("name")).distinct()
     rows = new_keys(rows, stored, ["movie_id", "company_id"])
-    return LoadOutput("fact_production_companies", rows, nulls.unionByName(orphans))
+    return LoadOutput("fact_production_companies", rows, nulls.unionByName(orphans), staged=(elems,),
+                      conformed=False)
 
 
 # ---------------------------------------------------------------- child facts
@@ -255,8 +275,7 @@ def fact_videos(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOut
     conflicts = _rejects(kept.join(chosen.select("video_id", F.col("id").alias("kept")), "video_id")
                          .where(F.col("id") != F.col("kept")), table, "video_conflict", "id", "video_id")
     rows = chosen.withColumn("movie_id", F.col("id").cast("int"))
-    return LoadOutput(table, conform(rows, m.FACT_VIDEOS.schema),
-                      bad.unionByName(orphans).unionByName(conflicts))
+    return LoadOutput(table, rows, bad.unionByName(orphans).unionByName(conflicts), staged=(ruled,))
 
 
 CAST_FIELDS = ["credit_id", "cast_id", "character", "name", "original_name", "known_for_department",
@@ -282,11 +301,10 @@ def fact_credits_cast(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> L
              "profile_path"]
     per_credit = first_by_order(typed, ["id", "credit_id"], order)
     kept, orphans = _in_scope(per_credit, scope, table, "credit_id")
-    kept = kept.withColumn("movie_id", F.col("id").cast("int"))
+    kept = kept.withColumn("movie_id", F.col("id").cast("int")).drop("id")
     fresh = new_keys(kept, stored, ["movie_id", "credit_id"])
-    rows = assign_surrogate_ids(fresh, ["movie_id", "credit_id"], "id_new", max_value(stored, "id"))
-    rows = rows.drop("id").withColumnRenamed("id_new", "id")
-    return LoadOutput(table, conform(rows, m.FACT_CREDITS_CAST.schema), nulls.unionByName(orphans))
+    return LoadOutput(table, fresh, nulls.unionByName(orphans), staged=(elems,),
+                      id_order=("movie_id", "credit_id"), id_start=max_value(stored, "id"))
 
 
 def fact_credits_crew(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
@@ -310,8 +328,7 @@ def fact_credits_crew(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> L
              "department", "job"]
     per_credit = first_by_order(typed, ["id", "credit_id"], order)
     kept, orphans = _in_scope(per_credit, scope, table, "credit_id")
-    kept = kept.withColumn("movie_id", F.col("id").cast("int"))
+    kept = kept.withColumn("movie_id", F.col("id").cast("int")).drop("id")
     fresh = new_keys(kept, stored, ["movie_id", "credit_id"])
-    rows = assign_surrogate_ids(fresh, ["movie_id", "credit_id"], "id_new", max_value(stored, "id"))
-    rows = rows.drop("id").withColumnRenamed("id_new", "id")
-    return LoadOutput(table, conform(rows, m.FACT_CREDITS_CREW.schema), bad.unionByName(orphans))
+    return LoadOutput(table, fresh, bad.unionByName(orphans), staged=(ruled,),
+                      id_order=("movie_id", "credit_id"), id_start=max_value(stored, "id"))

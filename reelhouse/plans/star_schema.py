@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,8 +131,14 @@ def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
             report.append((spec.name, "skipped", 0, 0))
             continue
         out = build_load(spec.name, batch)
-        inserted = warehouse.write_batch(spec.name, batch_id, out.rows)
-        rejected = warehouse.write_rejected(spec.name, batch_id, out.rejected)
+        for frame in out.staged:
+            frame.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            inserted = warehouse.write_batch(spec.name, batch_id, out.rows)
+            rejected = warehouse.write_rejected(spec.name, batch_id, out.rejected)
+        finally:
+            for frame in out.staged:
+                frame.unpersist()
         if spec.name == stop_before_commit:
             raise LoadStopped(f"stopped after writing {spec.name}")
         warehouse.commit(spec.name, batch_id, inserted, rejected)
