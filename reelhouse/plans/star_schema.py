@@ -343,3 +343,33 @@ def replace_movie_table(warehouse: ParquetWarehouse, docs: DataFrame, batch_id:
     frozen = warehouse.spark.read.parquet(staged)
     frozen.write.mode("overwrite").parquet(f"{warehouse.path('fact_movies')}/load_batch=merged-{batch_id}")
     return frozen.count()
+
+
+def rejections_by_rule(docs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """How many batch rows each load refuses, per table and rule, computed against the
+    stored tables without writing anything (dimension ids are not needed for it)."""
+    new_movies = loads.fact_movies(docs, stored["fact_movies"])
+    scope = loads.movie_scope(stored["fact_movies"], new_movies.new_rows)
+    languages = stored["dim_language"].select("id", "iso_639_1")
+    companies = stored["dim_production_companies"].select("id", "name")
+    outputs = [
+        loads.dim_language(docs, stored["dim_language"]), loads.dim_genre(docs, stored["dim_genre"]),
+        loads.dim_reviews(docs, stored["dim_reviews"]),
+        loads.dim_production_companies(docs, stored["dim_production_companies"]), new_movies,
+        loads.fact_movie_language(docs, scope, languages, stored["fact_movie_language"]),
+        loads.fact_movie_genre(docs, scope, stored["fact_movie_genre"]),
+        loads.fact_reviews(docs, scope, stored["fact_reviews"]),
+        loads.fact_production_companies(docs, scope, companies, stored["fact_production_companies"]),
+        loads.fact_videos(docs, scope, stored["fact_videos"]),
+        loads.fact_credits_cast(docs, scope, stored["fact_credits_cast"]),
+        loads.fact_credits_crew(docs, scope, stored["fact_credits_crew"]),
+    ]
+    rejected = union_all([out.rejected for out in outputs])
+    return rejected.groupBy("table_name", "rule").agg(F.count("*").alias("rows"),
+                                                       F.countDistinct("movie_id").alias("movies"))
+
+
+def load_rejections_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per warehouse table and rule, how many rows of the batch the loads refuse and how
+    many movies they come from: the data-quality side of a load, before running it."""
+    return rejections_by_rule(movie_docs(spark, tables_dir), stored_tables(spark, tables_dir))

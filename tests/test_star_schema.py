@@ -78,3 +78,10 @@ def test_resume_keeps_written_ids(spark):
     ss.run_star_schema(warehouse, docs, "b1")
     final = {r["name"]: r["id"] for r in warehouse.read("dim_production_companies").collect()}
     assert partial == final
+
+
+def test_rejection_report_matches_the_load(spark, loaded):
+    tables, _, first = loaded
+    by_rule = ss.load_rejections_by_rule(spark, tables).groupBy("table_name").sum("rows").collect()
+    totals = {r[0]: r[1] for r in by_rule}
+    assert {name: n for name, _, _, n in first if n} == totals
