@@ -181,13 +181,25 @@ def stream_daily_fetch_counts_to(docs: DataFrame, work_dir: str) -> DataFrame:
                                  "day date, fetches bigint, movies bigint, errors bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("source_file", "fetched_at", "id").dropDuplicates(["source_file", "fetched_at"])
-        fresh = (rows.join(seen_rows.read(before=batch_id), ["source_file", "fetched_at"], "left_anti")
-                 .withColumn("day", utc_day("fetched_at")).persist())
+        rows = (batch.select("source_file", "fetched_at", "id").dropDuplicates(["source_file", "fetched_at"])
+                .persist())
+        try:
+            span = rows.agg(F.min("fetched_at"), F.max("fetched_at"),
+                            F.min(utc_day("fetched_at")), F.max(utc_day("fetched_at"))).first()
+            if span[0] is None:
+                return
+            # Only keys in the micro-batch's time span can match: the range filter reaches
+            # the Parquet scan of the key tables and skips the rest of their history.
+            earlier = seen_rows.read(before=batch_id).where(F.col("fetched_at").between(span[0], span[1]))
+            fresh = (rows.join(earlier, ["source_file", "fetched_at"], "left_anti")
+                     .withColumn("day", utc_day("fetched_at")).persist())
+        finally:
+            rows.unpersist()
         try:
             seen_rows.write(batch_id, fresh)
+            days = seen_movies.read(before=batch_id).where(F.col("day").between(span[2], span[3]))
             movies = (fresh.where(F.col("id").isNotNull()).select("day", "id").distinct()
-                      .join(seen_movies.read(before=batch_id), ["day", "id"], "left_anti"))
+                      .join(days, ["day", "id"], "left_anti"))
             seen_movies.write(batch_id, movies)
             per_day = fresh.groupBy("day").agg(F.count("*").alias("fetches"),
                                                F.count(F.when(F.col("id").isNull(), 1)).alias("errors"))
