@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job!r}; see `python -m reelhouse jobs`")
         result = jobs[args.job](spark, args.tables_dir)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.mode("errorifexists").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
         return 0

@@ -17,6 +17,7 @@ from reelhouse.plans import star_schema as ss
 from reelhouse.session import scratch_path
 from reelhouse.sources import raw_zone
 from reelhouse.sources.tables import movie_docs, raw_files
+from reelhouse.sources.warehouse import new_attempt
 
 
 def parsed_summary(files: DataFrame) -> DataFrame:
@@ -79,11 +80,10 @@ def land_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_raw_zone(spark: SparkSession, files: DataFrame, warehouse, batch_id: str) -> DataFrame:
     """Parse the raw zone once into a staged Parquet batch, quarantine rejected units, and
     run the twelve loads on the staged documents."""
-    root = warehouse.root
-    raw_zone.quarantined_units(files).write.mode("overwrite").parquet(f"{root}/_quarantine/raw/{batch_id}")
-    staged_path = f"{root}/_staged/raw_documents/{batch_id}"
-    raw_zone.documents_as_batch(files).write.mode("overwrite").parquet(staged_path)
-    docs = spark.read.parquet(staged_path)
+    attempt = f"{warehouse.root}/_raw/{batch_id}/{new_attempt()}"
+    raw_zone.quarantined_units(files).write.mode("errorifexists").parquet(f"{attempt}/quarantine")
+    raw_zone.documents_as_batch(files).write.mode("errorifexists").parquet(f"{attempt}/documents")
+    docs = spark.read.parquet(f"{attempt}/documents")
     report = ss.run_star_schema(warehouse, docs, batch_id)
     return spark.createDataFrame([(t, s, n) for t, s, n, _ in report],
                                  "table_name string, status string, inserted bigint")

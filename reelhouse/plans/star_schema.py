@@ -149,10 +149,11 @@ def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
 def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> ParquetWarehouse:
     """A warehouse folder holding the stored ``wh_*`` tables as its first batch."""
     warehouse = ParquetWarehouse(spark, root or scratch_path(spark, "warehouse")).initialise()
+    entries = []
     for name, df in stored_tables(spark, tables_dir).items():
         if name in STORED_SOURCES:
-            warehouse.write_batch(name, "stored", df)
-            warehouse.commit(name, "stored", 0, 0)
+            entries.append((name, "stored", warehouse.write_batch(name, "stored", df), 0))
+    warehouse.commit_many(entries)
     return warehouse
 
 
@@ -332,19 +333,6 @@ def upsert_movies_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_movies(movie_docs(spark, tables_dir), read_table(spark, tables_dir, WH_MOVIES))
 
 
-def replace_movie_table(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str) -> int:
-    """Write the merged movie table as a new version of the warehouse's movie table.
-
-    The merge is written to a fresh folder first and only then takes the place of the
-    old one, so the table is never read and overwritten by the same job."""
-    merged = merged_movies(docs, warehouse.read("fact_movies"))
-    staged = f"{warehouse.root}/_staged/fact_movies/{batch_id}"
-    merged.write.mode("overwrite").parquet(staged)
-    frozen = warehouse.spark.read.parquet(staged)
-    frozen.write.mode("overwrite").parquet(f"{warehouse.path('fact_movies')}/load_batch=merged-{batch_id}")
-    return frozen.count()
-
-
 def rejections_by_rule(docs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
     """How many batch rows each load refuses, per table and rule, computed against the
     stored tables without writing anything (dimension ids are not needed for it)."""

@@ -1,15 +1,16 @@
 """A warehouse kept as Parquet folders, one per table, appended batch by batch.
 
-Layout: ``<root>/<table>/load_batch=<batch id>/part-*.parquet``.  A batch folder is
-written whole (overwriting any leftovers of a stopped attempt) and then recorded in
-``<root>/_load_log``; only recorded batches count as committed.  Reading a table
-returns all its batches; reading it *before* a batch leaves that batch's folder out
-through partition pruning, so a rerun never sees its own half-written files.
+Layout: ``<root>/<table>/load_batch=<batch id>/attempt=<token>/part-*.parquet``.  Every
+write goes to a new attempt folder and is then recorded in ``<root>/_load_log``; readers
+see only recorded attempts (one per table and batch), through partition pruning.  A
+stopped run leaves at most an unrecorded attempt behind, which nothing reads, and the
+rerun writes a fresh attempt: nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,59 +21,84 @@ from reelhouse.operators.rules import conform
 from reelhouse.plans.star_model import TABLES
 
 BATCH = "load_batch"
-LOG_SCHEMA = "table_name string, load_batch string, inserted bigint, rejected bigint, committed_at timestamp"
+ATTEMPT = "attempt"
+LOG_SCHEMA = ("table_name string, load_batch string, attempt string, inserted bigint, rejected bigint, "
+              "committed_at timestamp")
 REJECTED_SCHEMA = "table_name string, rule string, movie_id bigint, key_value string"
 
 
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write rows as Parquet into a new folder and return how many were written, observed
+    during the write itself."""
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(seen.get.get("rows", 0))
+
+
 class ParquetWarehouse:
     """Insert-only tables in a folder every executor can reach."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict[tuple[str, str], str] = {}
+        self._attempts: dict[str, list[str]] = {}
 
     def initialise(self) -> "ParquetWarehouse":
         """Create every table (empty) and the load log, so that reads of a fresh
         warehouse find typed, empty tables."""
         for name, spec in TABLES.items():
-            self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(
-                self.batch_path(name, "init"))
-        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("overwrite").parquet(f"{self.root}/_load_log")
+            self.write_batch(name, "init", self.spark.createDataFrame([], spec.schema))
+        self.commit_many([(name, "init", 0, 0) for name in TABLES])
         return self
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def batch_path(self, table: str, batch_id: str) -> str:
-        return f"{self.path(table)}/{BATCH}={batch_id}"
-
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        full = StructType([*schema.fields, StructField(BATCH, StringType(), True)])
+    def log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(full).option("basePath", path).parquet(path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_load_log")
         except AnalysisException:
-            return self.spark.createDataFrame([], full)
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _committed_attempts(self, table: str) -> list[str]:
+        """The recorded attempt of every batch of a table (the last, if a batch was ever
+        recorded twice).  One row per batch reaches the driver; the list is kept until
+        this object commits to the table again."""
+        if table not in self._attempts:
+            latest = (self.log().where(F.col("table_name") == table).groupBy(BATCH)
+                      .agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT)).collect())
+            self._attempts[table] = [r[ATTEMPT] for r in latest]
+        return self._attempts[table]
 
     def read(self, table: str, before_batch: str | None = None) -> DataFrame:
-        """All rows of a table, or all but those of ``before_batch``."""
-        df = self._read(self.path(table), TABLES[table].schema)
+        """All committed rows of a table, or all but those of ``before_batch``."""
+        schema = TABLES[table].schema
+        full = StructType([*schema.fields, StructField(BATCH, StringType(), True),
+                           StructField(ATTEMPT, StringType(), True)])
+        attempts = self._committed_attempts(table)
+        if not attempts:
+            return self.spark.createDataFrame([], schema)
+        df = (self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
+              .where(F.col(ATTEMPT).isin(attempts)))
         if before_batch is not None:
             df = df.where(F.col(BATCH) != F.lit(before_batch))
-        return df.drop(BATCH)
+        return df.drop(BATCH, ATTEMPT)
 
     def write_batch(self, table: str, batch_id: str, rows: DataFrame) -> int:
-        """Write one batch of a table whole and return its row count, observed while
-        writing rather than by reading the files back."""
-        return _write_counted(conform(rows, TABLES[table].schema), self.batch_path(table, batch_id))
+        """Write one batch of a table as a new attempt; it counts once committed."""
+        attempt = new_attempt()
+        self._pending[(table, batch_id)] = attempt
+        path = f"{self.path(table)}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
+        return write_counted(conform(rows, TABLES[table].schema), path)
 
     def write_rejected(self, table: str, batch_id: str, rejected: DataFrame) -> int:
-        return _write_counted(rejected, f"{self.root}/_rejected/{table}/{BATCH}={batch_id}")
-
-    def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_load_log")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        attempt = self._pending.get((table, batch_id), new_attempt())
+        return write_counted(rejected, f"{self.root}/_rejected/{table}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
     def committed_tables(self, batch_id: str) -> set[str]:
         """Tables whose part of ``batch_id`` is committed (one small read of the log)."""
@@ -83,15 +109,18 @@ class ParquetWarehouse:
         return table in self.committed_tables(batch_id)
 
     def commit(self, table: str, batch_id: str, inserted: int, rejected: int) -> None:
-        entry = self.spark.createDataFrame(
-            [(table, batch_id, inserted, rejected, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_load_log")
+        """Record the last written attempt of a table's batch; from now on it is read."""
+        self.commit_many([(table, batch_id, inserted, rejected)])
+
+    def commit_many(self, entries: list[tuple[str, str, int, int]]) -> None:
+        """Record several written batches in one append to the log."""
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(table, batch_id, self._pending.pop((table, batch_id), ""), inserted, rejected, now)
+                for table, batch_id, inserted, rejected in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_load_log")
+        for table, *_ in entries:
+            self._attempts.pop(table, None)
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
-
-
-def _write_counted(rows: DataFrame, path: str) -> int:
-    seen = Observation(f"rows_{abs(hash(path))}")
-    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get.get("rows", 0))

@@ -1,25 +1,30 @@
 """Idempotent micro-batch sinks and a runner for streams that catch up and stop.
 
-A ``BatchFolderSink`` stores each micro-batch in its own folder ``batch_id=<n>``,
-written whole with overwrite.  Spark replays a micro-batch after a failure with the
-same id, so a replay replaces what a failed attempt left instead of appending it a
-second time; together with the stream checkpoint this gives exactly-once results.
+A ``BatchFolderSink`` stores each micro-batch attempt in its own new folder
+``batch_id=<n>/attempt=<token>`` and then records it in ``_commits``.  Spark replays a
+micro-batch after a failure with the same id; readers take one recorded attempt per
+batch id (the last), so a replay never counts twice and nothing is overwritten or
+deleted.  Together with the stream checkpoint this gives exactly-once results.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+COMMITS_SCHEMA = "batch_id bigint, attempt string, committed_at timestamp"
 
 
 class BatchFolderSink:
-    """A table made of one folder per micro-batch."""
+    """A table made of one recorded folder per micro-batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -27,18 +32,35 @@ class BatchFolderSink:
         self.schema = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        attempt = uuid.uuid4().hex
+        (rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
+         .parquet(f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"))
+        entry = [(batch_id, attempt, dt.datetime.now(dt.timezone.utc))]
+        self.spark.createDataFrame(entry, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_commits")
 
-    def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
-        """All stored rows, or those of batches other than ``before`` (the batch being
-        written, whose folder may hold leftovers of a failed attempt)."""
-        full = StructType([*self.schema.fields, StructField(BATCH, LongType(), True)])
+    def _attempts(self) -> list[str]:
         try:
-            df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+            commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/_commits")
         except AnalysisException:
+            return []
+        latest = commits.groupBy(BATCH).agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT)).collect()
+        return [r[ATTEMPT] for r in latest]
+
+    def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
+        """All recorded rows, or those of batches other than ``before`` (the batch being
+        written, which may have left an unrecorded attempt)."""
+        full = StructType([*self.schema.fields, StructField(BATCH, LongType(), True),
+                           StructField(ATTEMPT, StringType(), True)])
+        attempts = self._attempts()
+        if not attempts:
             df = self.spark.createDataFrame([], full)
+        else:
+            df = (self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+                  .where(F.col(ATTEMPT).isin(attempts)))
         if before is not None:
             df = df.where(F.col(BATCH) != F.lit(before))
+        df = df.drop(ATTEMPT)
         return df if with_batch else df.drop(BATCH)
 
 

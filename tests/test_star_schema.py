@@ -74,10 +74,14 @@ def test_resume_keeps_written_ids(spark):
     warehouse = ss.seeded_warehouse(spark, tables)
     with pytest.raises(ss.LoadStopped):
         ss.run_star_schema(warehouse, docs, "b1", stop_before_commit="dim_production_companies")
-    partial = {r["name"]: r["id"] for r in warehouse.read("dim_production_companies").collect()}
+    stopped_attempt = spark.read.parquet(f"{warehouse.path('dim_production_companies')}/load_batch=b1")
+    partial = {r["name"]: r["id"] for r in stopped_attempt.collect()}
+    assert partial
+    stored = spark.read.parquet(f"{tables}/wh_companies.parquet").count()
+    assert warehouse.read("dim_production_companies").count() == stored
     ss.run_star_schema(warehouse, docs, "b1")
     final = {r["name"]: r["id"] for r in warehouse.read("dim_production_companies").collect()}
-    assert partial == final
+    assert {name: final[name] for name in partial} == partial
 
 
 def test_rejection_report_matches_the_load(spark, loaded):
