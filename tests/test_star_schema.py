@@ -89,3 +89,50 @@ def test_rejection_report_matches_the_load(spark, loaded):
     by_rule = ss.load_rejections_by_rule(spark, tables).groupBy("table_name").sum("rows").collect()
     totals = {r[0]: r[1] for r in by_rule}
     assert {name: n for name, _, _, n in first if n} == totals
+
+
+def _keys(warehouse, spec):
+    """Natural keys of a table; bridges to generated ids are read through their dimension."""
+    df = warehouse.read(spec.name)
+    if spec.name == "fact_production_companies":
+        names = warehouse.read("dim_production_companies").withColumnRenamed("id", "company_id")
+        df = df.join(names, "company_id").select("movie_id", "name")
+    elif spec.name == "fact_movie_language":
+        codes = warehouse.read("dim_language").withColumnRenamed("id", "language_id")
+        df = df.join(codes, "language_id").select("movie_id", "iso_639_1")
+    else:
+        df = df.select(*spec.match_key)
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_overlapping_batches_equal_their_union(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    docs = movie_docs(spark, tables)
+    first = docs.where("hash(source_file) % 5 != 0")
+    second = docs.where("hash(source_file) % 5 != 1")
+    stepwise = ss.seeded_warehouse(spark, tables, root=str(tmp_path / "a"))
+    ss.run_star_schema(stepwise, first, "b1")
+    ss.run_star_schema(stepwise, second, "b2")
+    once = ss.seeded_warehouse(spark, tables, root=str(tmp_path / "b"))
+    ss.run_star_schema(once, docs, "b1")
+    for spec in m.LOAD_ORDER:
+        if spec.name != "fact_movies":
+            assert _keys(stepwise, spec) == _keys(once, spec), spec.name
+    stored = sorted(tuple(r) for r in ss.stored_tables(spark, tables)["dim_production_companies"].collect())
+    after = sorted(tuple(r) for r in stepwise.read("dim_production_companies").collect())
+    assert set(stored) <= set(after)
+
+
+def test_partitioning_does_not_change_the_rows(spark):
+    from reelhouse.plans import star_loads as loads
+    tables = data_dir("odd")
+    docs = movie_docs(spark, tables)
+    stored = ss.stored_tables(spark, tables)
+    results = []
+    for parts in (1, 7):
+        shuffled = docs.repartition(parts)
+        companies = loads.dim_production_companies(shuffled, stored["dim_production_companies"]).rows
+        scope = loads.movie_scope(stored["fact_movies"], loads.fact_movies(shuffled, stored["fact_movies"]).rows)
+        cast = loads.fact_credits_cast(shuffled, scope, stored["fact_credits_cast"]).rows
+        results.append((sorted(map(tuple, companies.collect()), key=repr), sorted(map(tuple, cast.collect()), key=repr)))
+    assert results[0] == results[1]
