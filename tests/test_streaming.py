@@ -62,3 +62,17 @@ def test_raw_intake_stream_equals_batch_parse(spark, tmp_path):
     assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, want.collect()))
     want_q = raw_intake.quarantine_raw_files(spark, tables)
     assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, want_q.collect()))
+
+
+def test_sink_reads_only_recorded_attempts_once(spark, tmp_path):
+    from reelhouse.streaming.sinks import BatchFolderSink
+    sink = BatchFolderSink(spark, str(tmp_path / "sink"), "k bigint")
+    rows = spark.createDataFrame([(1,), (2,)], "k bigint")
+    # an attempt that stopped before being recorded: written, never read
+    rows.write.parquet(str(tmp_path / "sink" / "batch_id=0" / "attempt=stopped"))
+    assert sink.read().count() == 0
+    sink.write(0, rows)
+    sink.write(0, rows)  # a replay of the same micro-batch
+    sink.write(1, spark.createDataFrame([(3,)], "k bigint"))
+    assert sorted(r.k for r in sink.read().collect()) == [1, 2, 3]
+    assert sorted(r.k for r in sink.read(before=1).collect()) == [1, 2]
