@@ -8,6 +8,8 @@ Sub-packages:
   nested explodes, anti-joins, surrogate keys, table rules, graph iterations.
 * ``plans``     – the jobs: warehouse loads, analytic reports, data checks, discovery.
 * ``streaming`` – Structured Streaming versions of the incremental jobs.
+* ``session``   – recommended session settings and the shared checkpoint folder.
+* ``jobs``      – every ``(spark, tables_dir)`` job by name (``python -m reelhouse``).
 """
 
 __all__ = ["session"]

@@ -209,7 +209,8 @@ def read_json_documents(spark: SparkSession, path: str, layout: str = "lines",
     batch."""
     if layout not in ("lines", "multiline"):
         raise ValueError(f"unknown layout {layout!r}")
-    reader = spark.read.option("multiLine", layout == "multiline").option("mode", "PERMISSIVE")
+    reader = (spark.read.option("multiLine", layout == "multiline").option("mode", "PERMISSIVE")
+              .option("recursiveFileLookup", "true"))
     reader = reader.option("pathGlobFilter", "*.json" if layout == "multiline" else "*.json*")
     if schema is not None:
         reader = reader.schema(StructType([*schema.fields, StructField(CORRUPT, S, True)]))

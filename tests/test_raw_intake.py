@@ -225,3 +225,23 @@ def test_star_load_skips_arrays_missing_from_the_batch(spark, tmp_path):
     report = {t: (status, n) for t, status, n, _ in ss.run_star_schema(warehouse, docs, "b1")}
     assert report["fact_videos"] == ("skipped", 0)
     assert report["fact_movies"][0] == "loaded"
+
+
+def test_landing_folder_reads_like_the_listing(spark, tmp_path):
+    tables = data_dir("sf0.01")
+    files = spark.read.parquet(f"{tables}/raw_files.parquet").collect()
+    folder = tmp_path / "zone"
+    for row in files:
+        target = folder / row["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(row["body"].encode("utf-8"))
+    listed = raw_zone.read_landing_folder(spark, str(folder))
+    relative = listed.withColumn("path", F.regexp_replace("path", f"^file:{folder}/", ""))
+    got = sorted(map(tuple, raw_intake.parsed_summary(relative).collect()), key=repr)
+    want = sorted(map(tuple, raw_intake.parse_raw_files(spark, tables).collect()), key=repr)
+    assert got == want
+    # indented one-document files read directly with the multi-line layout
+    direct = raw_zone.read_json_documents(spark, str(folder / "raw"), layout="multiline")
+    ids = {r["id"] for r in direct.select("id", raw_zone.CORRUPT).where(F.col("id").isNotNull()).collect()}
+    single = {r[2] for r in got if r[0].endswith(".json")}
+    assert single <= ids
