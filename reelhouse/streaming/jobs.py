@@ -184,13 +184,14 @@ def stream_daily_fetch_counts_to(docs: DataFrame, work_dir: str) -> DataFrame:
         rows = (batch.select("source_file", "fetched_at", "id").dropDuplicates(["source_file", "fetched_at"])
                 .persist())
         try:
-            span = rows.agg(F.min("fetched_at"), F.max("fetched_at"),
+            span = rows.agg(F.min(F.unix_micros("fetched_at")), F.max(F.unix_micros("fetched_at")),
                             F.min(utc_day("fetched_at")), F.max(utc_day("fetched_at"))).first()
             if span[0] is None:
                 return
             # Only keys in the micro-batch's time span can match: the range filter reaches
             # the Parquet scan of the key tables and skips the rest of their history.
-            earlier = seen_rows.read(before=batch_id).where(F.col("fetched_at").between(span[0], span[1]))
+            lower, upper = F.timestamp_micros(F.lit(span[0])), F.timestamp_micros(F.lit(span[1]))
+            earlier = seen_rows.read(before=batch_id).where(F.col("fetched_at").between(lower, upper))
             fresh = (rows.join(earlier, ["source_file", "fetched_at"], "left_anti")
                      .withColumn("day", utc_day("fetched_at")).persist())
         finally:
