@@ -49,11 +49,9 @@ class ParquetWarehouse:
         self._attempts: dict[str, list[str]] = {}
 
     def initialise(self) -> "ParquetWarehouse":
-        """Create every table (empty) and the load log, so that reads of a fresh
-        warehouse find typed, empty tables."""
-        for name, spec in TABLES.items():
-            self.write_batch(name, "init", self.spark.createDataFrame([], spec.schema))
-        self.commit_many([(name, "init", 0, 0) for name in TABLES])
+        """Create the (empty) load log of a fresh warehouse.  Tables need no folder until
+        their first batch: a table without committed batches reads as empty and typed."""
+        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("errorifexists").parquet(f"{self.root}/_load_log")
         return self
 
     def path(self, table: str) -> str:
