@@ -170,3 +170,27 @@ def test_rating_model_beats_the_mean(spark):
     rmse = math.sqrt(sum((r["vote_average"] - r["predicted"]) ** 2 for r in scored) / len(scored))
     base = math.sqrt(sum((r["vote_average"] - train_mean) ** 2 for r in scored) / len(scored))
     assert rmse <= 0.9 * base
+
+
+def test_misra_gries_summary_bounds():
+    import random
+
+    import pandas as pd
+
+    from reelhouse.plans.estimates import _misra_gries
+
+    rng = random.Random(11)
+    # made-up stream: a few frequent names and a long tail
+    names = [f"n{min(int(rng.paretovariate(1.2)), 500)}" for _ in range(20_000)]
+    batches = [pd.DataFrame({"name": names[i:i + 1000]}) for i in range(0, len(names), 1000)]
+    capacity = 20
+    out = next(_misra_gries(capacity)(iter(batches)))
+    total = int(out.loc[out["name"].isna(), "credits"].iloc[0])
+    kept = dict(zip(out.loc[out["name"].notna(), "name"], out.loc[out["name"].notna(), "credits"]))
+    exact = pd.Series(names).value_counts()
+    assert total == len(names)
+    assert len(kept) <= capacity
+    for name, count in exact.items():
+        estimate = kept.get(name, 0)
+        assert estimate <= count
+        assert count - estimate <= len(names) / (capacity + 1)
