@@ -34,16 +34,20 @@ def connected_components(incidence: DataFrame, max_iterations: int = 200) -> Dat
     """``(name, component)`` where component is the smallest name connected to the person.
 
     Label propagation over the incidence: a movie takes the smallest label of its
-    people, a person the smallest label of their movies, until no label changes."""
+    people, a person the smallest label of their movies, until no label changes.  Each
+    round also lets a person adopt the label of their label (pointer jumping), which
+    shortens long chains to a logarithmic number of rounds; every label is always a
+    name of the same component, so the result is the component's smallest name."""
     checkpoint_dir(incidence.sparkSession)
     edges = incidence.checkpoint(eager=True)
     labels = edges.select("name").distinct().withColumn("label", F.col("name")).checkpoint(eager=True)
     for _ in range(max_iterations):
         movie_label = edges.join(labels, "name").groupBy("id").agg(F.min("label").alias("label"))
         offered = edges.join(movie_label, "id").groupBy("name").agg(F.min("label").alias("offer"))
-        updated = (labels.join(offered, "name", "left")
-                   .select("name", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("changed")))
+        jumped = labels.select(F.col("name").alias("label"), F.col("label").alias("label_of_label"))
+        best = F.least("label", F.coalesce("offer", "label"), F.coalesce("label_of_label", "label"))
+        updated = (labels.join(offered, "name", "left").join(jumped, "label", "left")
+                   .select("name", best.alias("label"), (best < F.col("label")).alias("changed")))
         updated = updated.checkpoint(eager=True)
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("name", "label")

@@ -194,3 +194,15 @@ def test_misra_gries_summary_bounds():
         estimate = kept.get(name, 0)
         assert estimate <= count
         assert count - estimate <= len(names) / (capacity + 1)
+
+
+def test_components_of_a_long_chain(spark):
+    # made-up incidence: a chain of 40 movies, each linking two neighbouring people,
+    # numbered so that the smallest name sits in the middle of the chain
+    people = [f"p{(i * 7) % 41:02d}" for i in range(41)]
+    rows = [(m, people[m]) for m in range(40)] + [(m, people[m + 1]) for m in range(40)]
+    rows += [(100, "solo"), (101, "pair_a"), (101, "pair_b")]
+    incidence = spark.createDataFrame(rows, "id bigint, name string")
+    got = dict(cg.connected_components(incidence).collect())
+    assert {got[p] for p in people} == {min(people)}
+    assert got["solo"] == "solo" and got["pair_b"] == "pair_a"
