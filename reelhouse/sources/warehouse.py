@@ -46,7 +46,7 @@ class ParquetWarehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pending: dict[tuple[str, str], str] = {}
-        self._attempts: dict[str, list[str]] = {}
+        self._attempts: dict[str, dict[str, str]] = {}
 
     def initialise(self) -> "ParquetWarehouse":
         """Create the (empty) load log of a fresh warehouse.  Tables need no folder until
@@ -65,13 +65,13 @@ class ParquetWarehouse:
 
     def _committed_attempts(self, table: str) -> list[str]:
         """The recorded attempt of every batch of a table (the last, if a batch was ever
-        recorded twice).  One row per batch reaches the driver; the list is kept until
-        this object commits to the table again."""
+        recorded twice).  One row per batch reaches the driver once; this object's own
+        commits then keep the list current."""
         if table not in self._attempts:
             latest = (self.log().where(F.col("table_name") == table).groupBy(BATCH)
                       .agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT)).collect())
-            self._attempts[table] = [r[ATTEMPT] for r in latest]
-        return self._attempts[table]
+            self._attempts[table] = {r[BATCH]: r[ATTEMPT] for r in latest}
+        return list(self._attempts[table].values())
 
     def read(self, table: str, before_batch: str | None = None) -> DataFrame:
         """All committed rows of a table, or all but those of ``before_batch``."""
@@ -117,8 +117,9 @@ class ParquetWarehouse:
                 for table, batch_id, inserted, rejected in entries]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_load_log")
-        for table, *_ in entries:
-            self._attempts.pop(table, None)
+        for table, batch_id, attempt, *_ in rows:
+            if table in self._attempts:
+                self._attempts[table][batch_id] = attempt
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
