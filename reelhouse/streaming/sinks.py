@@ -74,10 +74,12 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
     query.awaitTermination()
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a Parquet dataset (a folder of files, or a single file)."""
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
+    """A file stream over a Parquet dataset (a folder of files, or a single file).  Pass
+    ``schema`` for a folder that may still be empty; otherwise it is read from the files."""
     path = path.rstrip("/")
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
