@@ -244,6 +244,30 @@ def movie_history_scd2_of(docs: DataFrame) -> DataFrame:
                            F.col("valid_to").isNull().alias("is_current"))
 
 
+FETCH_LOG_COLUMNS = ["id", "fetched_at", "source_file", *TRACKED]
+
+
+def fetch_log_of(docs: DataFrame) -> DataFrame:
+    """The part of documents the history needs: one row per fetch of a movie."""
+    return docs.where(F.col("id").isNotNull()).select(*FETCH_LOG_COLUMNS)
+
+
+def update_history(history: DataFrame, fetch_log: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring a history table up to date with a new batch of documents.
+
+    Only movies fetched in the batch are recomputed, from their logged fetches plus the
+    new ones, so rows arriving late (with an older fetched_at) slot into the right
+    place; every other movie keeps its history rows as they are.  Returns the new
+    history and the new fetch log; the caller stores both (for example as new table
+    versions) before the next batch."""
+    fresh = fetch_log_of(batch)
+    log = fetch_log.unionByName(fresh)
+    touched = fresh.select("id").distinct()
+    recomputed = movie_history_scd2_of(log.join(touched, "id", "left_semi"))
+    untouched = history.join(touched, "id", "left_anti")
+    return untouched.unionByName(recomputed), log
+
+
 def movie_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a dated version history of each movie's core attributes across fetches."""
     return movie_history_scd2_of(movie_docs(spark, tables_dir))

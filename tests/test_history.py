@@ -49,3 +49,22 @@ def test_versions_within_and_across_minutes(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = sorted((tuple(r) for r in fh.movie_history_scd2_of(df).collect()), key=repr)
     assert got == brute_force(rows)
+
+
+def test_incremental_history_equals_full_history(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+
+    docs = spark.read.parquet(f"{data_dir('odd')}/movie_docs.parquet")
+    # three arrival batches by landing time, so late fetches arrive after newer ones
+    bucket = F.ntile(3).over(Window.orderBy("landed_at", "source_file"))
+    parts = docs.withColumn("_b", bucket)
+    history = fh.movie_history_scd2_of(docs.limit(0))
+    log = fh.fetch_log_of(docs.limit(0))
+    for b in (1, 2, 3):
+        history, log = fh.update_history(history, log, parts.where(F.col("_b") == b).drop("_b"))
+        history, log = history.checkpoint(), log.checkpoint()
+    full = fh.movie_history_scd2_of(docs)
+    assert sorted(map(tuple, history.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
