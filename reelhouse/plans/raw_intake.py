@@ -77,14 +77,21 @@ def land_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_documents(spark, movie_docs(spark, tables_dir), raw_files(spark, tables_dir), landing)
 
 
-def load_raw_zone(spark: SparkSession, files: DataFrame, warehouse, batch_id: str) -> DataFrame:
+def load_raw_zone(spark: SparkSession, files: DataFrame, warehouse, batch_id: str,
+                  guard: bool = False) -> DataFrame:
     """Parse the raw zone once into a staged Parquet batch, quarantine rejected units, and
-    run the twelve loads on the staged documents."""
+    run the twelve loads on the staged documents.  With ``guard`` the shape guard over
+    every readable document (rejected ones included) decides which loads to skip;
+    without it each load runs on the accepted documents, whose declared schema always
+    has the right shape."""
+    skip = frozenset()
+    if guard:
+        skip = frozenset(r["field"] for r in raw_zone.shape_guard(files).collect() if r["status"] == "skip")
     attempt = f"{warehouse.root}/_raw/{batch_id}/{new_attempt()}"
     raw_zone.quarantined_units(files).write.mode("errorifexists").parquet(f"{attempt}/quarantine")
     raw_zone.documents_as_batch(files).write.mode("errorifexists").parquet(f"{attempt}/documents")
     docs = spark.read.parquet(f"{attempt}/documents")
-    report = ss.run_star_schema(warehouse, docs, batch_id)
+    report = ss.run_star_schema(warehouse, docs, batch_id, skip_paths=skip)
     return spark.createDataFrame([(t, s, n) for t, s, n, _ in report],
                                  "table_name string, status string, inserted bigint")
 

@@ -113,11 +113,14 @@ class LoadStopped(RuntimeError):
 
 
 def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
-                    stop_before_commit: str | None = None) -> list[tuple[str, str, int, int]]:
+                    stop_before_commit: str | None = None,
+                    skip_paths: frozenset[str] = frozenset()) -> list[tuple[str, str, int, int]]:
     """Append one batch of documents to all twelve tables and report per table.
 
-    ``stop_before_commit`` names a table whose batch is written but not committed,
-    after which the run stops, as a crash between the two steps would.
+    A load whose nested array is missing or mistyped in the batch's schema, or listed
+    in ``skip_paths`` (for example by the raw-zone shape guard), is reported as
+    ``skipped``.  ``stop_before_commit`` names a table whose batch is written but not
+    committed, after which the run stops, as a crash between the two steps would.
     """
     batch = _Batch(docs, lambda name, before: warehouse.read(name, batch_id if before else None))
     done = warehouse.committed_tables(batch_id)
@@ -127,7 +130,7 @@ def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
             report.append((spec.name, "loaded", 0, 0))
             continue
         path = EXPLODED_PATH.get(spec.name)
-        if path and not is_array_of_structs(docs, path):
+        if path and (path in skip_paths or not is_array_of_structs(docs, path)):
             report.append((spec.name, "skipped", 0, 0))
             continue
         out = build_load(spec.name, batch)

@@ -245,3 +245,16 @@ def test_landing_folder_reads_like_the_listing(spark, tmp_path):
     ids = {r["id"] for r in direct.select("id", raw_zone.CORRUPT).where(F.col("id").isNotNull()).collect()}
     single = {r[2] for r in got if r[0].endswith(".json")}
     assert single <= ids
+
+
+def test_guarded_raw_load_skips_unusable_arrays(spark, tmp_path):
+    from reelhouse.plans import star_schema as ss
+    tables = data_dir("sf0.01")
+    files = spark.read.parquet(f"{tables}/raw_files.parquet")
+    guard = dict(raw_intake.schema_shape_guard(spark, tables).collect())
+    warehouse = ss.seeded_warehouse(spark, tables, root=str(tmp_path / "wh"))
+    report = {r["table_name"]: r["status"] for r in
+              raw_intake.load_raw_zone(spark, files, warehouse, "raw-1", guard=True).collect()}
+    for table, path in ss.EXPLODED_PATH.items():
+        assert report[table] == ("skipped" if guard[path] == "skip" else "loaded"), table
+    assert report["fact_movies"] == "loaded"
