@@ -61,3 +61,19 @@ def test_latest_rows_reduce_before_the_shuffle(spark):
 def test_top_n_per_genre_is_limited_before_the_shuffle(spark):
     plan = plan_of(spark, cr.popularity_rank_within_genre(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+LOADS = ["load_fact_movies", "load_dim_genre", "load_fact_movie_genre", "load_fact_reviews",
+         "load_fact_videos", "load_fact_credits_crew", "quarantine_bad_documents", "upsert_movies_latest"]
+
+
+@pytest.mark.parametrize("name", LOADS)
+def test_load_plans_stay_in_the_jvm(spark, name):
+    from reelhouse.plans import star_schema
+    plan = plan_of(spark, getattr(star_schema, name)(spark, data_dir("sf0.001")))
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert forbidden not in plan
+    if name != "load_fact_credits_crew":
+        # numbering surrogate ids orders one row per partition in a single task; no other
+        # load has a single-partition step
+        assert "SinglePartition" not in plan
