@@ -48,6 +48,8 @@ def rated_movies(docs: DataFrame) -> DataFrame:
 
 
 def rating_pipeline() -> Pipeline:
+    """Feature encoding (language one-hot, genre and spoken-language multi-hot, numeric
+    inputs with known-value indicators) followed by a ridge linear regression."""
     stages = [
         StringIndexer(inputCol="original_language", outputCol="language_index", handleInvalid="keep",
                       stringOrderType="frequencyDesc"),

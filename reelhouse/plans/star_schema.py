@@ -15,6 +15,7 @@ Two entry styles:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -54,9 +55,10 @@ def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 @dataclass
 class _Batch:
-    """The state one table load sees: the documents and a reader of current tables."""
+    """The state one table load sees: the documents, and a reader of the current tables
+    that either includes the batch being loaded or leaves it out."""
     docs: DataFrame
-    read: object  # callable(table_name, before_batch: bool) -> DataFrame
+    read: Callable[[str, bool], DataFrame]
 
 
 def build_load(table: str, batch: _Batch) -> loads.LoadOutput:
