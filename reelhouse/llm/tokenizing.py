@@ -51,6 +51,28 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
 
 
+class Words:
+    """The texts of a batch cut before each white-space character that starts a word.
+
+    ``bounds`` are the byte positions of all cuts, both ends included, ``coded`` the
+    pieces between them as a dictionary array, and ``first`` the number of the first
+    piece of each text, with the number of all pieces at the end."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, self.offsets = data, offsets = text_bytes(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        if len(data):
+            cut[:-2] = _SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
+            inner = offsets[1:-1]
+            cut[inner[inner > 0] - 1] = False  # trailing white space belongs to the text before
+        cut[offsets] = True
+        self.bounds = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(self.bounds) - 1,
+                                       [None, pa.py_buffer(self.bounds.astype(np.int64)), pa.py_buffer(data)])
+        self.coded = pieces.dictionary_encode()
+        self.first = np.searchsorted(self.bounds, offsets)
+
+
 class TextEncoder:
     """Encodes texts with one vocabulary file; special tokens in a text are ordinary text."""
 
@@ -76,18 +98,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each text."""
-        data, offsets = text_bytes(texts)
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = _SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
-        inner = offsets[1:-1]
-        cut[inner[inner > 0] - 1] = False  # trailing white space belongs to the text before
-        cut[offsets] = True
-        bounds = np.flatnonzero(cut)
-        chunks = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1,
-                                       [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
-        coded = chunks.dictionary_encode()
+        words = Words(texts)
+        coded = words.coded
         known = pc.index_in(coded.dictionary, value_set=self.pieces)
         if known.null_count:
             if len(self.pieces) + known.null_count > REMEMBERED_PIECES:  # start afresh: memory stays bounded
@@ -105,8 +117,7 @@ class TextEncoder:
         piece = np.asarray(known)[coded.indices.to_numpy()]
         lengths = self.lengths[piece]
         ends = np.append(0, np.cumsum(lengths))
-        at = ends[np.searchsorted(bounds, offsets)]
-        return take_ranges(self.ids, self.starts[piece], lengths), np.diff(at)
+        return take_ranges(self.ids, self.starts[piece], lengths), np.diff(ends[words.first])
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
