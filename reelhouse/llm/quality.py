@@ -158,14 +158,30 @@ def fit_quality(examples: DataFrame, seed: int = 0) -> QualityModel:
     return model
 
 
+def labelled_statistics(stats: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(stats, label)`` of the documents to learn from; ``labels`` holds ``(doc_id, quality)``."""
+    known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("quality").alias("label"))
+    return stats.where(~held_out()).join(known, "doc_id")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is likely to be good."""
+    model = fit_quality(labelled_statistics(stage(document_statistics(docs), "text-statistics"), labels))
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([model.score(text_statistics(text[i:j])) for i, j in slices(text)] or [np.zeros(0)]))
+
+    return docs.where(score("text") >= GOOD)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every document.
 
     ``labels`` holds ``(doc_id, quality)``; held-out documents teach nothing.  Null and
     empty texts are scored like any other."""
     stats = stage(document_statistics(docs), "text-statistics")
-    known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("quality").alias("label"))
-    model = fit_quality(stats.where(~held_out()).join(known, "doc_id"))
+    model = fit_quality(labelled_statistics(stats, labels))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
