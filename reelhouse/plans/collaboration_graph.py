@@ -12,9 +12,12 @@ and a lost executor does not replay earlier iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.components import connected_components
 from reelhouse.operators.latest import current_movies
 from reelhouse.operators.nested import distinct_keys, pruned_array
 from reelhouse.plans.catalog_reports import cast_movie_counts
@@ -22,6 +25,10 @@ from reelhouse.session import checkpoint_dir
 from reelhouse.sources.tables import movie_docs
 
 
+#: A component is large if it holds at least one in so many people.
+LARGE = 1000
+
+
 def credit_incidence(docs: DataFrame) -> DataFrame:
     """Distinct (person name, movie id) pairs of current cast and crew credits."""
     movies = current_movies(docs, cast=pruned_array("credits.cast", ["name"]),
@@ -30,37 +37,19 @@ def credit_incidence(docs: DataFrame) -> DataFrame:
     return movies.select("id", F.explode(people).alias("name")).distinct()
 
 
-def connected_components(incidence: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """``(name, component)`` where component is the smallest name connected to the person.
-
-    Label propagation over the incidence: a movie takes the smallest label of its
-    people, a person the smallest label of their movies, until no label changes.  Each
-    round also lets a person adopt the label of their label (pointer jumping), which
-    shortens long chains to a logarithmic number of rounds; every label is always a
-    name of the same component, so the result is the component's smallest name."""
-    checkpoint_dir(incidence.sparkSession)
-    edges = incidence.checkpoint(eager=True)
-    labels = edges.select("name").distinct().withColumn("label", F.col("name")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        movie_label = edges.join(labels, "name").groupBy("id").agg(F.min("label").alias("label"))
-        offered = edges.join(movie_label, "id").groupBy("name").agg(F.min("label").alias("offer"))
-        jumped = labels.select(F.col("name").alias("label"), F.col("label").alias("label_of_label"))
-        best = F.least("label", F.coalesce("offer", "label"), F.coalesce("label_of_label", "label"))
-        updated = (labels.join(offered, "name", "left").join(jumped, "label", "left")
-                   .select("name", best.alias("label"), (best < F.col("label")).alias("changed")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("name", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_iterations} iterations")
-
-
 def collaboration_components_of(docs: DataFrame) -> DataFrame:
     """Every person with the smallest name of their component and the component size."""
     components = connected_components(credit_incidence(docs))
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    return components.join(sizes, "component").select("name", "component", "size")
+    # Nearly everyone can share one component.  At most LARGE components can hold a
+    # LARGE-th of the people each; their sizes are broadcast, so no task gathers them.
+    least = components.count() / LARGE
+    sizes = sizes.checkpoint(eager=True)
+    large = F.broadcast(sizes.where(F.col("size") >= least).withColumnRenamed("size", "large_size"))
+    marked = components.join(large, "component", "left")
+    rest = marked.where("large_size is null").drop("large_size").join(sizes, "component")
+    return (marked.where("large_size is not null").withColumnRenamed("large_size", "size").select("name", "component", "size")
+            .unionAll(rest.select("name", "component", "size")))
 
 
 def collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +57,7 @@ def collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collaboration_components_of(movie_docs(spark, tables_dir))
 
 
-def distances_from(incidence: DataFrame, source: str, max_iterations: int = 1000) -> DataFrame:
+def distances_from(incidence: DataFrame, source: str) -> DataFrame:
     """``(name, distance)`` for everyone reachable from ``source``: breadth-first search
     that alternates person → movies → people, visiting each movie once."""
     spark = incidence.sparkSession
@@ -78,7 +67,7 @@ def distances_from(incidence: DataFrame, source: str, max_iterations: int = 1000
                .withColumn("distance", F.lit(0))).checkpoint(eager=True)
     frontier = reached.select("name")
     seen_movies = spark.createDataFrame([], "id bigint")
-    for step in range(1, max_iterations + 1):
+    for step in count(1):  # ends when no one new is reached
         movies = edges.join(frontier, "name").select("id").distinct().join(seen_movies, "id", "left_anti")
         movies = movies.checkpoint(eager=True)
         people = (edges.join(movies, "id").select("name").distinct()
@@ -88,7 +77,6 @@ def distances_from(incidence: DataFrame, source: str, max_iterations: int = 1000
         seen_movies = seen_movies.unionByName(movies).checkpoint(eager=True)
         reached = reached.unionByName(people.withColumn("distance", F.lit(step))).checkpoint(eager=True)
         frontier = people
-    raise RuntimeError(f"search did not finish in {max_iterations} steps")
 
 
 def most_prolific_cast_member(docs: DataFrame) -> str | None:

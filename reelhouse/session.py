@@ -8,6 +8,8 @@ silently producing nulls.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,7 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Reliable checkpoints and intermediate tables go there, so that lineage can be cut
-    and a lost executor does not force a recomputation from the raw inputs.
+    and a lost executor does not force a recomputation from the raw inputs.  On a cluster
+    it must be set; a session in a single process gets a temporary folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +53,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             configured = None
+    if not configured and re.match(r"local(\[|$)", sc.master):
+        configured = tempfile.mkdtemp(prefix="reelhouse-")  # driver and executors are one process
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach")
