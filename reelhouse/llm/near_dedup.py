@@ -37,7 +37,7 @@ SIMILARITY = 0.8
 #: Pieces of a sketch, and shingles in each.  At a similarity of 0.8, 998 pairs of 1000 share a piece.
 PIECES, PIECE_SHINGLES = 16, 5
 #: How many times more leaders each round of comparisons has.
-MORE_LEADERS = 64
+MORE_LEADERS = 8
 #: Fingerprints of texts with a similarity of 0.8 differ in 39 of 256 bits on average; this is 4.5 deviations more.
 MOST_BITS = 65
 
@@ -185,13 +185,12 @@ def similar_links(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     while True:
         bits = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("leader.bits")[i])) for i in range(4)), F.lit(0))
         near = ((F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")) & (bits <= MOST_BITS))
-        met = left.join(leaders, "piece").where(F.col("row") > F.col("leader.row"))
-        pairs = stage(met.where(near).select("row", F.col("leader.row").alias("leader")).distinct(), "near-pairs")
-        found = stage(similar_pairs(pairs, texts), "near-links")
+        met = stage(left.join(leaders, "piece").where((F.col("row") > F.col("leader.row")) & near)
+                    .select("piece", "row", F.col("leader.row").alias("leader")), "near-pairs")
+        found = stage(similar_pairs(met.select("row", "leader").distinct(), texts), "near-links")
         links = found if links is None else links.unionAll(found)
         # Those that a leader of their bucket matched are done, and so are the leaders, which have met each other.
-        matched = (met.where(near).select("piece", "row", F.col("leader.row").alias("leader"))
-                   .join(found, ["row", "leader"], "left_semi").select("piece", "row"))
+        matched = met.join(found, ["row", "leader"], "left_semi").select("piece", "row")
         led = leaders.select("piece", F.col("leader.row").alias("row"))
         shared = left.join(leaders.select("piece").distinct(), "piece", "left_semi") if count == 1 else left
         left = stage(shared.join(matched.unionAll(led), ["piece", "row"], "left_anti"), "near-left")
