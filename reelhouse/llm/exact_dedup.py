@@ -51,7 +51,8 @@ def mark_equal_texts(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         keyed = rest.withColumn("slice", _slice(F.col("row.text"), start, length))
         shared = (keyed.groupBy("group", "slice").agg(F.count("*").alias("size"), F.max("row.doc_id").alias("largest"))
                   .where("size > 1").withColumn("next_group", F.monotonically_increasing_id()))
-        split = keyed.join(stage(shared, "shared-slices"), ["group", "slice"], "left")
+        # A merge join at any size: whether the shared slices would fit into a broadcast depends on the texts.
+        split = keyed.join(stage(shared, "shared-slices").hint("merge"), ["group", "slice"], "left")
         ended = F.length("slice") < length
         done = F.col("size").isNull() | ended
         out = F.col("row") if keep_text else F.when(done, F.col("row").dropFields("text"))
