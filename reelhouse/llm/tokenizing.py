@@ -1,7 +1,8 @@
 """Fast exact tokenising of Arrow text batches.
 
-Both supported vocabularies never build a token across the start of a space-led word,
-so a text can be cut there, and each distinct piece of a batch is encoded only once.
+Neither supported vocabulary builds a token across the start of a space-led word, or
+across a letter and a stop, so a text can be cut there, and each distinct piece of a batch
+is encoded only once.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; longer texts are handled alone.
 SLICE_BYTES = 8 << 20
 #: Distinct pieces whose ids a worker remembers between batches.
-REMEMBERED_PIECES = 1 << 20
+REMEMBERED_PIECES = 1 << 21
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP[[ord(c) for c in ".,;:!?"]] = True
 # First bytes of characters that may themselves be white space: ASCII separators and Unicode spaces.
 _MAYBE_SPACE = _SPACE.copy()
 _MAYBE_SPACE[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -54,15 +58,20 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 class Words:
     """The texts of a batch cut before each white-space character that starts a word.
 
+    With ``at_stops``, a stop right after a letter is cut off as well, so that a word is
+    the same piece wherever it stands in a sentence.
+
     ``bounds`` are the byte positions of all cuts, both ends included, ``coded`` the
     pieces between them as a dictionary array, and ``first`` the number of the first
     piece of each text, with the number of all pieces at the end."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, at_stops: bool = False):
         self.data, self.offsets = data, offsets = text_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         if len(data):
             cut[:-2] = _SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
+            if at_stops:
+                cut[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
             inner = offsets[1:-1]
             cut[inner[inner > 0] - 1] = False  # trailing white space belongs to the text before
         cut[offsets] = True
@@ -98,7 +107,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each text."""
-        words = Words(texts)
+        words = Words(texts, at_stops=True)
         coded = words.coded
         known = pc.index_in(coded.dictionary, value_set=self.pieces)
         if known.null_count:
