@@ -29,10 +29,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output")
     run.add_argument("--show", type=int, default=20)
     load = sub.add_parser("load", help="append a batch to a warehouse folder")
-    load.add_argument("tables_dir")
+    load.add_argument("tables_dir", help="folder of input tables, or with --raw a landing folder of JSON files")
     load.add_argument("warehouse_root")
     load.add_argument("--batch-id", required=True)
     load.add_argument("--seed", action="store_true")
+    load.add_argument("--raw", action="store_true", help="load the documents of a landing folder")
     args = parser.parse_args(argv)
 
     jobs = all_jobs()
@@ -50,12 +51,17 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
         return 0
     from reelhouse.plans import star_schema
+    from reelhouse.plans.raw_intake import load_raw_zone
+    from reelhouse.sources.raw_zone import read_landing_folder
     from reelhouse.sources.tables import movie_docs
     from reelhouse.sources.warehouse import ParquetWarehouse
     if args.seed:
         warehouse = star_schema.seeded_warehouse(spark, args.tables_dir, root=args.warehouse_root)
     else:
         warehouse = ParquetWarehouse(spark, args.warehouse_root)
+    if args.raw:
+        load_raw_zone(spark, read_landing_folder(spark, args.tables_dir), warehouse, args.batch_id).show(truncate=False)
+        return 0
     report = star_schema.run_star_schema(warehouse, movie_docs(spark, args.tables_dir), args.batch_id)
     for table, status, inserted, rejected in report:
         print(f"{table:28s} {status:8s} inserted={inserted:<10d} rejected={rejected}")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_SECOND = 1_000_000
 
-# Release dates the catalogue writes: a full day, a year-month or a bare year.
-FULL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YEAR_MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-YEAR_PATTERN = r"^[0-9]{4}$"
+# Release dates the catalogue writes: a full day, a year-month or a bare year, and nothing after it.
+FULL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+YEAR_MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+YEAR_PATTERN = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

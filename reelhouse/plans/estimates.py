@@ -3,16 +3,11 @@
 ``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (Greenwald–Khanna
 quantile summaries) are partial aggregates: every task builds a small sketch per group
 and only sketches cross the shuffle, so a genre holding most movies costs no more
-than any other.  Heavy hitters come from per-partition Misra–Gries summaries built
-with ``mapInPandas`` (Spark has no built-in frequent-items sketch for aggregation),
-merged by a grouped sum.
+than any other.  Heavy hitters are few enough to be counted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,54 +61,16 @@ def approx_runtime_quantiles_by_genre(spark: SparkSession, tables_dir: str) -> D
     return runtime_quantiles_by_genre(movie_docs(spark, tables_dir))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra–Gries summary of a ``name`` column.
-
-    Counts names exactly within an Arrow batch, merges batches, and whenever more than
-    ``capacity`` names are held subtracts the (capacity+1)-th largest count from all of
-    them and drops those left at zero.  Every kept count undercounts its name by at most
-    (rows seen) / (capacity + 1).  One extra row with a null name carries the number of
-    rows the partition held."""
-    def prune(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = counts.add(batch["name"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * capacity:
-                counts = prune(counts)
-        counts = prune(counts)
-        names = [*counts.index.tolist(), None]
-        yield pd.DataFrame({"name": names, "credits": [*counts.astype("int64").tolist(), total]})
-
-    return summarise
-
-
-def heavy_hitter_cast(docs: DataFrame, report_share: float = 0.002, ignore_share: float = 0.001) -> DataFrame:
-    """Cast names holding a large share of all (movie, name) credits, with estimates.
-
-    Each partition sends only a Misra–Gries summary of at most ``capacity`` names, so
-    the shuffle carries a bounded number of rows per task however many distinct names
-    there are.  Summed summaries undercount any name by at most N / (capacity + 1);
-    with capacity chosen so that this is a quarter of the gap between the two shares,
-    reporting from the midpoint reports every name at or above ``report_share`` of N,
-    none below ``ignore_share``, and each estimate within ``ignore_share`` of N."""
-    gap = report_share - ignore_share
-    capacity = int(4 / gap)
+def heavy_hitter_cast(docs: DataFrame, report_share: float = 0.002) -> DataFrame:
+    """Cast names holding at least ``report_share`` of all (movie, name) credits.
+
+    Names are counted before the shuffle and added up after it, so the counts are exact
+    and a name in most credits costs no more than a rare one."""
     credits = (current_movies(docs, cast=pruned_array("credits.cast", ["name"]))
                .select(F.explode(distinct_keys("cast", "name")).alias("name")))
-    summaries = credits.mapInPandas(_misra_gries(capacity), "name string, credits long")
-    merged = summaries.groupBy("name").agg(F.sum("credits").alias("credits")).checkpoint(eager=True)
-    total = merged.where(F.col("name").isNull()).agg(F.sum("credits")).first()[0] or 0
-    cut = total * (report_share + ignore_share) / 2.0
-    return (merged.where(F.col("name").isNotNull() & (F.col("credits") >= F.lit(cut)))
+    counts = credits.groupBy("name").agg(F.count("*").alias("credits")).checkpoint(eager=True)
+    total = counts.agg(F.sum("credits")).first()[0] or 0
+    return (counts.where(F.col("credits") >= F.lit(total * report_share))
             .select("name", F.col("credits").cast("double").alias("estimated_credits")))
 
 

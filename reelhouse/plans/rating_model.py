@@ -47,6 +47,10 @@ def rated_movies(docs: DataFrame) -> DataFrame:
         distinct_keys("spoken_languages", "iso_639_1").alias("language_tokens"))
 
 
+#: No genre or language is left out for being rare.
+ALL_TOKENS = 2**31 - 1
+
+
 def rating_pipeline() -> Pipeline:
     """Feature encoding (language one-hot, genre and spoken-language multi-hot, numeric
     inputs with known-value indicators) followed by a ridge linear regression."""
@@ -54,8 +58,8 @@ def rating_pipeline() -> Pipeline:
         StringIndexer(inputCol="original_language", outputCol="language_index", handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=["language_index"], outputCols=["language_vector"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_tokens", outputCol="genre_vector", binary=True, minDF=1.0),
-        CountVectorizer(inputCol="language_tokens", outputCol="spoken_vector", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="genre_tokens", outputCol="genre_vector", binary=True, minDF=1.0, vocabSize=ALL_TOKENS),
+        CountVectorizer(inputCol="language_tokens", outputCol="spoken_vector", binary=True, minDF=1.0, vocabSize=ALL_TOKENS),
         VectorAssembler(inputCols=["runtime_minutes", "runtime_known", "log_budget", "budget_known",
                                    "log_revenue", "revenue_known", "language_vector", "genre_vector",
                                    "spoken_vector"], outputCol="features"),

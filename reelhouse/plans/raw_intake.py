@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from reelhouse.operators.latest import current_movies
 from reelhouse.plans import star_schema as ss
-from reelhouse.session import scratch_path
+from reelhouse.session import state_path
 from reelhouse.sources import raw_zone
 from reelhouse.sources.tables import movie_docs, raw_files
 from reelhouse.sources.warehouse import new_attempt
@@ -73,7 +73,7 @@ def land_documents(spark: SparkSession, docs: DataFrame, files: DataFrame, landi
 
 def land_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land each fetched movie's document once in the raw zone as JSON Lines."""
-    landing = scratch_path(spark, "landing")
+    landing = state_path(spark, "landing")
     return land_documents(spark, movie_docs(spark, tables_dir), raw_files(spark, tables_dir), landing)
 
 

@@ -169,8 +169,10 @@ def dim_reviews(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     rejected = _rejects(elems.where(F.col("r_id").isNull()), "dim_reviews", "null_key")
     typed = elems.where(F.col("r_id").isNotNull()).select(
         F.col("r_id").alias("review_id"), F.col("r_content").alias("content"),
-        leading_date("r_created_at", "review created_at").alias("created_at"), F.col("r_url").alias("url"))
-    per_review = first_by_order(typed, ["review_id"], ["content", "created_at", "url"])
+        leading_date("r_created_at", "review created_at").alias("created_at"), F.col("r_url").alias("url"),
+        F.col("r_created_at").alias("created_text"))
+    per_review = first_by_order(typed, ["review_id"], ["content", "created_text", "url"],
+                                columns=["content", "created_at", "url"])
     fresh = new_keys(per_review, stored, ["review_id"])
     return LoadOutput("dim_reviews", fresh, rejected, staged=(elems,), id_order=("review_id",),
                       id_start=max_value(stored, "id"))
@@ -251,7 +253,7 @@ VIDEO_FIELDS = ["id", "name", "site", "size", "type", "official", "published_at"
 
 def fact_videos(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
     """One row per video id: the video's lowest movie wins, other movies' pairs are
-    rejected as conflicts."""
+    rejected as conflicts, also if the video is already stored under another one."""
     table = "fact_videos"
     elems = explode_fields(valid_documents(docs), ["id"], "videos.results", VIDEO_FIELDS, prefix="v_")
     limits = m.FACT_VIDEOS.max_length
@@ -270,10 +272,14 @@ def fact_videos(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOut
     per_pair = first_by_order(typed, ["id", "video_id"],
                               ["name", "site", "size", "type", "official", "published_at", "key", "iso_639_1"])
     kept, orphans = _in_scope(per_pair, scope, table, "video_id")
+    holders = stored.select("video_id", F.col("movie_id").alias("holder"))
+    elsewhere = kept.join(holders, "video_id").where(F.col("id") != F.col("holder"))
     kept = new_keys(kept, stored, ["video_id"])
     chosen = first_by_order(kept, ["video_id"], ["id"])
-    conflicts = _rejects(kept.join(chosen.select("video_id", F.col("id").alias("kept")), "video_id")
-                         .where(F.col("id") != F.col("kept")), table, "video_conflict", "id", "video_id")
+    # Matching on the pair spreads a video that very many movies claim.
+    unchosen = kept.join(chosen.select("video_id", "id"), ["video_id", "id"], "left_anti")
+    conflicts = _rejects(unchosen.select("id", "video_id").unionAll(elsewhere.select("id", "video_id")),
+                         table, "video_conflict", "id", "video_id")
     rows = chosen.withColumn("movie_id", F.col("id").cast("int"))
     return LoadOutput(table, rows, bad.unionByName(orphans).unionByName(conflicts), staged=(ruled,))
 

@@ -2,9 +2,8 @@
 
 Two entry styles:
 
-* ``load_<table>(spark, tables_dir)`` computes the rows one load would append on top
-  of the stored ``wh_*`` tables, without writing anything (the dimension loads pin
-  their id numbering with a checkpoint).
+* ``load_<table>(spark, tables_dir)`` appends the batch to one table of the warehouse in
+  the state folder, and returns the rows it added; running it again adds nothing.
 * ``run_star_schema(warehouse, docs, batch_id)`` appends a batch to all twelve tables
   of a ``ParquetWarehouse`` (or any target with the same methods), dimensions first,
   then movies, then bridges and child facts.  Each table's batch is written whole and
@@ -15,6 +14,7 @@ Two entry styles:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,9 +27,9 @@ from reelhouse.operators.rules import (check_foreign_key, check_max_length, chec
                                        check_unique, conform, union_all)
 from reelhouse.plans import star_loads as loads
 from reelhouse.plans import star_model as m
-from reelhouse.session import scratch_path
+from reelhouse.session import scratch_path, state_path
 from reelhouse.sources.tables import (WH_COMPANIES, WH_GENRES, WH_LANGUAGES, WH_MOVIE_GENRE, WH_MOVIES,
-                                      movie_docs, read_table)
+                                      movie_docs, read_table, table_path)
 from reelhouse.sources.warehouse import ParquetWarehouse
 
 REPORT_SCHEMA = "table_name string, status string, inserted bigint, rejected bigint"
@@ -116,18 +116,22 @@ class LoadStopped(RuntimeError):
 
 def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
                     stop_before_commit: str | None = None,
-                    skip_paths: frozenset[str] = frozenset()) -> list[tuple[str, str, int, int]]:
+                    skip_paths: frozenset[str] = frozenset(),
+                    only: frozenset[str] | None = None) -> list[tuple[str, str, int, int]]:
     """Append one batch of documents to all twelve tables and report per table.
 
     A load whose nested array is missing or mistyped in the batch's schema, or listed
     in ``skip_paths`` (for example by the raw-zone shape guard), is reported as
     ``skipped``.  ``stop_before_commit`` names a table whose batch is written but not
     committed, after which the run stops, as a crash between the two steps would.
+    ``only`` restricts the run to some tables.
     """
     batch = _Batch(docs, lambda name, before: warehouse.read(name, batch_id if before else None))
     done = warehouse.committed_tables(batch_id)
     report = []
     for spec in m.LOAD_ORDER:
+        if only is not None and spec.name not in only:
+            continue
         if spec.name in done:
             report.append((spec.name, "loaded", 0, 0))
             continue
@@ -152,28 +156,51 @@ def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
 
 
 def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> ParquetWarehouse:
-    """A warehouse folder holding the stored ``wh_*`` tables as its first batch."""
+    """A new warehouse folder on top of the stored ``wh_*`` tables, which stay where they are."""
     warehouse = ParquetWarehouse(spark, root or scratch_path(spark, "warehouse")).initialise()
-    entries = []
-    for name, df in stored_tables(spark, tables_dir).items():
-        if name in STORED_SOURCES:
-            entries.append((name, "stored", warehouse.write_batch(name, "stored", df), 0))
-    warehouse.commit_many(entries)
+    warehouse.register_stored({name: table_path(tables_dir, source) for name, source in STORED_SOURCES.items()})
     return warehouse
 
 
+def job_warehouse(spark: SparkSession, tables_dir: str) -> ParquetWarehouse:
+    """The warehouse that jobs append to, kept in the state folder between runs."""
+    warehouse = ParquetWarehouse(spark, state_path(spark, "warehouse"))
+    return seeded_warehouse(spark, tables_dir, warehouse.root) if warehouse.log().isEmpty() else warehouse
+
+
+def batch_name(tables_dir: str) -> str:
+    """The load batch of an input folder: loading the same folder again adds nothing."""
+    return f"batch-{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
 def _report_frame(spark: SparkSession, report) -> DataFrame:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load one batch of movie documents into all twelve warehouse tables, insert-only,
-    and report how many rows each table gained and how many were refused."""
-    warehouse = seeded_warehouse(spark, tables_dir)
-    report = run_star_schema(warehouse, movie_docs(spark, tables_dir), "batch-1")
+    and report how many rows each table gained and how many keys were refused."""
+    warehouse = job_warehouse(spark, tables_dir)
+    report = run_star_schema(warehouse, movie_docs(spark, tables_dir), batch_name(tables_dir))
     return _report_frame(spark, report)
 
 
+#: Names under which refused keys are reported: the table rule that they break.
+BROKEN_RULES = {"null_key": "not_null", "null_title": "not_null", "null_runtime": "not_null",
+                "too_long": "max_length", "orphan_movie": "foreign_key", "video_conflict": "primary_key"}
+
+
+def load_star_schema_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key that the batch load refused, with its table, movie and the broken table rule."""
+    warehouse = job_warehouse(spark, tables_dir)
+    run_star_schema(warehouse, movie_docs(spark, tables_dir), batch_name(tables_dir))
+    names = F.create_map(*[F.lit(x) for pair in BROKEN_RULES.items() for x in pair])
+    key = F.when(F.col("table_name") != "fact_movies", F.col("key_value"))
+    return (warehouse.read_rejected(batch_name(tables_dir))
+            .select("table_name", F.coalesce(names[F.col("rule")], F.col("rule")).alias("rule"), "movie_id", key.alias("key_value"))
+            .distinct())
+
+
 def resume_interrupted_load(spark: SparkSession, tables_dir: str,
                             stop_at: str = "fact_movie_genre") -> DataFrame:
     """Stop a batch load after writing ``stop_at`` but before committing it, run the load
@@ -212,96 +239,82 @@ def audit_loaded_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_tables({spec.name: warehouse.read(spec.name) for spec in m.LOAD_ORDER})
 
 
-# ---------------------------------------------------------------- single loads on wh_* tables
-
-def _new_movies(docs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    return loads.fact_movies(docs, stored["fact_movies"]).rows
-
+# ---------------------------------------------------------------- single loads
 
-def _scope(docs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    return loads.movie_scope(stored["fact_movies"], _new_movies(docs, stored))
+# Tables that a load looks keys up in; they take the batch first.
+LOADED_BEFORE = {"fact_movie_language": {"dim_language", "fact_movies"},
+                 "fact_production_companies": {"dim_production_companies", "fact_movies"},
+                 **dict.fromkeys(["fact_movie_genre", "fact_reviews", "fact_videos", "fact_credits_cast", "fact_credits_crew"],
+                                 {"fact_movies"})}
 
 
-def _single(spark: SparkSession, tables_dir: str):
-    return movie_docs(spark, tables_dir), stored_tables(spark, tables_dir)
+def load_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Append the batch to one table of the warehouse, after the tables it refers to, and
+    return the rows that the batch added.  What was refused is kept beside the warehouse."""
+    warehouse, batch = job_warehouse(spark, tables_dir), batch_name(tables_dir)
+    only = frozenset({table} | LOADED_BEFORE.get(table, set()))
+    run_star_schema(warehouse, movie_docs(spark, tables_dir), batch, only=only)
+    return warehouse.read_batch(table, batch)
 
 
 def load_fact_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New movies of the batch: latest valid document per id not yet stored."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.fact_movies(docs, stored["fact_movies"]).rows
+    return load_table(spark, tables_dir, "fact_movies")
 
 
 def load_dim_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spoken-language codes not yet stored, with new surrogate ids."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.dim_language(docs, stored["dim_language"]).rows
+    return load_table(spark, tables_dir, "dim_language")
 
 
 def load_dim_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genres not yet stored, keeping the catalogue's id."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.dim_genre(docs, stored["dim_genre"]).rows
+    return load_table(spark, tables_dir, "dim_genre")
 
 
 def load_dim_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per review id found in the documents."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.dim_reviews(docs, stored["dim_reviews"]).rows
+    return load_table(spark, tables_dir, "dim_reviews")
 
 
 def load_dim_production_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Companies not yet stored, by exact name, with new ids."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.dim_production_companies(docs, stored["dim_production_companies"]).rows
+    return load_table(spark, tables_dir, "dim_production_companies")
 
 
 def load_fact_movie_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie–language links to stored or newly numbered language ids."""
-    docs, stored = _single(spark, tables_dir)
-    new_languages = loads.dim_language(docs, stored["dim_language"]).rows
-    languages = stored["dim_language"].unionByName(new_languages)
-    return loads.fact_movie_language(docs, _scope(docs, stored), languages,
-                                     stored["fact_movie_language"]).rows
+    return load_table(spark, tables_dir, "fact_movie_language")
 
 
 def load_fact_movie_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie–genre links not stored yet."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.fact_movie_genre(docs, _scope(docs, stored), stored["fact_movie_genre"]).rows
+    return load_table(spark, tables_dir, "fact_movie_genre")
 
 
 def load_fact_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie–review links by review string id."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.fact_reviews(docs, _scope(docs, stored), stored["fact_reviews"]).rows
+    return load_table(spark, tables_dir, "fact_reviews")
 
 
 def load_fact_production_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie–company links to every id stored under the exact name."""
-    docs, stored = _single(spark, tables_dir)
-    new_companies = loads.dim_production_companies(docs, stored["dim_production_companies"]).rows
-    companies = stored["dim_production_companies"].unionByName(new_companies)
-    return loads.fact_production_companies(docs, _scope(docs, stored), companies,
-                                           stored["fact_production_companies"]).rows
+    return load_table(spark, tables_dir, "fact_production_companies")
 
 
 def load_fact_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per video id of stored or new movies."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.fact_videos(docs, _scope(docs, stored), stored["fact_videos"]).rows
+    return load_table(spark, tables_dir, "fact_videos")
 
 
 def load_fact_credits_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per cast credit of stored or new movies."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.fact_credits_cast(docs, _scope(docs, stored), stored["fact_credits_cast"]).rows
+    return load_table(spark, tables_dir, "fact_credits_cast")
 
 
 def load_fact_credits_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per crew credit of stored or new movies."""
-    docs, stored = _single(spark, tables_dir)
-    return loads.fact_credits_crew(docs, _scope(docs, stored), stored["fact_credits_crew"]).rows
+    return load_table(spark, tables_dir, "fact_credits_crew")
 
 
 def quarantined_documents(docs: DataFrame) -> DataFrame:

@@ -55,9 +55,10 @@ WHERE e.id IS NOT NULL AND e.id NOT IN (SELECT id FROM wh_genres) GROUP BY 1"""
 
 LOAD_DIM_REVIEWS_SQL = f"""WITH {VALID},
 r AS (SELECT e.id AS review_id, e.content AS content, CAST(substr(e.created_at, 1, 10) AS DATE) AS created_at,
-        e.url AS url FROM (SELECT unnest(reviews.results) AS e FROM v) WHERE e.id IS NOT NULL),
+        e.url AS url, e.created_at AS created_text
+      FROM (SELECT unnest(reviews.results) AS e FROM v) WHERE e.id IS NOT NULL),
 k AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY review_id
-        ORDER BY content ASC NULLS LAST, created_at ASC NULLS LAST, url ASC NULLS LAST) = 1)
+        ORDER BY content ASC NULLS LAST, created_text ASC NULLS LAST, url ASC NULLS LAST) = 1)
 SELECT row_number() OVER (ORDER BY review_id) AS id, review_id, content, created_at, url FROM k"""
 
 NEW_COMPANIES = """c AS (SELECT e.logo_path AS logo_path, e.name AS name, e.origin_country AS origin_country

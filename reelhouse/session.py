@@ -65,3 +65,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the checkpoint folder for one run's tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+#: Setting that names the folder where jobs keep their warehouse, landing zone and history between runs.
+STATE_DIR = "spark.reelhouse.stateDir"
+
+
+def state_path(spark: SparkSession, label: str) -> str:
+    """The folder ``label`` of the state folder, the same in every run.
+
+    Where ``spark.reelhouse.stateDir`` is unset, each call gets a fresh folder."""
+    root = spark.conf.get(STATE_DIR, None)
+    return f"{root.rstrip('/')}/{label}" if root else scratch_path(spark, label)

@@ -5,11 +5,11 @@ Files arrive as rows ``(path, modified_at, body)``: a listing of the landing fol
 whether it comes from ``spark.read.format("binaryFile")`` or a table of landed bodies.
 Each document is checked in two ways, both JVM-side:
 
-* ``try_parse_json`` into a VARIANT tells unreadable text apart and exposes the JSON
-  kind of every declared field (a string where an array belongs, text where a number
-  belongs);
-* ``from_json`` with the declared document schema gives the typed row, and flags
-  documents whose nested values do not fit it.
+* ``try_parse_json`` into a VARIANT tells unreadable text apart, text with more than one
+  JSON value included, and exposes the JSON kind of every declared field, those of array
+  elements too (a string where an array belongs, text where a number belongs);
+* the VARIANT converted to the declared document schema gives the typed row; a whole
+  number may be written as ``95.0`` or ``1e9``.
 
 Every considered unit ends up either accepted or quarantined with one reason.
 """
@@ -52,12 +52,14 @@ DOCUMENT_SCHEMA = _struct(
 )
 
 CORRUPT = "_corrupt_record"
-PARSE_SCHEMA = StructType([*DOCUMENT_SCHEMA.fields, StructField(CORRUPT, S, True)])
 
 # Arrays the loads explode, as JSON paths.
 EXPLODED_PATHS = ["genres", "spoken_languages", "production_companies", "reviews.results", "videos.results",
                   "credits.cast", "credits.crew"]
 
+# Names of the files that Spark's JSON writer leaves: one document per line.
+PART_FILE = r"(^|/)part-[0-9]{5}-[^/]*\.json$"
+
 NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
@@ -89,15 +91,44 @@ def _declared_kinds() -> list[tuple[str, str]]:
     return checks
 
 
+def _elements_fit(variant: Column, path: str, element: StructType) -> Column:
+    """Whether every declared field of every element of an array has its declared kind."""
+    def misfit(e: Column) -> Column:
+        wrong = F.lit(False)
+        for field in element.fields:
+            kind = json_kind(e, field.name)
+            wrong = wrong | (kind.isNotNull() & (kind != F.lit("VOID")) & ~kind.rlike(_kind_pattern(field.dataType)))
+        return F.coalesce(wrong, F.lit(False))
+
+    elements = F.try_variant_get(variant, f"$.{path}", "array<variant>")
+    return F.coalesce(~F.exists(elements, misfit), F.lit(True))
+
+
+def _exploded_elements() -> list[tuple[str, StructType]]:
+    found = []
+    for path in EXPLODED_PATHS:
+        data_type = DOCUMENT_SCHEMA
+        for name in path.split("."):
+            data_type = data_type[name].dataType
+        found.append((path, data_type.elementType))
+    return found
+
+
+def _single_value(text: Column) -> Column:
+    """The JSON value that makes up the whole text, null if there is none or another follows."""
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, values[0])
+
+
 def document_units(files: DataFrame) -> DataFrame:
     """One row per considered unit: ``(path, line, modified_at, text, file_reason)``.
 
-    ``.json`` files are one unit at line 0; ``.jsonl`` files give one unit per non-blank
-    line, numbered from 1.  Paths with other endings and zero-length bodies are units of
+    ``.json`` files are one unit at line 0; ``.jsonl`` files, and the part files that Spark
+    lands, give one unit per non-blank line, numbered from 1.  Paths with other endings and zero-length bodies are units of
     their own whose ``file_reason`` is already set."""
     path, body = F.col("path"), F.col("body")
     is_json = path.endswith(".json")
-    is_jsonl = path.endswith(".jsonl")
+    is_jsonl = path.endswith(".jsonl") | path.rlike(PART_FILE)
     whole = files.select(
         "path", F.lit(0).alias("line"), "modified_at", body.alias("text"),
         F.when(~(is_json | is_jsonl), F.lit("not_document_file"))
@@ -115,18 +146,19 @@ def document_units(files: DataFrame) -> DataFrame:
 def classified_units(files: DataFrame) -> DataFrame:
     """Units with their parsed document and ``reason`` (null when accepted)."""
     units = document_units(files)
-    v = F.try_parse_json(F.col("text"))
-    units = units.withColumn("v", v).withColumn("doc", F.from_json(
-        "text", PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
+    units = units.withColumn("v", _single_value(F.col("text"))).withColumn(
+        "doc", F.try_variant_get("v", "$", DOCUMENT_SCHEMA.simpleString()))
     top_kind = F.schema_of_variant(F.col("v"))
     id_kind = json_kind(F.col("v"), "id")
     has_id = id_kind.isNotNull() & (id_kind != F.lit("VOID"))
     status_present = F.coalesce(json_kind(F.col("v"), "status_code").isNotNull()
                                 | json_kind(F.col("v"), "success").isNotNull(), F.lit(False))
-    wrong = F.col(f"doc.{CORRUPT}").isNotNull() | ~id_kind.rlike(NUMBER_KIND)
+    wrong = F.col("doc").isNull() | ~id_kind.rlike(NUMBER_KIND)
     for path, pattern in _declared_kinds():
         kind = json_kind(F.col("v"), path)
         wrong = wrong | (kind.isNotNull() & (kind != F.lit("VOID")) & ~kind.rlike(pattern))
+    for path, element in _exploded_elements():
+        wrong = wrong | ~_elements_fit(F.col("v"), path, element)
     reason = (F.when(F.col("file_reason").isNotNull(), F.col("file_reason"))
               .when(F.col("v").isNull() | ~top_kind.startswith("OBJECT"), F.lit("corrupt"))
               .when(~has_id & status_present, F.lit("error_body"))
@@ -172,7 +204,7 @@ def shape_guard(files: DataFrame) -> DataFrame:
     Computed as one global aggregate over all readable JSON objects, error bodies
     included, before any type check."""
     units = document_units(files).where(F.col("file_reason").isNull())
-    objects = (units.select(F.try_parse_json("text").alias("v"))
+    objects = (units.select(_single_value(F.col("text")).alias("v"))
                .where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")))
     aggs = []
     for i, path in enumerate(EXPLODED_PATHS):
@@ -211,7 +243,7 @@ def read_json_documents(spark: SparkSession, path: str, layout: str = "lines",
         raise ValueError(f"unknown layout {layout!r}")
     reader = (spark.read.option("multiLine", layout == "multiline").option("mode", "PERMISSIVE")
               .option("recursiveFileLookup", "true"))
-    reader = reader.option("pathGlobFilter", "*.json" if layout == "multiline" else "*.json*")
+    reader = reader.option("pathGlobFilter", "*.json" if layout == "multiline" else "{*.jsonl,part-*.json}")
     if schema is not None:
         reader = reader.schema(StructType([*schema.fields, StructField(CORRUPT, S, True)]))
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)

@@ -22,6 +22,8 @@ from reelhouse.plans.star_model import TABLES
 
 BATCH = "load_batch"
 ATTEMPT = "attempt"
+#: Batch of the tables that were stored before the warehouse; their log rows name where they lie.
+STORED = "stored"
 LOG_SCHEMA = ("table_name string, load_batch string, attempt string, inserted bigint, rejected bigint, "
               "committed_at timestamp")
 REJECTED_SCHEMA = "table_name string, rule string, movie_id bigint, key_value string"
@@ -63,7 +65,7 @@ class ParquetWarehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _committed_attempts(self, table: str) -> list[str]:
+    def _committed_attempts(self, table: str) -> dict[str, str]:
         """The recorded attempt of every batch of a table (the last, if a batch was ever
         recorded twice).  One row per batch reaches the driver once; this object's own
         commits then keep the list current."""
@@ -71,7 +73,7 @@ class ParquetWarehouse:
             latest = (self.log().where(F.col("table_name") == table).groupBy(BATCH)
                       .agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT)).collect())
             self._attempts[table] = {r[BATCH]: r[ATTEMPT] for r in latest}
-        return list(self._attempts[table].values())
+        return dict(self._attempts[table])
 
     def read(self, table: str, before_batch: str | None = None) -> DataFrame:
         """All committed rows of a table, or all but those of ``before_batch``."""
@@ -79,13 +81,36 @@ class ParquetWarehouse:
         full = StructType([*schema.fields, StructField(BATCH, StringType(), True),
                            StructField(ATTEMPT, StringType(), True)])
         attempts = self._committed_attempts(table)
+        source = attempts.pop(STORED, None)
+        stored = conform(self.spark.read.parquet(source), schema) if source and before_batch != STORED else None
         if not attempts:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema) if stored is None else stored
         df = (self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
-              .where(F.col(ATTEMPT).isin(attempts)))
+              .where(F.col(ATTEMPT).isin(list(attempts.values()))))
         if before_batch is not None:
             df = df.where(F.col(BATCH) != F.lit(before_batch))
-        return df.drop(BATCH, ATTEMPT)
+        df = df.drop(BATCH, ATTEMPT)
+        return df if stored is None else stored.unionByName(df)
+
+    def read_batch(self, table: str, batch_id: str) -> DataFrame:
+        """The rows that one committed batch added to a table."""
+        attempt = self._committed_attempts(table).get(batch_id)
+        if attempt is None:
+            return self.spark.createDataFrame([], TABLES[table].schema)
+        return self.spark.read.schema(TABLES[table].schema).parquet(f"{self.path(table)}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+
+    def read_rejected(self, batch_id: str) -> DataFrame:
+        """What the loads of one committed batch refused: table, rule, movie and key."""
+        paths = [f"{self.root}/_rejected/{table}/{BATCH}={batch_id}/{ATTEMPT}={attempt}" for table in TABLES
+                 if (attempt := self._committed_attempts(table).get(batch_id))]
+        return (self.spark.read.schema(REJECTED_SCHEMA).parquet(*paths) if paths
+                else self.spark.createDataFrame([], REJECTED_SCHEMA))
+
+    def register_stored(self, sources: dict[str, str]) -> None:
+        """Take over tables that are already stored: they are read where they lie."""
+        for table, path in sources.items():
+            self._pending[(table, STORED)] = path
+        self.commit_many([(table, STORED, self.spark.read.parquet(path).count(), 0) for table, path in sources.items()])
 
     def write_batch(self, table: str, batch_id: str, rows: DataFrame) -> int:
         """Write one batch of a table as a new attempt; it counts once committed."""
@@ -95,8 +120,9 @@ class ParquetWarehouse:
         return write_counted(conform(rows, TABLES[table].schema), path)
 
     def write_rejected(self, table: str, batch_id: str, rejected: DataFrame) -> int:
+        """Write the distinct refused keys of a batch; their number is what reports count."""
         attempt = self._pending.get((table, batch_id), new_attempt())
-        return write_counted(rejected, f"{self.root}/_rejected/{table}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        return write_counted(rejected.distinct(), f"{self.root}/_rejected/{table}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
     def committed_tables(self, batch_id: str) -> set[str]:
         """Tables whose part of ``batch_id`` is committed (one small read of the log)."""

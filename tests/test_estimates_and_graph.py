@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from reelhouse.operators.components import connected_components
 from reelhouse.plans import collaboration_graph as cg
 from reelhouse.plans import discovery, estimates, rating_model
 from tests.conftest import data_dir, duck
@@ -172,30 +173,6 @@ def test_rating_model_beats_the_mean(spark):
     assert rmse <= 0.9 * base
 
 
-def test_misra_gries_summary_bounds():
-    import random
-
-    import pandas as pd
-
-    from reelhouse.plans.estimates import _misra_gries
-
-    rng = random.Random(11)
-    # made-up stream: a few frequent names and a long tail
-    names = [f"n{min(int(rng.paretovariate(1.2)), 500)}" for _ in range(20_000)]
-    batches = [pd.DataFrame({"name": names[i:i + 1000]}) for i in range(0, len(names), 1000)]
-    capacity = 20
-    out = next(_misra_gries(capacity)(iter(batches)))
-    total = int(out.loc[out["name"].isna(), "credits"].iloc[0])
-    kept = dict(zip(out.loc[out["name"].notna(), "name"], out.loc[out["name"].notna(), "credits"]))
-    exact = pd.Series(names).value_counts()
-    assert total == len(names)
-    assert len(kept) <= capacity
-    for name, count in exact.items():
-        estimate = kept.get(name, 0)
-        assert estimate <= count
-        assert count - estimate <= len(names) / (capacity + 1)
-
-
 def test_components_of_a_long_chain(spark):
     # made-up incidence: a chain of 40 movies, each linking two neighbouring people,
     # numbered so that the smallest name sits in the middle of the chain
@@ -203,6 +180,6 @@ def test_components_of_a_long_chain(spark):
     rows = [(m, people[m]) for m in range(40)] + [(m, people[m + 1]) for m in range(40)]
     rows += [(100, "solo"), (101, "pair_a"), (101, "pair_b")]
     incidence = spark.createDataFrame(rows, "id bigint, name string")
-    got = dict(cg.connected_components(incidence).collect())
+    got = dict(connected_components(incidence).collect())
     assert {got[p] for p in people} == {min(people)}
     assert got["solo"] == "solo" and got["pair_b"] == "pair_a"

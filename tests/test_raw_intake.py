@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import discovery, raw_intake
 from reelhouse.sources import raw_zone
+from reelhouse.sources.tables import movie_docs, raw_files
 from tests.conftest import data_dir
 
 STRING, NUMBER, BOOL, ARRAY, OBJECT = "string", "number", "bool", "array", "object"
@@ -258,3 +259,25 @@ def test_guarded_raw_load_skips_unusable_arrays(spark, tmp_path):
     for table, path in ss.EXPLODED_PATH.items():
         assert report[table] == ("skipped" if guard[path] == "skip" else "loaded"), table
     assert report["fact_movies"] == "loaded"
+
+
+def test_odd_bodies_are_judged_by_their_whole_text(spark):
+    # Bodies made up for this test.
+    bodies = {"one.json": '{"id": 1, "runtime": 95.0, "revenue": 1e9}', "trailing.json": '{"id": 2} x',
+              "two.json": '{"id": 3}{"id": 4}', "name.json": '{"id": 5, "credits": {"cast": [{"name": 7}]}}',
+              "comma.json": '{"id": 6}, {"id": 7}'}
+    files = spark.createDataFrame([(p, b) for p, b in bodies.items()], "path string, body string").withColumn(
+        "modified_at", F.timestamp_micros(F.lit(0)))
+    accepted = [(r["id"], r["runtime"], r["revenue"]) for r in raw_zone.parsed_documents(files).collect()]
+    assert accepted == [(1, 95, 10**9)]
+    reasons = {r["path"]: r["reason"] for r in raw_zone.quarantined_units(files).collect()}
+    assert reasons == {"trailing.json": "corrupt", "two.json": "corrupt", "comma.json": "corrupt", "name.json": "wrong_type"}
+
+
+def test_landed_documents_read_back_whole(spark, small_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    docs, files = movie_docs(spark, small_dir), raw_files(spark, small_dir)
+    landed = raw_intake.land_documents(spark, docs, files, landing)
+    back = raw_zone.parsed_documents(raw_zone.read_landing_folder(spark, landing))
+    assert sorted(r["id"] for r in back.collect()) == sorted(r["id"] for r in landed.collect())
+    assert raw_intake.land_documents(spark, docs, files, landing).count() == 0

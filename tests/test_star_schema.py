@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from reelhouse.plans import star_model as m
 from reelhouse.plans import star_schema as ss
 from reelhouse.sources.tables import movie_docs
@@ -136,3 +138,32 @@ def test_partitioning_does_not_change_the_rows(spark):
         cast = loads.fact_credits_cast(shuffled, scope, stored["fact_credits_cast"]).rows
         results.append((sorted(map(tuple, companies.collect()), key=repr), sorted(map(tuple, cast.collect()), key=repr)))
     assert results[0] == results[1]
+
+
+def test_jobs_append_once_to_a_lasting_warehouse(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    spark.conf.set("spark.reelhouse.stateDir", str(tmp_path))
+    try:
+        first = ss.load_fact_videos(spark, tables).count()
+        warehouse = ss.job_warehouse(spark, tables)
+        assert first == warehouse.row_count("fact_videos") > 0
+        assert ss.load_fact_videos(spark, tables).count() == first == warehouse.row_count("fact_videos")
+        assert not list(tmp_path.glob("warehouse/fact_movies/load_batch=stored"))  # stored tables stay where they are
+        report = {r["table_name"]: r["inserted"] for r in ss.load_star_schema(spark, tables).collect()}
+        assert report["fact_videos"] == 0 < report["fact_credits_cast"]
+    finally:
+        spark.conf.unset("spark.reelhouse.stateDir")
+
+
+def test_a_video_stored_under_another_movie_is_refused_by_name(spark, tmp_path):
+    warehouse = ss.seeded_warehouse(spark, data_dir("sf0.001"), str(tmp_path / "warehouse"))
+    docs = movie_docs(spark, data_dir("sf0.001"))
+    ss.run_star_schema(warehouse, docs, "b1")
+    video = warehouse.read("fact_videos").orderBy("video_id").first()
+    other = warehouse.read("fact_movies").where(F.col("movie_id") != video["movie_id"]).orderBy("movie_id").first()["movie_id"]
+    again = docs.where(F.exists("videos.results", lambda v: v["id"] == video["video_id"])).withColumn(
+        "id", F.lit(other).cast("bigint")).withColumn("videos", F.struct(F.filter(
+            "videos.results", lambda v: v["id"] == video["video_id"]).alias("results"))).limit(1)
+    ss.run_star_schema(warehouse, again, "b2", only=frozenset({"fact_videos"}))
+    refused = [tuple(r) for r in warehouse.read_rejected("b2").collect()]
+    assert refused == [("fact_videos", "video_conflict", other, video["video_id"])]
