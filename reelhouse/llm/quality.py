@@ -53,7 +53,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     again = np.append(False, (code[1:] == code[:-1]) & (text[1:] == text[:-1]))
     distinct = np.bincount(np.unique(text << 32 | code) >> 32, minlength=len(texts))
     shares = [per_text(kind[words.data], words.offsets) / size for kind in (_UPPER, _SYMBOL, _STOP, _DIGIT, _LINE)]
-    return np.column_stack([np.log1p(count), np.minimum(size / some, 50), *(np.sqrt(s) for s in shares),
+    return np.column_stack([np.log1p(count), np.minimum(np.diff(words.offsets) / some, 50), *(np.sqrt(s) for s in shares),
                             per_text(again, words.first) / some, distinct / some,
                             np.log1p(count) * distinct / some])
 
