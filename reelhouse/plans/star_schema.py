@@ -352,7 +352,7 @@ def upsert_movies_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejections_by_rule(docs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """How many batch rows each load refuses, per table and rule, computed against the
+    """How many distinct keys of the batch each load refuses, per table and rule, computed against the
     stored tables without writing anything (dimension ids are not needed for it)."""
     new_movies = loads.fact_movies(docs, stored["fact_movies"])
     scope = loads.movie_scope(stored["fact_movies"], new_movies.new_rows)
@@ -370,7 +370,7 @@ def rejections_by_rule(docs: DataFrame, stored: dict[str, DataFrame]) -> DataFra
         loads.fact_credits_cast(docs, scope, stored["fact_credits_cast"]),
         loads.fact_credits_crew(docs, scope, stored["fact_credits_crew"]),
     ]
-    rejected = union_all([out.rejected for out in outputs])
+    rejected = union_all([out.rejected for out in outputs]).distinct()
     return rejected.groupBy("table_name", "rule").agg(F.count("*").alias("rows"),
                                                        F.countDistinct("movie_id").alias("movies"))
 
