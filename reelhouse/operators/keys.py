@@ -1,6 +1,7 @@
 """Key handling for insert-only loads: new keys, scalar bounds and surrogate ids.
 
-Surrogate ids are dense and follow natural-key order without a global sort in one
+Large tables get unique ids with gaps, assigned while their rows are written
+(``unique_ids``).  The ids of small dimensions (``assign_surrogate_ids``) are dense and follow natural-key order without a global sort in one
 task: rows are range-partitioned and sorted by the natural key, pinned with a reliable
 checkpoint, counted per partition (one row per partition), and numbered as the
 partition's starting offset plus the row's position inside it.  The ids therefore
@@ -38,6 +39,13 @@ def max_value(df: DataFrame, column: str, default: int = 0) -> int:
     return int(value) if value is not None else default
 
 
+def unique_ids(df: DataFrame, id_col: str = "id", start_after: int = 0) -> DataFrame:
+    """Give every row a unique id above ``start_after``, without moving or storing rows.
+
+    The ids have gaps and are fixed only once written: write the result in one go."""
+    return df.withColumn(id_col, F.monotonically_increasing_id() + F.lit(start_after + 1).cast("bigint"))
+
+
 def assign_surrogate_ids(df: DataFrame, order: Sequence[str | Column], id_col: str = "id",
                          start_after: int = 0) -> DataFrame:
     """Number the rows ``start_after + 1, start_after + 2, ...`` in ascending ``order``

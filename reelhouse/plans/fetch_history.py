@@ -8,12 +8,16 @@ first step and reduced to one row per task before the second.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import seconds_between, utc_day, MICROS_PER_DAY
 from reelhouse.operators.latest import current_movies
+from reelhouse.session import state_path
 from reelhouse.sources.tables import WH_MOVIES, movie_docs, read_table
+from reelhouse.streaming.sinks import BatchFolderSink
 
 CURRENT_MOVIE_SNAPSHOT_SQL = """WITH f AS (SELECT id, count(DISTINCT fetched_at) AS fetches FROM movie_docs
   WHERE id IS NOT NULL GROUP BY id),
@@ -244,6 +248,8 @@ def movie_history_scd2_of(docs: DataFrame) -> DataFrame:
                            F.col("valid_to").isNull().alias("is_current"))
 
 
+HISTORY_SCHEMA = ("id bigint, version int, title string, runtime bigint, release_date string, budget bigint, "
+                  "revenue bigint, valid_from timestamp, valid_to timestamp, is_current boolean")
 FETCH_LOG_COLUMNS = ["id", "fetched_at", "source_file", *TRACKED]
 
 
@@ -269,5 +275,21 @@ def update_history(history: DataFrame, fetch_log: DataFrame, batch: DataFrame) -
 
 
 def movie_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep a dated version history of each movie's core attributes across fetches."""
-    return movie_history_scd2_of(movie_docs(spark, tables_dir))
+    """Keep a dated version history of each movie's core attributes across fetches.
+
+    The history and the fetches behind it are stored; each run adds the fetches of its
+    input and writes a new version of the history.  A run that stopped can be repeated:
+    it replaces the fetches that it had logged."""
+    docs, batch = movie_docs(spark, tables_dir), zlib.crc32(tables_dir.rstrip("/").encode())
+    folder = state_path(spark, "movie-history")
+    fetches = BatchFolderSink(spark, f"{folder}/fetches", fetch_log_of(docs).schema)
+    versions = BatchFolderSink(spark, f"{folder}/versions", HISTORY_SCHEMA)
+    last = versions.last_batch()
+    fetches.write(batch, fetch_log_of(docs))
+    if last is None:
+        history = movie_history_scd2_of(fetches.read())
+    else:
+        history, _ = update_history(versions.read_batch(last), fetches.read(before=batch), fetches.read_batch(batch))
+    version = 0 if last is None else last + 1
+    versions.write(version, history)
+    return versions.read_batch(version)

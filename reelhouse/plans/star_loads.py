@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import leading_date, release_date
 from reelhouse.functions.text import null_if_too_long, too_long
 from reelhouse.operators.dedup import first_by_order
-from reelhouse.operators.keys import assign_surrogate_ids, max_value, new_keys
+from reelhouse.operators.keys import assign_surrogate_ids, max_value, new_keys, unique_ids
 from reelhouse.operators.latest import current_movies
 from reelhouse.operators.nested import explode_fields
 from reelhouse.operators.rules import conform
@@ -35,8 +35,9 @@ REJECT_SCHEMA = "table_name string, rule string, movie_id bigint, key_value stri
 class LoadOutput:
     """What one load appends and what it refuses.
 
-    ``new_rows`` are the rows to append before surrogate ids are numbered; ``rows``
-    numbers them (in ``id_order``, after ``id_start``) and conforms them to the table.
+    ``new_rows`` are the rows to append before they get surrogate ids above ``id_start``;
+    ``rows`` adds these (dense in ``id_order`` where it is given, else with gaps) and
+    conforms the rows to the table.
     ``staged`` names the intermediate both outputs derive from, which a runner may keep
     (``persist``) while it writes the two, so the documents are scanned once per table.
     """
@@ -45,7 +46,7 @@ class LoadOutput:
     rejected: DataFrame
     staged: tuple[DataFrame, ...] = ()
     id_order: tuple[str, ...] = ()
-    id_start: int = 0
+    id_start: int | None = None
     conformed: bool = True
 
     @property
@@ -53,7 +54,9 @@ class LoadOutput:
         spec = m.TABLES[self.table]
         rows = self.new_rows
         if self.id_order:
-            rows = assign_surrogate_ids(rows, list(self.id_order), spec.surrogate_id, self.id_start)
+            rows = assign_surrogate_ids(rows, list(self.id_order), spec.surrogate_id, self.id_start or 0)
+        elif self.id_start is not None:
+            rows = unique_ids(rows, spec.surrogate_id, self.id_start)
         return conform(rows, spec.schema) if self.conformed else rows
 
 
@@ -174,8 +177,7 @@ def dim_reviews(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     per_review = first_by_order(typed, ["review_id"], ["content", "created_text", "url"],
                                 columns=["content", "created_at", "url"])
     fresh = new_keys(per_review, stored, ["review_id"])
-    return LoadOutput("dim_reviews", fresh, rejected, staged=(elems,), id_order=("review_id",),
-                      id_start=max_value(stored, "id"))
+    return LoadOutput("dim_reviews", fresh, rejected, staged=(elems,), id_start=max_value(stored, "id"))
 
 
 def dim_production_companies(docs: DataFrame, stored: DataFrame) -> LoadOutput:
@@ -310,7 +312,7 @@ def fact_credits_cast(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> L
     kept = kept.withColumn("movie_id", F.col("id").cast("int")).drop("id")
     fresh = new_keys(kept, stored, ["movie_id", "credit_id"])
     return LoadOutput(table, fresh, nulls.unionByName(orphans), staged=(elems,),
-                      id_order=("movie_id", "credit_id"), id_start=max_value(stored, "id"))
+                      id_start=max_value(stored, "id"))
 
 
 def fact_credits_crew(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
@@ -337,4 +339,4 @@ def fact_credits_crew(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> L
     kept = kept.withColumn("movie_id", F.col("id").cast("int")).drop("id")
     fresh = new_keys(kept, stored, ["movie_id", "credit_id"])
     return LoadOutput(table, fresh, bad.unionByName(orphans), staged=(ruled,),
-                      id_order=("movie_id", "credit_id"), id_start=max_value(stored, "id"))
+                      id_start=max_value(stored, "id"))

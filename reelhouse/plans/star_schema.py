@@ -31,6 +31,7 @@ from reelhouse.session import scratch_path, state_path
 from reelhouse.sources.tables import (WH_COMPANIES, WH_GENRES, WH_LANGUAGES, WH_MOVIE_GENRE, WH_MOVIES,
                                       movie_docs, read_table, table_path)
 from reelhouse.sources.warehouse import ParquetWarehouse
+from reelhouse.streaming.sinks import BatchFolderSink
 
 REPORT_SCHEMA = "table_name string, status string, inserted bigint, rejected bigint"
 
@@ -168,9 +169,14 @@ def job_warehouse(spark: SparkSession, tables_dir: str) -> ParquetWarehouse:
     return seeded_warehouse(spark, tables_dir, warehouse.root) if warehouse.log().isEmpty() else warehouse
 
 
+def batch_number(tables_dir: str) -> int:
+    """The number of an input folder's batch, the same in every run."""
+    return zlib.crc32(tables_dir.rstrip("/").encode())
+
+
 def batch_name(tables_dir: str) -> str:
     """The load batch of an input folder: loading the same folder again adds nothing."""
-    return f"batch-{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+    return f"batch-{batch_number(tables_dir):08x}"
 
 
 def _report_frame(spark: SparkSession, report) -> DataFrame:
@@ -317,6 +323,9 @@ def load_fact_credits_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "fact_credits_crew")
 
 
+QUARANTINE_SCHEMA = "source_file string, fetched_at timestamp, id bigint, reason string"
+
+
 def quarantined_documents(docs: DataFrame) -> DataFrame:
     """Documents set aside before any load: every id-less row (error body or missing
     id) and each movie whose current document breaks a movie rule."""
@@ -331,8 +340,13 @@ def quarantined_documents(docs: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set aside documents that cannot become movies, with the reason."""
-    return quarantined_documents(movie_docs(spark, tables_dir))
+    """Set aside documents that cannot become movies, with the reason.
+
+    They are stored in the quarantine table, one part per input folder; a rerun replaces
+    its part.  Returns the part of this input."""
+    quarantine = BatchFolderSink(spark, state_path(spark, "quarantined-documents"), QUARANTINE_SCHEMA)
+    quarantine.write(batch_number(tables_dir), quarantined_documents(movie_docs(spark, tables_dir)))
+    return quarantine.read_batch(batch_number(tables_dir))
 
 
 def merged_movies(docs: DataFrame, stored_movies: DataFrame) -> DataFrame:
@@ -347,8 +361,15 @@ def merged_movies(docs: DataFrame, stored_movies: DataFrame) -> DataFrame:
 
 
 def upsert_movies_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the batch into the stored movie table so each movie holds its latest values."""
-    return merged_movies(movie_docs(spark, tables_dir), read_table(spark, tables_dir, WH_MOVIES))
+    """Merge the batch into the stored movie table so each movie holds its latest values.
+
+    Each run writes the merged table as a new version, which the next run starts from."""
+    versions = BatchFolderSink(spark, state_path(spark, "latest-movies"), m.FACT_MOVIES.schema)
+    last = versions.last_batch()
+    stored = read_table(spark, tables_dir, WH_MOVIES) if last is None else versions.read_batch(last)
+    version = 0 if last is None else last + 1
+    versions.write(version, merged_movies(movie_docs(spark, tables_dir), stored))
+    return versions.read_batch(version)
 
 
 def rejections_by_rule(docs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:

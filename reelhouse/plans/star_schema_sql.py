@@ -1,8 +1,9 @@
 """DuckDB statements of the single-table loads over the raw tables.
 
 They restate, independently of the Spark code, which rows each load appends on top of
-the stored ``wh_*`` tables.  Surrogate ids are numbered from the stored maximum in
-natural-key order, the numbering ``operators.keys.assign_surrogate_ids`` produces.
+the stored ``wh_*`` tables.  Surrogate ids of dimensions are numbered from the stored
+maximum in natural-key order, the numbering ``operators.keys.assign_surrogate_ids``
+produces; those of reviews and credits are left out, as any unique ids will do.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ r AS (SELECT e.id AS review_id, e.content AS content, CAST(substr(e.created_at,
       FROM (SELECT unnest(reviews.results) AS e FROM v) WHERE e.id IS NOT NULL),
 k AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY review_id
         ORDER BY content ASC NULLS LAST, created_text ASC NULLS LAST, url ASC NULLS LAST) = 1)
-SELECT row_number() OVER (ORDER BY review_id) AS id, review_id, content, created_at, url FROM k"""
+SELECT review_id, content, created_at, url FROM k"""
 
 NEW_COMPANIES = """c AS (SELECT e.logo_path AS logo_path, e.name AS name, e.origin_country AS origin_country
   FROM (SELECT unnest(production_companies) AS e FROM v) WHERE e.name IS NOT NULL),
@@ -124,7 +125,7 @@ s AS (SELECT * FROM e WHERE id IN (SELECT movie_id FROM scope)),
 k AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY id, credit_id ORDER BY cast_id ASC NULLS LAST,
         character_name ASC NULLS LAST, name ASC NULLS LAST, original_name ASC NULLS LAST,
         known_for_department ASC NULLS LAST, popularity ASC NULLS LAST, profile_path ASC NULLS LAST) = 1)
-SELECT row_number() OVER (ORDER BY id, credit_id) AS id, credit_id, CAST(id AS INTEGER) AS movie_id, cast_id,
+SELECT credit_id, CAST(id AS INTEGER) AS movie_id, cast_id,
        character_name, name, original_name, known_for_department, popularity, profile_path
 FROM k"""
 
@@ -142,7 +143,7 @@ s AS (SELECT * FROM e WHERE id IN (SELECT movie_id FROM scope)),
 k AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY id, credit_id ORDER BY gender ASC NULLS LAST,
         known_for_department ASC NULLS LAST, name ASC NULLS LAST, original_name ASC NULLS LAST,
         popularity ASC NULLS LAST, profile_path ASC NULLS LAST, department ASC NULLS LAST, job ASC NULLS LAST) = 1)
-SELECT row_number() OVER (ORDER BY id, credit_id) AS id, credit_id, CAST(id AS INTEGER) AS movie_id, gender,
+SELECT credit_id, CAST(id AS INTEGER) AS movie_id, gender,
        known_for_department, name, original_name, popularity, profile_path, department, job
 FROM k"""
 

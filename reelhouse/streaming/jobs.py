@@ -4,7 +4,8 @@ Each job reads its table as a file stream, keeps its progress in a checkpoint un
 ``work_dir`` and writes micro-batches idempotently, so it can stop at any point and
 resume from saved progress without duplicates or loss.  ``*_to`` functions take the
 stream and a work folder; the ``(spark, tables_dir)`` functions run the stream over
-the landed table until it has caught up and return the final result.
+the landed table until it has caught up and return the final result.  They keep their
+work in the state folder, where the next run goes on.
 
 Two state strategies are used:
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import MICROS_PER_DAY, utc_day
 from reelhouse.plans import star_loads as loads
 from reelhouse.plans.raw_intake import parsed_summary
-from reelhouse.session import scratch_path
+from reelhouse.session import state_path
 from reelhouse.sources import raw_zone
 from reelhouse.sources.tables import DISCOVER_PAGES, MOVIE_DOCS, RAW_FILES, table_path
 from reelhouse.streaming.sinks import BATCH, BatchFolderSink, run_until_caught_up, stream_table
@@ -73,7 +74,7 @@ def stream_load_movies_to(docs: DataFrame, work_dir: str) -> DataFrame:
 def stream_load_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuously insert movies as documents arrive, each movie once."""
     return stream_load_movies_to(stream_table(spark, table_path(tables_dir, MOVIE_DOCS)),
-                                 scratch_path(spark, "stream-load-movies"))
+                                 state_path(spark, "stream-load-movies"))
 
 
 # ---------------------------------------------------------------- per-key state
@@ -111,7 +112,7 @@ def stream_discovered_ids_to(pages: DataFrame, work_dir: str) -> DataFrame:
 def stream_discovered_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a running list of every movie id ever listed by discovery."""
     return stream_discovered_ids_to(stream_table(spark, table_path(tables_dir, DISCOVER_PAGES)),
-                                    scratch_path(spark, "stream-discovered-ids"))
+                                    state_path(spark, "stream-discovered-ids"))
 
 
 STREAM_LATEST_POPULARITY_SQL = """SELECT id, popularity, fetched_at FROM movie_docs WHERE id IS NOT NULL
@@ -130,7 +131,7 @@ def stream_latest_popularity_to(docs: DataFrame, work_dir: str) -> DataFrame:
 def stream_latest_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain each movie's latest popularity as documents stream in, out of order."""
     return stream_latest_popularity_to(stream_table(spark, table_path(tables_dir, MOVIE_DOCS)),
-                                       scratch_path(spark, "stream-latest-popularity"))
+                                       state_path(spark, "stream-latest-popularity"))
 
 
 STREAM_REVIEW_ARRIVALS_SQL = """WITH r AS (SELECT id, landed_at, x.id AS review_id
@@ -159,7 +160,7 @@ def stream_review_arrivals_to(docs: DataFrame, work_dir: str) -> DataFrame:
 def stream_review_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count reviews per day on which they first reached the raw zone."""
     return stream_review_arrivals_to(stream_table(spark, table_path(tables_dir, MOVIE_DOCS)),
-                                     scratch_path(spark, "stream-review-arrivals"))
+                                     state_path(spark, "stream-review-arrivals"))
 
 
 # ---------------------------------------------------------------- exact windowed distincts
@@ -183,19 +184,17 @@ def stream_daily_fetch_counts_to(docs: DataFrame, work_dir: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.select("source_file", "fetched_at", "id").dropDuplicates(["source_file", "fetched_at"])
                 .persist())
-        try:
-            span = rows.agg(F.min(F.unix_micros("fetched_at")), F.max(F.unix_micros("fetched_at")),
-                            F.min(utc_day("fetched_at")), F.max(utc_day("fetched_at"))).first()
-            if span[0] is None:
-                return
-            # Only keys in the micro-batch's time span can match: the range filter reaches
-            # the Parquet scan of the key tables and skips the rest of their history.
-            lower, upper = F.timestamp_micros(F.lit(span[0])), F.timestamp_micros(F.lit(span[1]))
-            earlier = seen_rows.read(before=batch_id).where(F.col("fetched_at").between(lower, upper))
-            fresh = (rows.join(earlier, ["source_file", "fetched_at"], "left_anti")
-                     .withColumn("day", utc_day("fetched_at")).persist())
-        finally:
+        span = rows.agg(F.min(F.unix_micros("fetched_at")), F.max(F.unix_micros("fetched_at")),
+                        F.min(utc_day("fetched_at")), F.max(utc_day("fetched_at"))).first()
+        if span[0] is None:
             rows.unpersist()
+            return
+        # Only keys in the micro-batch's time span can match: the range filter reaches
+        # the Parquet scan of the key tables and skips the rest of their history.
+        lower, upper = F.timestamp_micros(F.lit(span[0])), F.timestamp_micros(F.lit(span[1]))
+        earlier = seen_rows.read(before=batch_id).where(F.col("fetched_at").between(lower, upper))
+        fresh = (rows.join(earlier, ["source_file", "fetched_at"], "left_anti")
+                 .withColumn("day", utc_day("fetched_at")).persist())
         try:
             seen_rows.write(batch_id, fresh)
             days = seen_movies.read(before=batch_id).where(F.col("day").between(span[2], span[3]))
@@ -210,6 +209,7 @@ def stream_daily_fetch_counts_to(docs: DataFrame, work_dir: str) -> DataFrame:
             increments.write(batch_id, step)
         finally:
             fresh.unpersist()
+            rows.unpersist()
 
     run_until_caught_up(docs, handle, f"{work_dir}/checkpoint")
     totals = increments.read().groupBy("day").agg(
@@ -224,7 +224,7 @@ def stream_daily_fetch_counts_to(docs: DataFrame, work_dir: str) -> DataFrame:
 def stream_daily_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count fetched documents and movies in daily event-time windows, late rows included."""
     return stream_daily_fetch_counts_to(stream_table(spark, table_path(tables_dir, MOVIE_DOCS)),
-                                        scratch_path(spark, "stream-daily-fetch-counts"))
+                                        state_path(spark, "stream-daily-fetch-counts"))
 
 
 # ---------------------------------------------------------------- raw files
@@ -252,5 +252,5 @@ def stream_raw_file_intake_to(files: DataFrame, work_dir: str) -> tuple[DataFram
 def stream_raw_file_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse raw files as they land, routing unreadable ones to quarantine."""
     parsed, _ = stream_raw_file_intake_to(stream_table(spark, table_path(tables_dir, RAW_FILES)),
-                                          scratch_path(spark, "stream-raw-intake"))
+                                          state_path(spark, "stream-raw-intake"))
     return parsed

@@ -39,13 +39,18 @@ class BatchFolderSink:
         self.spark.createDataFrame(entry, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits")
 
-    def _attempts(self) -> list[str]:
+    def _attempts(self) -> DataFrame | None:
+        """The last recorded attempt of every batch; none before the first write."""
         try:
             commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/_commits")
         except AnalysisException:
-            return []
-        latest = commits.groupBy(BATCH).agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT)).collect()
-        return [r[ATTEMPT] for r in latest]
+            return None
+        return commits.groupBy(BATCH).agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT))
+
+    def last_batch(self) -> int | None:
+        """The greatest recorded batch id."""
+        attempts = self._attempts()
+        return None if attempts is None else attempts.agg(F.max(BATCH)).first()[0]
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
         """All recorded rows, or those of batches other than ``before`` (the batch being
@@ -53,16 +58,20 @@ class BatchFolderSink:
         full = StructType([*self.schema.fields, StructField(BATCH, LongType(), True),
                            StructField(ATTEMPT, StringType(), True)])
         attempts = self._attempts()
-        if not attempts:
+        if attempts is None:
             df = self.spark.createDataFrame([], full)
         else:
             df = (self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-                  .where(F.col(ATTEMPT).isin(attempts)))
+                  .join(attempts, [BATCH, ATTEMPT], "left_semi").select(*full.fieldNames()))
         if before is not None:
             df = df.where(F.col(BATCH) != F.lit(before))
         df = df.drop(ATTEMPT)
         return df if with_batch else df.drop(BATCH)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The recorded rows of one batch; no other batch's files are read."""
+        return self.read(with_batch=True).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append") -> None:
@@ -74,6 +83,10 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
     query.awaitTermination()
 
 
+#: Input of one micro-batch: after a stop, no more than this is read again.
+BYTES_PER_TRIGGER = 64 << 30
+
+
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                  schema: StructType | None = None) -> DataFrame:
     """A file stream over a Parquet dataset (a folder of files, or a single file).  Pass
@@ -83,6 +96,8 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     # A trailing one-character class turns a single-file path into a glob, which the file
     # stream source accepts for plain files as well as folders.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -15,15 +15,12 @@ CASES = [
     (ss.load_fact_movies, sql.LOAD_FACT_MOVIES_SQL),
     (ss.load_dim_language, sql.LOAD_DIM_LANGUAGE_SQL),
     (ss.load_dim_genre, sql.LOAD_DIM_GENRE_SQL),
-    (ss.load_dim_reviews, sql.LOAD_DIM_REVIEWS_SQL),
     (ss.load_dim_production_companies, sql.LOAD_DIM_PRODUCTION_COMPANIES_SQL),
     (ss.load_fact_movie_language, sql.LOAD_FACT_MOVIE_LANGUAGE_SQL),
     (ss.load_fact_movie_genre, sql.LOAD_FACT_MOVIE_GENRE_SQL),
     (ss.load_fact_reviews, sql.LOAD_FACT_REVIEWS_SQL),
     (ss.load_fact_production_companies, sql.LOAD_FACT_PRODUCTION_COMPANIES_SQL),
     (ss.load_fact_videos, sql.LOAD_FACT_VIDEOS_SQL),
-    (ss.load_fact_credits_cast, sql.LOAD_FACT_CREDITS_CAST_SQL),
-    (ss.load_fact_credits_crew, sql.LOAD_FACT_CREDITS_CREW_SQL),
     (ss.quarantine_bad_documents, sql.QUARANTINE_BAD_DOCUMENTS_SQL),
     (ss.upsert_movies_latest, sql.UPSERT_MOVIES_LATEST_SQL),
     (bc.check_orphan_credits, sql.CHECK_ORPHAN_CREDITS_SQL),
@@ -48,3 +45,17 @@ CASES = [
 def test_load_matches_sql(spark, query, statement, scale):
     tables = data_dir(scale)
     assert_same(query(spark, tables), duck(tables).execute(statement).fetchall())
+
+
+@pytest.mark.parametrize("query,statement", [
+    (ss.load_dim_reviews, sql.LOAD_DIM_REVIEWS_SQL),
+    (ss.load_fact_credits_cast, sql.LOAD_FACT_CREDITS_CAST_SQL),
+    (ss.load_fact_credits_crew, sql.LOAD_FACT_CREDITS_CREW_SQL),
+], ids=["reviews", "cast", "crew"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_load_with_unique_ids(spark, query, statement, scale):
+    tables = data_dir(scale)
+    rows = query(spark, tables)
+    assert_same(rows.drop("id"), duck(tables).execute(statement).fetchall())
+    ids = [r["id"] for r in rows.select("id").collect()]
+    assert len(set(ids)) == len(ids) and min(ids, default=1) > 0

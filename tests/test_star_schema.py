@@ -135,7 +135,7 @@ def test_partitioning_does_not_change_the_rows(spark):
         shuffled = docs.repartition(parts)
         companies = loads.dim_production_companies(shuffled, stored["dim_production_companies"]).rows
         scope = loads.movie_scope(stored["fact_movies"], loads.fact_movies(shuffled, stored["fact_movies"]).rows)
-        cast = loads.fact_credits_cast(shuffled, scope, stored["fact_credits_cast"]).rows
+        cast = loads.fact_credits_cast(shuffled, scope, stored["fact_credits_cast"]).rows.drop("id")
         results.append((sorted(map(tuple, companies.collect()), key=repr), sorted(map(tuple, cast.collect()), key=repr)))
     assert results[0] == results[1]
 
