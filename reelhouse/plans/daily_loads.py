@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import leading_date, release_date, utc_day
 from reelhouse.functions.text import null_if_too_long, too_long
 from reelhouse.operators.dedup import first_by_order
-from reelhouse.operators.keys import assign_surrogate_ids, max_value, new_keys
+from reelhouse.operators.keys import assign_surrogate_ids, max_value, new_keys, unique_ids
 from reelhouse.operators.latest import latest_by
 from reelhouse.operators.nested import explode_fields
 from reelhouse.operators.rules import conform, union_all
@@ -67,7 +67,7 @@ def daily_dim_reviews(docs: DataFrame, stored: DataFrame) -> DataFrame:
         DAY, F.col("r_id").alias("review_id"), F.col("r_content").alias("content"),
         leading_date("r_created_at", "review created_at").alias("created_at"), F.col("r_url").alias("url"))
     first = first_by_order(typed, ["review_id"], [DAY, "content", "created_at", "url"])
-    return _numbered(new_keys(first, stored, ["review_id"]), ["review_id"], stored)
+    return unique_ids(new_keys(first, stored, ["review_id"]), "id", max_value(stored, "id"))
 
 
 def daily_dim_production_companies(docs: DataFrame, stored: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def _daily_cast(docs: DataFrame, movie_days: DataFrame, stored: DataFrame) -> Da
     chosen = first_by_order(_eligible(per_day, movie_days), ["id", "credit_id"], [DAY, *order])
     chosen = new_keys(chosen.withColumn("movie_id", F.col("id").cast("int")).drop("id"), stored,
                       ["movie_id", "credit_id"])
-    return _numbered(chosen, ["movie_id", "credit_id"], stored)
+    return unique_ids(chosen, "id", max_value(stored, "id"))
 
 
 def _daily_crew(docs: DataFrame, movie_days: DataFrame, stored: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def _daily_crew(docs: DataFrame, movie_days: DataFrame, stored: DataFrame) -> Da
     chosen = first_by_order(_eligible(per_day, movie_days), ["id", "credit_id"], [DAY, *order])
     chosen = new_keys(chosen.withColumn("movie_id", F.col("id").cast("int")).drop("id"), stored,
                       ["movie_id", "credit_id"])
-    return _numbered(chosen, ["movie_id", "credit_id"], stored)
+    return unique_ids(chosen, "id", max_value(stored, "id"))
 
 
 def daily_report(tables: dict[str, DataFrame]) -> DataFrame:
