@@ -7,11 +7,16 @@ sketches only if they have those shingles in common and in the same order, so th
 responds to edits and moves, not just to the choice of words.
 
 Texts that share a piece become candidates and are verified: a banded alignment counts
-the shingles that both have in the same order.  Candidates are compared with one leader of
-their bucket, not with each other.  Those unlike the leader are compared with ever more
-leaders among themselves, until every one has been matched or compared with all others.
-A 256-bit fingerprint of all shingles first rules out pairs that are far from similar, so
-that passages which many texts quote cause no alignments.
+the shingles that both have in the same order.  Candidates are first compared with one
+leader of their bucket, and those unlike it with a few more, not with each other.  This
+connects most of each group.  What is left are buckets that hold several groups: there,
+texts of different groups are compared with each other, so that no link between groups is
+missed and none is looked for within a group.
+Two fingerprints of all shingles first rule out pairs that are not similar, so that neither
+passages which many texts quote nor large families of looser variants cause alignments.
+One estimates the similarity of texts of any length.  The other notes for each of 1024 bins
+whether an odd number of shingles falls into it: two texts differ in at least as many
+shingles as bins, which rules out pairs of short texts just below the threshold without error.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,10 +41,13 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Pieces of a sketch, and shingles in each.  At a similarity of 0.8, 998 pairs of 1000 share a piece.
 PIECES, PIECE_SHINGLES = 16, 5
-#: How many times more leaders each round of comparisons has.
-MORE_LEADERS = 8
+#: Leaders of a bucket in each round of comparisons.
+LEADERS = (1, 8)
 #: Fingerprints of texts with a similarity of 0.8 differ in 39 of 256 bits on average; this is 4.5 deviations more.
 MOST_BITS = 65
+#: Texts of the least similarity differ in this share of their shingles, both texts' counted.
+DIFFERING = (1 - SIMILARITY) / (1 + SIMILARITY)
+BINS = 1024
 
 _ODD = np.random.default_rng(5).integers(1 << 62, size=PIECES + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -138,13 +146,19 @@ def fingerprint(found: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > len(found)).view(np.int64)
 
 
+def odd_bins(found: np.ndarray) -> np.ndarray:
+    """One bit per bin: whether an odd number of the shingles falls into it, as 64-bit values."""
+    counts = np.bincount((found % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``(row, doc, digest, size, bits, pieces)``: each row of ``docs`` numbered, with the sketch of its text."""
+    """``(row, doc, digest, size, bits, odd, pieces)``: each row of ``docs`` numbered, with the sketch of its text."""
     packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
                          F.coalesce("text", F.lit("")).alias("text"))
     longs = T.ArrayType(T.LongType())
     schema = (packed.drop("text").schema.add("digest", T.BinaryType()).add("size", T.IntegerType())
-              .add("bits", longs).add("pieces", longs))
+              .add("bits", longs).add("odd", longs).add("pieces", longs))
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,6 +171,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("doc"), pa.array(digests, pa.binary()), pa.array(map(len, found), pa.int32()),
                      pa.array([fingerprint(x) for x in found], pa.list_(pa.int64())),
+                     pa.array([odd_bins(x) for x in found], pa.list_(pa.int64())),
                      pa.array([sketch(x).view(np.int64) for x in found], pa.list_(pa.int64()))], schema.names)
 
     return packed.mapInArrow(sketches, schema)
@@ -176,29 +191,68 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(texts, "row").join(of_leader, "leader").mapInArrow(align, "row bigint, leader bigint")
 
 
-def similar_links(sketched: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(row, leader)`` links between similar texts; ``sketched`` has a row per different text."""
-    left = sketched.select("row", "size", "bits", F.explode("pieces").alias("piece"))
-    member = F.struct("row", "size", "bits").alias("leader")
-    leaders = left.groupBy("piece").agg(F.min(member).alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    count, links = 1, None
-    while True:
-        bits = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("leader.bits")[i])) for i in range(4)), F.lit(0))
-        near = ((F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")) & (bits <= MOST_BITS))
-        met = stage(left.join(leaders, "piece").where((F.col("row") > F.col("leader.row")) & near)
-                    .select("piece", "row", F.col("leader.row").alias("leader")), "near-pairs")
+def may_be_similar() -> Column:
+    """Whether sizes and fingerprints of a row and its ``leader`` allow them to be similar."""
+
+    def unlike(bits: str, words: int) -> Column:
+        return sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(f"leader.{bits}")[i])) for i in range(words)), F.lit(0))
+
+    # Differences are whole numbers, so half a shingle more only makes up for rounding.
+    return ((F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size"))
+            & (unlike("bits", 4) <= MOST_BITS)
+            & (unlike("odd", BINS // 64) <= DIFFERING * (F.col("size") + F.col("leader.size")) + 0.5))
+
+
+def bucket_pairs(members: DataFrame, leaders: DataFrame, wanted: Column) -> DataFrame:
+    """The ``(piece, row, leader)`` of each bucket that are ``wanted`` and may be similar."""
+    return stage(members.join(leaders, "piece").where(wanted & may_be_similar())
+                 .select("piece", "row", F.col("leader.row").alias("leader")), "near-pairs")
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``(row, component)`` for all linked rows; ``component`` is the first row of the group."""
+    leader = F.col("leader")
+    members = links.select(F.col("row").alias("name"), leader.alias("id")).unionAll(
+        links.select(leader.alias("name"), leader.alias("id")).distinct())
+    return connected_components(members).withColumnRenamed("name", "row")
+
+
+def similar_groups(sketched: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(row, component)`` for all rows with similar ones; ``sketched`` has a row per different text."""
+    pieces = sketched.select("row", F.explode("pieces").alias("piece"))
+    shared = pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
+    # Only texts that share a piece take their fingerprints along.
+    buckets = stage(pieces.join(shared, "piece", "left_semi").join(sketched.select("row", "size", "bits", "odd"), "row"), "near-buckets")
+    later = F.col("row") > F.col("leader.row")
+    links, left = None, buckets
+    for count in LEADERS:
+        member = F.struct("row", "size", "bits", "odd")
+        if count == 1:
+            leaders = left.groupBy("piece").agg(F.min(member).alias("leader"))
+        else:
+            rank = F.row_number().over(Window.partitionBy("piece").orderBy("row"))
+            leaders = left.withColumn("rank", rank).where(F.col("rank") <= count).select("piece", member.alias("leader"))
+        met = bucket_pairs(left, leaders, later)
         found = stage(similar_pairs(met.select("row", "leader").distinct(), texts), "near-links")
         links = found if links is None else links.unionAll(found)
         # Those that a leader of their bucket matched are done, and so are the leaders, which have met each other.
         matched = met.join(found, ["row", "leader"], "left_semi").select("piece", "row")
         led = leaders.select("piece", F.col("leader.row").alias("row"))
-        shared = left.join(leaders.select("piece").distinct(), "piece", "left_semi") if count == 1 else left
-        left = stage(shared.join(matched.unionAll(led), ["piece", "row"], "left_anti"), "near-left")
-        if left.isEmpty():
-            return links
-        count *= MORE_LEADERS
-        rank = F.row_number().over(Window.partitionBy("piece").orderBy("row"))
-        leaders = left.withColumn("rank", rank).where(F.col("rank") <= count).select("piece", member)
+        left = stage(left.join(matched.unionAll(led), ["piece", "row"], "left_anti"), "near-left")
+
+    grouped = stage(buckets.join(linked_groups(links), "row", "left")
+                    .withColumn("component", F.coalesce("component", "row")), "near-grouped")
+    # The largest group of a bucket needs no comparisons of its own: all others are compared with it.
+    largest = (grouped.groupBy("piece", "component").agg(F.count("*").alias("n"))
+               .groupBy("piece").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    mixed = stage(grouped.join(largest, "piece"), "near-mixed")
+    apart = ((F.col("component") != F.col("leader.component"))
+             & (later | (F.col("leader.component") == F.col("largest"))))
+    others = mixed.select("piece", F.struct("row", "size", "bits", "odd", "component").alias("leader"))
+    met = bucket_pairs(mixed.where("component != largest"), others, apart)
+    found = stage(similar_pairs(met.select("row", "leader").distinct(), texts), "near-links")
+    return linked_groups(links.unionAll(found))
 
 
 def mark_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -213,14 +267,11 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = stage(sketch_documents(docs), "sketches")
     # Equal texts collapse first: one row stands for all copies.
     copies = stage(sketched.groupBy("digest").agg(
-        F.min(F.struct("row", "doc.doc_id", "size", "bits", "pieces")).alias("one")), "different-texts")
+        F.min(F.struct("row", "doc.doc_id", "size", "bits", "odd", "pieces")).alias("one")), "different-texts")
     texts = sketched.select("row", "doc.text")
-    links = similar_links(copies.select("one.*"), texts)
-    members = links.select(F.col("row").alias("name"), F.col("leader").alias("id")).unionAll(
-        links.select(F.col("leader").alias("name"), F.col("leader").alias("id")).distinct())
-    groups = connected_components(members)
+    groups = similar_groups(copies.select("one.*"), texts)
     first = copies.select(F.col("one.row").alias("component"), F.col("one.doc_id").alias("group_id"))
-    moved = groups.join(first, "component").select(F.col("name").alias("one_row"), "component", "group_id")
+    moved = groups.join(first, "component").select(F.col("row").alias("one_row"), "component", "group_id")
     heads = stage(copies.select("digest", F.col("one.row").alias("one_row"), F.col("one.doc_id").alias("own_id"))
                   .join(moved, "one_row", "left")
                   .select("digest", F.coalesce("component", "one_row").alias("head"),

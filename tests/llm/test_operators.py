@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,7 +16,7 @@ from tokenizers import Tokenizer
 from reelhouse.llm import packing, quality, token_files, toxicity
 from reelhouse.llm.exact_dedup import lower_ascii, mark_equal_texts
 from reelhouse.llm.mixing import mix_sources
-from reelhouse.llm.near_dedup import mark_near_duplicates
+from reelhouse.llm.near_dedup import mark_near_duplicates, shingles, similarity
 from reelhouse.llm.neighbours import nearest_neighbours
 from reelhouse.llm.sharding import shuffle_into_shards
 from reelhouse.sources.tables import read_table
@@ -53,6 +56,26 @@ def test_near_duplicates_form_one_group(docs):
     assert len(marked) == len(ROWS)
 
 
+def test_variants_of_a_text_group_as_if_all_were_compared(spark):
+    draw = random.Random(3)
+    texts = []
+    for _ in range(150):  # made-up variants of one text: few are similar to all others
+        words = [f"word{i}" for i in range(150)]
+        for _ in range(draw.randrange(1, 5)):
+            words[draw.randrange(150)] = f"other{draw.random()}"
+        texts.append(" ".join(words))
+    found = shingles(pa.array(texts))
+    head = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if head[i] != head[j] and similarity(found[i], found[j]) >= 0.8:
+            old, new = max(head[i], head[j]), min(head[i], head[j])
+            head = [new if h == old else h for h in head]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    marked = mark_near_duplicates(table).collect()
+    assert 1 < len(set(head)) < 100
+    assert {r["doc_id"]: r["group_id"] for r in marked} == dict(enumerate(head))
+
+
 def test_mixing_and_sharding_keep_every_row(docs):
     mixed = mix_sources(docs, {"a": 2.0, "b": 1.0, "": 1.0, "c": 1.0}).collect()
     assert sorted(r["position"] for r in mixed) == list(range(len(ROWS)))
