@@ -18,6 +18,12 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 #: Distinct pieces whose ids a worker remembers between batches.
 REMEMBERED_PIECES = 1 << 21
+#: Pieces encoded in one call, with a mark after each.
+JOINED_PIECES = 256
+#: Marks that a vocabulary may encode as one id which no piece without their characters has.
+_MARKS = ("\n", "\n~\n")
+#: Pieces that can be followed by a mark: without its characters, and not ending in white space or a joining mark.
+_JOINABLE = r"^[^\n~]*[\pL\pN!-}]$"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -91,17 +97,28 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in _MARKS}
+        self.mark, (self.mark_id,) = next((mark, ids) for mark, ids in marks.items() if len(ids) == 1)
         self.pieces = pa.array([], pa.large_string())
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
     def _encode_new(self, pieces: pa.Array) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
+        joinable = pc.match_substring_regex(pieces, _JOINABLE)
+        words, others = pieces.filter(joinable).to_pylist(), pieces.filter(pc.invert(joinable)).to_pylist()
+        joined = [self.mark.join(words[i:i + JOINED_PIECES]) + self.mark for i in range(0, len(words), JOINED_PIECES)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined + others, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        marked = sum(map(len, found[:len(joined)]))
+        marks = np.flatnonzero(ids[:marked] == self.mark_id)
+        sizes = np.fromiter(map(len, found[len(joined):]), np.int64, len(others))
+        joinable = joinable.to_numpy(zero_copy_only=False)
+        lengths, ends = np.zeros((2, len(pieces)), np.int64)
+        lengths[joinable], ends[joinable] = np.diff(marks, prepend=-1) - 1, marks
+        lengths[~joinable], ends[~joinable] = sizes, marked + np.cumsum(sizes)
         self.pieces = pa.concat_arrays([self.pieces, pieces])
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.starts = np.append(self.starts, len(self.ids) + ends - lengths)
         self.lengths = np.append(self.lengths, lengths)
         self.ids = np.append(self.ids, ids)
 
