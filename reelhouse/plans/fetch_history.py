@@ -8,7 +8,8 @@ first step and reduced to one row per task before the second.
 
 from __future__ import annotations
 
-import zlib
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from reelhouse.functions.dates import seconds_between, utc_day, MICROS_PER_DAY
 from reelhouse.operators.latest import current_movies
 from reelhouse.session import state_path
 from reelhouse.sources.tables import WH_MOVIES, movie_docs, read_table
-from reelhouse.streaming.sinks import BatchFolderSink
+from reelhouse.streaming.sinks import BATCH, BatchFolderSink
 
 CURRENT_MOVIE_SNAPSHOT_SQL = """WITH f AS (SELECT id, count(DISTINCT fetched_at) AS fetches FROM movie_docs
   WHERE id IS NOT NULL GROUP BY id),
@@ -250,7 +251,9 @@ def movie_history_scd2_of(docs: DataFrame) -> DataFrame:
 
 HISTORY_SCHEMA = ("id bigint, version int, title string, runtime bigint, release_date string, budget bigint, "
                   "revenue bigint, valid_from timestamp, valid_to timestamp, is_current boolean")
-FETCH_LOG_COLUMNS = ["id", "fetched_at", "source_file", *TRACKED]
+#: What tells logged fetches apart.
+FETCH_KEY = ["id", "fetched_at", "source_file"]
+FETCH_LOG_COLUMNS = [*FETCH_KEY, *TRACKED]
 
 
 def fetch_log_of(docs: DataFrame) -> DataFrame:
@@ -277,19 +280,24 @@ def update_history(history: DataFrame, fetch_log: DataFrame, batch: DataFrame) -
 def movie_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a dated version history of each movie's core attributes across fetches.
 
-    The history and the fetches behind it are stored; each run adds the fetches of its
-    input and writes a new version of the history.  A run that stopped can be repeated:
-    it replaces the fetches that it had logged."""
-    docs, batch = movie_docs(spark, tables_dir), zlib.crc32(tables_dir.rstrip("/").encode())
+    The history and the fetches behind it are stored.  Each run logs the fetches of its
+    input that are not logged yet, as a new batch, and writes a new version of the history
+    under the batch's number.  Fetches logged by a run that stopped before its version was
+    written are taken up by the next run."""
     folder = state_path(spark, "movie-history")
-    fetches = BatchFolderSink(spark, f"{folder}/fetches", fetch_log_of(docs).schema)
+    found = fetch_log_of(movie_docs(spark, tables_dir))
+    fetches = BatchFolderSink(spark, f"{folder}/fetches", found.schema)
     versions = BatchFolderSink(spark, f"{folder}/versions", HISTORY_SCHEMA)
-    last = versions.last_batch()
-    fetches.write(batch, fetch_log_of(docs))
+    last, logged = versions.last_batch(), fetches.last_batch()
+    batch = 0 if logged is None else logged + 1
+    known = fetches.read().select(*[F.col(c).alias(f"known_{c}") for c in FETCH_KEY])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in FETCH_KEY])
+    fetches.write(batch, found.join(known, same, "left_anti"))
+    log = fetches.read(with_batch=True)
     if last is None:
-        history = movie_history_scd2_of(fetches.read())
+        history = movie_history_scd2_of(log)
     else:
-        history, _ = update_history(versions.read_batch(last), fetches.read(before=batch), fetches.read_batch(batch))
-    version = 0 if last is None else last + 1
-    versions.write(version, history)
-    return versions.read_batch(version)
+        history, _ = update_history(versions.read_batch(last), log.where(F.col(BATCH) <= last).drop(BATCH),
+                                    log.where(F.col(BATCH) > last))
+    versions.write(batch, history)
+    return versions.read_batch(batch)

@@ -46,6 +46,15 @@ def test_history_grows_with_each_input(spark, state):
     assert sorted(rows_of(history), key=repr) == sorted(rows_of(fh.movie_history_scd2_of(docs)), key=repr)
 
 
+def test_history_keeps_fetches_that_left_the_folder(spark, state, monkeypatch):
+    docs = movie_docs(spark, data_dir("sf0.001"))
+    late = F.hash("source_file", "fetched_at") % 3 == 0
+    for part in (docs.where(~late), docs.where(late)):
+        monkeypatch.setattr(fh, "movie_docs", lambda *_, part=part: part)
+        history = fh.movie_history_scd2(spark, str(state / "landing"))
+    assert sorted(rows_of(history), key=repr) == sorted(rows_of(fh.movie_history_scd2_of(docs)), key=repr)
+
+
 def test_stopped_stream_resumes_where_it_was(spark, state, monkeypatch):
     docs = movie_docs(spark, data_dir("sf0.001"))
     folder = str(state / "input")
