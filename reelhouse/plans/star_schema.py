@@ -28,7 +28,7 @@ from reelhouse.operators.rules import (check_foreign_key, check_max_length, chec
 from reelhouse.plans import star_loads as loads
 from reelhouse.plans import star_model as m
 from reelhouse.session import scratch_path, state_path
-from reelhouse.sources.tables import (WH_COMPANIES, WH_GENRES, WH_LANGUAGES, WH_MOVIE_GENRE, WH_MOVIES,
+from reelhouse.sources.tables import (MOVIE_DOCS, WH_COMPANIES, WH_GENRES, WH_LANGUAGES, WH_MOVIE_GENRE, WH_MOVIES,
                                       movie_docs, read_table, table_path)
 from reelhouse.sources.warehouse import ParquetWarehouse
 from reelhouse.streaming.sinks import BatchFolderSink
@@ -174,9 +174,13 @@ def batch_number(tables_dir: str) -> int:
     return zlib.crc32(tables_dir.rstrip("/").encode())
 
 
-def batch_name(tables_dir: str) -> str:
-    """The load batch of an input folder: loading the same folder again adds nothing."""
-    return f"batch-{batch_number(tables_dir):08x}"
+def batch_name(spark: SparkSession, tables_dir: str) -> str:
+    """The load batch of the document files that a folder holds now, by their paths, sizes and times.
+
+    Loading the same files again adds nothing; files that arrive later make a new batch."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, MOVIE_DOCS))
+             .select(F.xxhash64("path", "length", F.unix_micros("modificationTime")).alias("file")))
+    return f"batch-{files.agg(F.coalesce(F.bit_xor('file'), F.lit(0))).first()[0] % (1 << 64):016x}"
 
 
 def _report_frame(spark: SparkSession, report) -> DataFrame:
@@ -187,7 +191,7 @@ def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load one batch of movie documents into all twelve warehouse tables, insert-only,
     and report how many rows each table gained and how many keys were refused."""
     warehouse = job_warehouse(spark, tables_dir)
-    report = run_star_schema(warehouse, movie_docs(spark, tables_dir), batch_name(tables_dir))
+    report = run_star_schema(warehouse, movie_docs(spark, tables_dir), batch_name(spark, tables_dir))
     return _report_frame(spark, report)
 
 
@@ -198,11 +202,11 @@ BROKEN_RULES = {"null_key": "not_null", "null_title": "not_null", "null_runtime"
 
 def load_star_schema_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key that the batch load refused, with its table, movie and the broken table rule."""
-    warehouse = job_warehouse(spark, tables_dir)
-    run_star_schema(warehouse, movie_docs(spark, tables_dir), batch_name(tables_dir))
+    warehouse, batch = job_warehouse(spark, tables_dir), batch_name(spark, tables_dir)
+    run_star_schema(warehouse, movie_docs(spark, tables_dir), batch)
     names = F.create_map(*[F.lit(x) for pair in BROKEN_RULES.items() for x in pair])
     key = F.when(F.col("table_name") != "fact_movies", F.col("key_value"))
-    return (warehouse.read_rejected(batch_name(tables_dir))
+    return (warehouse.read_rejected(batch)
             .select("table_name", F.coalesce(names[F.col("rule")], F.col("rule")).alias("rule"), "movie_id", key.alias("key_value"))
             .distinct())
 
@@ -257,7 +261,7 @@ LOADED_BEFORE = {"fact_movie_language": {"dim_language", "fact_movies"},
 def load_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Append the batch to one table of the warehouse, after the tables it refers to, and
     return the rows that the batch added.  What was refused is kept beside the warehouse."""
-    warehouse, batch = job_warehouse(spark, tables_dir), batch_name(tables_dir)
+    warehouse, batch = job_warehouse(spark, tables_dir), batch_name(spark, tables_dir)
     only = frozenset({table} | LOADED_BEFORE.get(table, set()))
     run_star_schema(warehouse, movie_docs(spark, tables_dir), batch, only=only)
     return warehouse.read_batch(table, batch)

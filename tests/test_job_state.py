@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans import fetch_history as fh
 from reelhouse.plans import star_schema as ss
 from reelhouse.plans import star_schema_sql as sql
-from reelhouse.sources.tables import movie_docs
+from reelhouse.sources.tables import movie_docs, read_table
 from reelhouse.streaming import jobs
 from tests.compare import assert_same, rows_of
 from tests.conftest import data_dir, duck
@@ -55,6 +55,21 @@ def test_history_keeps_fetches_that_left_the_folder(spark, state, monkeypatch):
     assert sorted(rows_of(history), key=repr) == sorted(rows_of(fh.movie_history_scd2_of(docs)), key=repr)
 
 
+def test_documents_that_arrive_later_are_loaded(spark, state):
+    docs = movie_docs(spark, data_dir("sf0.001"))
+    for source in ss.STORED_SOURCES.values():
+        read_table(spark, data_dir("sf0.001"), source).limit(0).write.parquet(str(state / "landing" / f"{source}.parquet"))
+    late = F.col("id") % 2 == 0
+    loaded = []
+    for part in (docs.where(~late), docs.where(late), None):
+        if part is not None:
+            part.write.mode("append").parquet(str(state / "landing" / "movie_docs.parquet"))
+        loaded.append({r["movie_id"] for r in ss.load_fact_movies(spark, str(state / "landing")).collect()})
+    assert loaded[0] and loaded[1] and not loaded[0] & loaded[1]
+    stored = ss.job_warehouse(spark, str(state / "landing")).read("fact_movies")
+    assert stored.count() == len(loaded[0] | loaded[1]) and loaded[2] == loaded[1]
+
+
 def test_stopped_stream_resumes_where_it_was(spark, state, monkeypatch):
     docs = movie_docs(spark, data_dir("sf0.001"))
     folder = str(state / "input")
