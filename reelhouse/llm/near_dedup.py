@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.llm.staging import stage
-from reelhouse.llm.tokenizing import Words, slices
+from reelhouse.llm.tokenizing import slices
+from reelhouse.llm.words import Words, plain_words
 from reelhouse.operators.components import connected_components
 from reelhouse.sources.tables import read_table
 
@@ -62,12 +63,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 def shingles(texts: pa.Array) -> list[np.ndarray]:
     """The numbered shingles of each text in order, as 64-bit values.
 
-    Words are lower-cased and stripped of punctuation.  A text of fewer than five words is
-    one shingle; one without words has none."""
+    Words are lower-cased and stripped of punctuation; in scripts without spaces each
+    character is a word.  A text of fewer than five words is one shingle; one without
+    words has none."""
     words = Words(texts)
     if not len(words.data):
         return [np.zeros(0, np.uint64)] * len(texts)
-    plain = pc.utf8_trim(pc.utf8_lower(words.coded.dictionary), " \t\r\n\v\f.,;:!?\"'()[]{}<>|*_-–—…«»„“”¿¡")
+    plain = pc.replace_substring(plain_words(words.coded.dictionary, "<>|"), "’", "'")
     # Equal words may come from different pieces; empty ones are left out.
     value = pd.util.hash_array(plain.to_numpy(zero_copy_only=False), categorize=False)
     value[pc.equal(plain, "").to_numpy(zero_copy_only=False)] = 0

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.labelled import held_out
 from reelhouse.llm.staging import stage
-from reelhouse.llm.tokenizing import Words, slices
+from reelhouse.llm.tokenizing import slices
+from reelhouse.llm.words import Words
 from reelhouse.sources.tables import read_table
 
 #: Random Fourier features, the kernel's width in standard deviations, and the ridge penalty per row.

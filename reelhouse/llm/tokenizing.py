@@ -61,25 +61,18 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
 
 
-class Words:
-    """The texts of a batch cut before each white-space character that starts a word.
-
-    With ``at_stops``, a stop right after a letter is cut off as well, so that a word is
-    the same piece wherever it stands in a sentence.
+class Pieces:
+    """The texts of a batch cut where ``mark_cuts`` says.
 
     ``bounds`` are the byte positions of all cuts, both ends included, ``coded`` the
     pieces between them as a dictionary array, and ``first`` the number of the first
     piece of each text, with the number of all pieces at the end."""
 
-    def __init__(self, texts: pa.Array, at_stops: bool = False):
+    def __init__(self, texts: pa.Array):
         self.data, self.offsets = data, offsets = text_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         if len(data):
-            cut[:-2] = _SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
-            if at_stops:
-                cut[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
-            inner = offsets[1:-1]
-            cut[inner[inner > 0] - 1] = False  # trailing white space belongs to the text before
+            self.mark_cuts(cut)
         cut[offsets] = True
         self.bounds = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_string(), len(self.bounds) - 1,
@@ -87,6 +80,27 @@ class Words:
         self.coded = pieces.dictionary_encode()
         self.first = np.searchsorted(self.bounds, offsets)
 
+    def mark_cuts(self, cut: np.ndarray) -> None:
+        """Set the positions of all cuts within texts."""
+        raise NotImplementedError
+
+    def join_trailing_space(self, cut: np.ndarray) -> None:
+        """White space at the end of a text belongs to the piece before it."""
+        inner = self.offsets[1:-1]
+        cut[inner[inner > 0] - 1] = False
+
+
+class TokenPieces(Pieces):
+    """Texts cut only where no token can cross: before white space that surely starts a
+    word, and between a letter and a stop, so that a word is the same piece wherever it
+    stands in a sentence."""
+
+    def mark_cuts(self, cut: np.ndarray) -> None:
+        data = self.data
+        cut[:-2] = _SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
+        cut[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
+        self.join_trailing_space(cut)
+
 
 class TextEncoder:
     """Encodes texts with one vocabulary file; special tokens in a text are ordinary text."""
@@ -124,8 +138,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each text."""
-        words = Words(texts, at_stops=True)
-        coded = words.coded
+        pieces = TokenPieces(texts)
+        coded = pieces.coded
         known = pc.index_in(coded.dictionary, value_set=self.pieces)
         if known.null_count:
             if len(self.pieces) + known.null_count > REMEMBERED_PIECES:  # start afresh: memory stays bounded
@@ -143,7 +157,7 @@ class TextEncoder:
         piece = np.asarray(known)[coded.indices.to_numpy()]
         lengths = self.lengths[piece]
         ends = np.append(0, np.cumsum(lengths))
-        return take_ranges(self.ids, self.starts[piece], lengths), np.diff(ends[words.first])
+        return take_ranges(self.ids, self.starts[piece], lengths), np.diff(ends[pieces.first])
 
 
 _ENCODERS: dict[str, TextEncoder] = {}

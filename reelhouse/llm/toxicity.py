@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.labelled import held_out
-from reelhouse.llm.tokenizing import Words, slices
+from reelhouse.llm.tokenizing import slices
+from reelhouse.llm.words import Words, plain_words
 from reelhouse.sources.tables import read_table
 
 #: Clean and toxic documents to learn from at most.  They are fitted in memory.
@@ -35,7 +36,7 @@ TOXIC = 0.3
 
 def word_features(pieces: pa.Array) -> list[pa.Array]:
     """The lower-cased word of each piece, and its beginnings where it is longer than they are."""
-    words = pc.utf8_trim(pc.utf8_lower(pieces), " \t\r\n\v\f.,;:!?\"'()[]{}*_-–—…«»„“”¿¡")
+    words = plain_words(pieces)
     length = pc.utf8_length(words)
     star, joint = pa.scalar("*", words.type), pa.scalar("", words.type)
     starts = [pc.if_else(pc.greater(length, n), pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), star, joint),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from reelhouse.llm import html_text, mixing, near_dedup, packing, quality, sharding, toxicity
 from reelhouse.llm.token_files import pack_ids, unpack_ids
 from reelhouse.llm.tokenizing import TextEncoder
+from reelhouse.llm.words import Words, plain_words
 
 # Texts made up for these tests: white space of all kinds, joined marks, special-token strings.
 ODD = ["", None, "a  b", " x", "x  ", "a\n  x", "　 日本 語", "a ́b", "<|endoftext|> hi", "a\x00 b", "don't stop.", "A.B,c!"]
@@ -83,6 +85,26 @@ def test_main_text_leaves_out_everything_around_it():
     assert html_text.main_text(None, scores) == html_text.main_text("", {}) == html_text.main_text("<p", {}) == ""
 
 
+def test_words_end_at_every_white_space():
+    texts = ["a “b” – c’s\u00a0d\u2003 e ", "", " ქართული ენა აქ", "አማርኛ ቋንቋ", "日本 go。ไทย", "\u3000x\u3000", "y é\n z"]
+    words = Words(pa.array(texts))
+    plain = plain_words(words.coded.dictionary).take(words.coded.indices).to_pylist()
+    found = [[w for w in plain[i:j] if w] for i, j in zip(words.first[:-1], words.first[1:])]
+    assert found == [["a", "b", "c’s", "d", "e"], [], ["ქართული", "ენა", "აქ"], ["አማርኛ", "ቋንቋ"], [*"日本", "go", *"ไทย"], ["x"], ["y", "é", "z"]]
+    assert "".join(words.coded.to_pylist()) == "".join(texts)
+
+
+@pytest.mark.parametrize("letters,space", [("აბგდევზ", " "), ("አበገደሀለ", " "), ("ကခဂဃငစ", ""), ("កខគឃងច", ""), ("一二三四五六", "")])
+def test_near_copies_are_similar_in_any_script(letters, space):
+    draw = random.Random(4)
+    words = ["".join(draw.choices(letters, k=5)) for _ in range(100)]  # made-up words
+    a, b = near_dedup.shingles(pa.array([space.join(words), space.join(words[:-3])]))
+    assert len(a) > 90 and near_dedup.similarity(a, b) > 0.9
+    quoted = " ".join(f'"{w}"' if i % 5 == 0 else w for i, w in enumerate(words))
+    a, b = near_dedup.shingles(pa.array([quoted, re.sub(r'"(\w+)"', r"“\1”", quoted)]))
+    assert near_dedup.similarity(a, b) == 1
+
+
 def test_toxic_sentences_are_found_from_document_labels():
     # Sentences made up for this test; "vile" marks the toxic ones.
     draw = random.Random(3)
