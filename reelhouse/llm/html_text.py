@@ -27,13 +27,17 @@ LABELLED_PAGES = 2000
 NEW_WORD, NEW_TAG, LARGEST = 1.0, -1.0, 5.0
 
 MARKS = {"article", "main"}
-#: Elements that never hold main text.
+#: Elements that hold no main text, unless they surround it.
 ASIDE = {"nav", "header", "footer", "aside", "form", "title", "head", "button", "select", "menu", "dialog", "noscript", "template"}
 #: Words in an element's class, id or role that say the same.
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
                          r"nav\w*|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements that surround the main text whatever their names say.
+AROUND = {"html", "body", *MARKS}
+#: Elements whose words don't tell where the main text is.
+LABELS = {"a", "head", "title", "button", "select", "template"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 _TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)
@@ -52,31 +56,69 @@ class Token(NamedTuple):
     aside: bool
 
 
+class Element:
+    """An element of a page: its parent, what would make it an aside, and how many words tell that it is none."""
+
+    __slots__ = ("name", "parent", "why", "words", "inside", "block")
+
+    def __init__(self, name: str, parent: Element | None, why: str = ""):
+        self.name, self.parent, self.why, self.words = name, parent, why, 0
+        self.inside = name in MARKS or parent is not None and parent.inside
+        self.block = name if parent is None or name not in INLINE else parent.block
+
+
+def settle_asides(elements: list[Element]) -> None:
+    """Leave ``why`` to asides and what they contain; ``elements`` are in page order, the page itself first.
+
+    An element is no aside if it surrounds the marked main text or, on a page that marks
+    none, most words."""
+    for e in reversed(elements[1:]):
+        if e.name in LABELS:
+            e.words = 0
+        e.parent.words += e.words
+    marks = [e for e in elements if e.name == "main" and e.words][:1] or [e for e in elements if e.name == "article" and e.words]
+    if len(marks) == 1:
+        around = marks[0]
+        while around := around.parent:
+            around.why = ""
+    for e in elements[1:]:
+        if len(marks) != 1 and 2 * e.words > elements[0].words:
+            e.why = ""
+        e.why = e.parent.why or e.why
+
+
 def page_tokens(html: str) -> Iterator[Token]:
     """Tags and text runs of a page in order; comments, scripts and styles are left out."""
-    stack: list[tuple[str, str]] = []  # open elements: name, and what makes it an aside
+    top = Element("body", None)
+    elements, parts = [top], []  # parts: the element they stand in, a tag or "", and text with its number of words
     for found in _TOKENS.finditer(html):
         if text := found["text"]:
-            aside = next((why for _, why in stack if why), "")
-            block = next((name for name, _ in reversed(stack) if name not in INLINE), "body")
             text = unescape(text)
-            yield Token(aside or f"in {block}", len(text.split()), text, any(name in MARKS for name, _ in stack), bool(aside))
+            words = len(text.split())
+            top.words += words
+            parts.append((top, "", text, words))
         elif tag := found["tag"]:
             tag = tag.lower()
             if found["close"]:
-                if any(name == tag for name, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                closed = top
+                while closed.parent and closed.name != tag:
+                    closed = closed.parent
+                top = closed.parent or top
             elif tag not in EMPTY:
-                if tag == "p" and stack and stack[-1][0] == "p":
-                    stack.pop()
+                if tag == "p" and top.name == "p":
+                    top = top.parent
                 names = " ".join(x.strip("\"'") for x in _NAMES.findall(found["names"]))
-                named = ASIDE_NAMES.search(names)
-                stack.append((tag, f"in <{tag}>" if tag in ASIDE else f"in {named[0].strip().lower()}" if named else ""))
-            # A mark's own tags bound the main text from outside.
-            aside = any(why for _, why in stack)
-            yield Token("<aside>" if aside else f"<{found['close']}{tag}>", 0, "" if tag in INLINE - {"br"} else " " if tag == "br" else "\n",
-                        tag not in MARKS and any(name in MARKS for name, _ in stack), aside)
+                named = None if tag in AROUND else ASIDE_NAMES.search(names)
+                top = Element(tag, top, f"in <{tag}>" if tag in ASIDE else f"in {named[0].strip().lower()}" if named else "")
+                elements.append(top)
+            parts.append((top, found["close"] + tag, "" if tag in INLINE - {"br"} else " " if tag == "br" else "\n", 0))
+    settle_asides(elements)
+    for element, tag, text, words in parts:
+        aside = bool(element.why)
+        if tag:  # a mark's own tags bound the main text from outside
+            yield Token("<aside>" if aside else f"<{tag}>", 0, text, tag.strip("/") not in MARKS and element.inside, aside)
+        else:
+            yield Token(element.why or f"in {element.block}", words, text, element.inside, aside)
 
 
 def fit_scores(pages: Iterable[str]) -> dict[str, float]:

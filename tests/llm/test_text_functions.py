@@ -85,6 +85,17 @@ def test_main_text_leaves_out_everything_around_it():
     assert html_text.main_text(None, scores) == html_text.main_text("", {}) == html_text.main_text("<p", {}) == ""
 
 
+@pytest.mark.parametrize("wrapper", ["<body class='no-sidebar'>{}</body>", "<body><div class='has-comments'>{}</div></body>",
+                                     "<body><form action='/'>{}</form></body>"])
+@pytest.mark.parametrize("mark", ["article", "main", "div"])
+def test_main_text_is_found_inside_any_wrapper(wrapper, mark):
+    page = ("<html><head><title>T</title></head>" + wrapper.format(
+        f"<nav><a href='/'>Home</a></nav><{mark}><h1>News</h1><p>One long paragraph of text.</p><p>And more.</p></{mark}>"
+        "<div class='comments'><p>First!</p></div><footer>us</footer>") + "</html>")
+    scores = html_text.fit_scores([page.replace(f"{mark}>", "article>")] * 3)
+    assert html_text.main_text(page, scores) == "News\nOne long paragraph of text.\nAnd more."
+
+
 def test_words_end_at_every_white_space():
     texts = ["a “b” – c’s\u00a0d\u2003 e ", "", " ქართული ენა აქ", "አማርኛ ቋንቋ", "日本 go。ไทย", "\u3000x\u3000", "y é\n z"]
     words = Words(pa.array(texts))
