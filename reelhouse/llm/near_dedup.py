@@ -12,6 +12,10 @@ leader of their bucket, and those unlike it with a few more, not with each other
 connects most of each group.  What is left are buckets that hold several groups: there,
 texts of different groups are compared with each other, so that no link between groups is
 missed and none is looked for within a group.
+Short texts have too few shingles for all this to find every pair.  Up to nine shingles,
+similar texts mostly differ in one shingle that only one of them has; such pairs are
+looked up exactly, by the other's whole sequence.  Sketches of other short texts have more pieces.
+
 Two fingerprints of all shingles first rule out pairs that are not similar, so that neither
 passages which many texts quote nor large families of looser variants cause alignments.
 One estimates the similarity of texts of any length.  The other notes for each of 1024 bins
@@ -40,8 +44,12 @@ from reelhouse.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Pieces of a sketch, and shingles in each.  At a similarity of 0.8, 998 pairs of 1000 share a piece.
+#: Pieces of a sketch, and shingles in each.  At a similarity of 0.8, 997 pairs of 1000 share a piece.
 PIECES, PIECE_SHINGLES = 16, 5
+#: Texts of at most so many shingles need this many pieces for it.
+SHORT, SHORT_PIECES = 50, 24
+#: Sizes of texts that are looked up by all their shingles but one.
+LOOKED_UP = range(5, 10)
 #: Leaders of a bucket in each round of comparisons.
 LEADERS = (1, 8)
 #: Fingerprints of texts with a similarity of 0.8 differ in 39 of 256 bits on average; this is 4.5 deviations more.
@@ -50,7 +58,7 @@ MOST_BITS = 65
 DIFFERING = (1 - SIMILARITY) / (1 + SIMILARITY)
 BINS = 1024
 
-_ODD = np.random.default_rng(5).integers(1 << 62, size=PIECES + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ODD = np.random.default_rng(5).integers(1 << 62, size=SHORT_PIECES + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -97,17 +105,38 @@ def sketch(found: np.ndarray) -> np.ndarray:
     """One value per piece: its smallest shingles in text order."""
     if not len(found):
         return np.zeros(0, np.uint64)
-    ranks = found * _ODD[:PIECES, None]
+    count = SHORT_PIECES if len(found) <= SHORT else PIECES
+    ranks = found * _ODD[:count, None]
     if len(found) > PIECE_SHINGLES:
         chosen = np.sort(np.argpartition(ranks, PIECE_SHINGLES, axis=1)[:, :PIECE_SHINGLES], axis=1)
     else:
         chosen = np.broadcast_to(np.arange(len(found)), ranks.shape)
-    value = np.arange(PIECES, dtype=np.uint64)
+    value = np.arange(count, dtype=np.uint64)
     for i in range(chosen.shape[1]):
         value = mix(value * _ODD[i] + found[chosen[:, i]])
     return value
 
 
+def sequence_values(sequences: np.ndarray) -> np.ndarray:
+    """One value for each row of shingles in order."""
+    value = np.zeros(len(sequences), np.uint64)
+    for column in sequences.T:
+        value = mix(value * _ODD[0] + column)
+    return value.view(np.int64)
+
+
+def whole_value(found: np.ndarray) -> int | None:
+    """The value by which a text that has one shingle more finds this one."""
+    return int(sequence_values(found[None])[0]) if len(found) + 1 in LOOKED_UP else None
+
+
+def shorter_values(found: np.ndarray) -> np.ndarray:
+    """The values of all texts that lack one shingle of this one."""
+    if len(found) not in LOOKED_UP:
+        return np.zeros(0, np.int64)
+    return sequence_values(np.stack([np.delete(found, i) for i in range(len(found))]))
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles in common and in the same order, as a share of all in either text.
 
@@ -155,12 +184,13 @@ def odd_bins(found: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``(row, doc, digest, size, bits, odd, pieces)``: each row of ``docs`` numbered, with the sketch of its text."""
+    """``(row, doc, digest, size, bits, odd, pieces, whole, shorter)``: each row of ``docs`` numbered, with the sketch of its text."""
     packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
                          F.coalesce("text", F.lit("")).alias("text"))
     longs = T.ArrayType(T.LongType())
     schema = (packed.drop("text").schema.add("digest", T.BinaryType()).add("size", T.IntegerType())
-              .add("bits", longs).add("odd", longs).add("pieces", longs))
+              .add("bits", longs).add("odd", longs).add("pieces", longs)
+              .add("whole", T.LongType()).add("shorter", longs))
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +204,9 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     [part.column("row"), part.column("doc"), pa.array(digests, pa.binary()), pa.array(map(len, found), pa.int32()),
                      pa.array([fingerprint(x) for x in found], pa.list_(pa.int64())),
                      pa.array([odd_bins(x) for x in found], pa.list_(pa.int64())),
-                     pa.array([sketch(x).view(np.int64) for x in found], pa.list_(pa.int64()))], schema.names)
+                     pa.array([sketch(x).view(np.int64) for x in found], pa.list_(pa.int64())),
+                     pa.array(map(whole_value, found), pa.int64()),
+                     pa.array([shorter_values(x) for x in found], pa.list_(pa.int64()))], schema.names)
 
     return packed.mapInArrow(sketches, schema)
 
@@ -219,6 +251,13 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return connected_components(members).withColumnRenamed("name", "row")
 
 
+def one_shingle_apart(sketched: DataFrame) -> DataFrame:
+    """The ``(row, leader)`` of short texts of which one has all shingles of the other and one more."""
+    wholes = sketched.where("whole is not null").select("whole", F.col("row").alias("other"))
+    return (sketched.select("row", F.explode("shorter").alias("whole")).join(wholes, "whole")
+            .select(F.greatest("row", "other").alias("row"), F.least("row", "other").alias("leader")))
+
+
 def similar_groups(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     """``(row, component)`` for all rows with similar ones; ``sketched`` has a row per different text."""
     pieces = sketched.select("row", F.explode("pieces").alias("piece"))
@@ -226,7 +265,7 @@ def similar_groups(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     # Only texts that share a piece take their fingerprints along.
     buckets = stage(pieces.join(shared, "piece", "left_semi").join(sketched.select("row", "size", "bits", "odd"), "row"), "near-buckets")
     later = F.col("row") > F.col("leader.row")
-    links, left = None, buckets
+    links, left = stage(one_shingle_apart(sketched), "near-links"), buckets
     for count in LEADERS:
         member = F.struct("row", "size", "bits", "odd")
         if count == 1:
@@ -236,7 +275,7 @@ def similar_groups(sketched: DataFrame, texts: DataFrame) -> DataFrame:
             leaders = left.withColumn("rank", rank).where(F.col("rank") <= count).select("piece", member.alias("leader"))
         met = bucket_pairs(left, leaders, later)
         found = stage(similar_pairs(met.select("row", "leader").distinct(), texts), "near-links")
-        links = found if links is None else links.unionAll(found)
+        links = links.unionAll(found)
         # Those that a leader of their bucket matched are done, and so are the leaders, which have met each other.
         matched = met.join(found, ["row", "leader"], "left_semi").select("piece", "row")
         led = leaders.select("piece", F.col("leader.row").alias("row"))
@@ -269,7 +308,7 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = stage(sketch_documents(docs), "sketches")
     # Equal texts collapse first: one row stands for all copies.
     copies = stage(sketched.groupBy("digest").agg(
-        F.min(F.struct("row", "doc.doc_id", "size", "bits", "odd", "pieces")).alias("one")), "different-texts")
+        F.min(F.struct("row", "doc.doc_id", "size", "bits", "odd", "pieces", "whole", "shorter")).alias("one")), "different-texts")
     texts = sketched.select("row", "doc.text")
     groups = similar_groups(copies.select("one.*"), texts)
     first = copies.select(F.col("one.row").alias("component"), F.col("one.doc_id").alias("group_id"))

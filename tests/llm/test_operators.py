@@ -76,6 +76,15 @@ def test_variants_of_a_text_group_as_if_all_were_compared(spark):
     assert {r["doc_id"]: r["group_id"] for r in marked} == dict(enumerate(head))
 
 
+def test_short_texts_match_copies_without_a_word(spark):
+    texts = []
+    for n in range(5, 10):  # as many shingles, of made-up words
+        words = [f"word{n}x{i}" for i in range(n + 4)]
+        texts += [" ".join(words), " ".join(words[:-1] if n % 2 else words[1:])]
+    marked = mark_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: r["group_id"] for r in marked} == {i: i // 2 * 2 for i in range(len(texts))}
+
+
 def test_mixing_and_sharding_keep_every_row(docs):
     mixed = mix_sources(docs, {"a": 2.0, "b": 1.0, "": 1.0, "c": 1.0}).collect()
     assert sorted(r["position"] for r in mixed) == list(range(len(ROWS)))
