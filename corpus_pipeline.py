@@ -2,8 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder
 of input tables, and returns what it keeps with the columns of documents; the last one
-returns the packed pieces.  Between stages the documents are written to the shared folder
-and read back, so a lost executor repeats no earlier stage.
+returns the packed pieces.  Mixing adds a column position, whose order packing follows.
+Between stages the documents are written to the shared folder and read back, so a lost
+executor repeats no earlier stage.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the documents into an order in which every stretch holds all sources in proportion."""
-    return mix_sources(docs).repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+    return mix_sources(docs).repartitionByRange("position").sortWithinPartitions("position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

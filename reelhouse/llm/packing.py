@@ -10,6 +10,9 @@ Pieces of the first three classes fill their sequences completely; a class of ta
 leaves a few percent of itself.  What remains over in each class is less than one
 sequence, so these leftovers number at most a few thousand pieces for any corpus; they
 are packed together, longest first.
+
+Sequences of all classes are numbered together, by where their first pieces stand in the
+order of the documents, so that every stretch of sequences has the mix of its documents.
 """
 
 from __future__ import annotations
@@ -48,13 +51,15 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Encode and cut every document; one row per piece, written to the shared folder.
 
     Returns doc_id, start, length, doc_tokens, ids (binary, little-endian uint32), and
-    the piece's class ``fits`` with its number there: ``part`` and ``in_part``.  Null
-    texts count as empty: they consist of ``end_id`` alone.  Rows that share a doc_id, or
+    the piece's class ``fits`` with its number there: ``part`` and ``in_part``.  ``place``
+    numbers the pieces of all classes in a part.  With a column ``position``, parts and
+    places follow it; otherwise they follow the rows as they are read.  Null texts count as empty: they consist of ``end_id`` alone.  Rows that share a doc_id, or
     have none, are separate documents.  Other columns are ignored."""
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, fits int, part int, in_part bigint"
+    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, fits int, part int, in_part bigint, place bigint"
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, seen = encoder(vocabulary).encode, TaskContext.get().partitionId(), Counter()
+        place = 0
         for batch in batches:
             for first, stop in slices(batch.column("text")):
                 ids, counts = with_end_ids(*encode(batch.column("text")[first:stop]), end_id)
@@ -63,13 +68,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
                     start = 0
                     for length in piece_lengths(tokens):
                         fits = CAPACITY // length
-                        rows.append((doc_id, start, length, tokens, raw[4 * at:4 * (at + length)], fits, part, seen[fits]))
+                        rows.append((doc_id, start, length, tokens, raw[4 * at:4 * (at + length)], fits, part, seen[fits], place))
                         seen[fits] += 1
+                        place += 1
                         start, at = start + length, at + length
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names = [c.split()[0] for c in schema.split(", ")]
     types = [{"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]] for c in schema.split(", ")]
+    if "position" in docs.columns:
+        docs = docs.repartitionByRange("position").sortWithinPartitions("position")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return stage(rows.mapInArrow(pieces, schema), "token-pieces")
 
@@ -97,26 +105,38 @@ def place_pieces(pieces: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("fits").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("fits", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     classes = {r["fits"]: r["n"] for r in counts.groupBy("fits").agg(F.sum("n").alias("n")).orderBy("fits").collect()}
-    base, total = [], 0
-    for fits, n in classes.items():
-        base.append((fits, total, n // fits))
-        total += n // fits
+    sizes = spark.createDataFrame([(fits, n // fits) for fits, n in classes.items()], "fits int, full bigint")
     numbered = (pieces.join(starts, ["fits", "part"]).withColumn("number", F.col("before") + F.col("in_part"))
-                .join(F.broadcast(spark.createDataFrame(base, "fits int, base bigint, full bigint")), "fits")
-                .withColumn("bin", F.floor(F.col("number") / F.col("fits"))))
-    columns = [c for c in pieces.columns if c not in ("fits", "part", "in_part")]
+                .join(F.broadcast(sizes), "fits").withColumn("bin", F.floor(F.col("number") / F.col("fits"))))
+    # Fewer than `fits` pieces of each class remain: a bounded number of short records, packed as class 0.
+    over = numbered.where("bin >= full").select("fits", "number", "length", "part", "place").orderBy("fits", "number").collect()
+    placed = [(r["fits"], r["number"], s, o) for r, (s, o) in zip(over, pack_leftovers([r["length"] for r in over]))]
+    first: dict[int, tuple[int, int]] = {}
+    for r, (_, _, s, _) in zip(over, placed):
+        first[s] = min(first.get(s, (r["part"], r["place"])), (r["part"], r["place"]))
+    heads = (numbered.where("bin < full and number = bin * fits").select("fits", "bin", "part", "place")
+             .unionAll(spark.createDataFrame([(0, s, *at) for s, at in first.items()], "fits int, bin bigint, part int, place bigint")))
+    ids = sequence_ids(heads)
+    columns = [c for c in pieces.columns if c not in ("fits", "part", "in_part", "place")]
     within = Window.partitionBy("fits", "bin").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    full = (numbered.where("bin < full")
-            .select(*columns, (F.col("base") + F.col("bin")).alias("sequence_id"),
-                    F.coalesce(F.sum("length").over(within), F.lit(0)).alias("offset")))
-    # Fewer than `fits` pieces of each class remain: a bounded number of short records.
-    over = numbered.where("bin >= full").select("fits", "number", "length").orderBy("fits", "number").collect()
-    placed = [(r["fits"], r["number"], total + s, o) for r, (s, o) in zip(over, pack_leftovers([r["length"] for r in over]))]
-    places = spark.createDataFrame(placed, "fits int, number bigint, sequence_id bigint, offset bigint")
+    full = (numbered.where("bin < full").withColumn("offset", F.coalesce(F.sum("length").over(within), F.lit(0)))
+            .join(ids, ["fits", "bin"]).select(*columns, "sequence_id", "offset"))
+    places = (spark.createDataFrame(placed, "fits int, number bigint, bin bigint, offset bigint")
+              .join(ids.where("fits = 0").drop("fits"), "bin").drop("bin"))
     rest = numbered.where("bin >= full").join(F.broadcast(places), ["fits", "number"]).select(*columns, "sequence_id", "offset")
     return full.unionAll(rest)
 
 
+def sequence_ids(heads: DataFrame) -> DataFrame:
+    """``(fits, bin, sequence_id)``: sequences numbered without gaps by the ``part`` and ``place`` of their first pieces."""
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (heads.groupBy("part").agg(F.count("*").alias("n"))
+              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")))
+    in_part = F.row_number().over(Window.partitionBy("part").orderBy("place")) - 1
+    return (heads.withColumn("in_part", in_part).join(F.broadcast(starts), "part")
+            .select("fits", "bin", (F.col("start") + F.col("in_part")).alias("sequence_id")))
+
+
 def packed_sequences(placed: DataFrame) -> DataFrame:
     """``(sequence_id, ids, length)``: the ids of each sequence in order, without padding."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))

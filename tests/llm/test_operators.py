@@ -112,6 +112,20 @@ def test_tokens_survive_files_and_packing(spark, docs, tmp_path):
         assert sequences[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]].tobytes() == r["ids"]
 
 
+def test_sequences_follow_the_order_of_documents(spark):
+    # Made-up texts of very different lengths, stored in another order than their positions.
+    rows = [(i, "word " * (3000 if i % 2 else 300), i) for i in range(60)]
+    random.Random(5).shuffle(rows)
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, position bigint").repartition(4)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    placed = packing.place_pieces(packing.token_pieces(table, path, end_id=0)).collect()
+    first = {}
+    for r in placed:
+        first[r["sequence_id"]] = min(first.get(r["sequence_id"], (60, 0)), (r["doc_id"], r["start"]))
+    assert sorted(first) == list(range(len(first)))
+    assert [first[s] for s in sorted(first)] == sorted(first.values())
+
+
 def test_neighbours_match_an_exhaustive_search(spark):
     rng = np.random.default_rng(0)
     vectors = np.concatenate([rng.normal(size=(20, 16)).repeat(20, axis=0) + 0.3 * rng.normal(size=(400, 16))])
