@@ -5,8 +5,10 @@ share has earned j places and is due when it has earned j + 1.  Filling each pla
 the released document that is due first keeps every source within less than one document
 of its exact share at every place.
 
-Shares are whole numbers out of ``PERIOD`` places, so one period is scheduled once, on
-counts alone, and repeats.  When a source runs out, the others share its places in
+Shares are whole numbers of places in a period, so one period is scheduled once, on
+counts alone, and repeats.  Its length is chosen so that they meet the weights exactly if
+any length can, and as closely as possible if not: each period then adds a fraction of a
+document to a source's distance from its exact weight.  When a source runs out, the others share its places in
 proportion: a new phase with its own period.  Documents are never dropped or repeated.
 """
 
@@ -14,14 +16,16 @@ from __future__ import annotations
 
 import json
 from fractions import Fraction
+from heapq import heapify, heappop, heappush
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.sources.tables import read_table
 
-#: Places of one period: shares are met to one part in this number.
-PERIOD = 1000
+#: Places of one period at least, and at most if a source's weight is too small to earn one of them.
+PERIOD, LONGEST_PERIOD = 1000, 100_000
 #: Rows that one task numbers at a time.
 ROWS_PER_GROUP = 20_000
 #: With no weights given, a source's share follows its size to this power.
@@ -29,25 +33,53 @@ DAMPING = 0.5
 
 
 def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Split ``period`` places in proportion to the weights, one at least for each source."""
+    """Split ``period`` places in proportion to the weights.
+
+    Sources that earn less than one place get one, and the others share the rest."""
     period = max(period, 2 * len(weights))
-    total = sum(map(Fraction, weights.values()))
-    exact = {s: 1 + Fraction(w) / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: int(x) for s, x in exact.items()}
+    shares: dict[str, int] = {}
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    while True:
+        places, total = period - len(shares), sum(exact.values())
+        if not (small := [s for s, w in exact.items() if w * places < total]):
+            break
+        for source in small:
+            shares[source] = 1
+            del exact[source]
+    exact = {s: w * places / total for s, w in exact.items()}
+    shares |= {s: int(x) for s, x in exact.items()}
     largest_rest = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
     for source in largest_rest[:period - sum(shares.values())]:
         shares[source] += 1
-    return shares
+    return {s: shares[s] for s in weights}
+
+
+def best_period(weights: dict[str, float], least: int) -> int:
+    """The number of places from ``least`` to twice as many that splits most exactly, and gives each source its place."""
+    parts = np.array([float(w) for w in weights.values()])
+    parts /= parts.sum()
+    least = max(least, min(int(np.ceil(1 / parts.min())), LONGEST_PERIOD))
+    error = np.zeros(least)
+    for part in parts:  # distance from whole places, as a share of the period
+        exact = part * np.arange(least, 2 * least)
+        error = np.maximum(error, np.abs(exact - exact.round()))
+    return least + int(np.argmin((error / np.arange(least, 2 * least)).round(12)))
 
 
 def schedule_period(shares: dict[str, int]) -> dict[str, list[int]]:
     """The places of each source in one period: earliest deadline first among released."""
     period = sum(shares.values())
     places: dict[str, list[int]] = {s: [] for s in shares}
+    waiting, released = [(0, s) for s in shares], []
+    heapify(waiting)
     for place in range(period):
-        released = [s for s in shares if len(places[s]) < shares[s] and len(places[s]) * period < (place + 1) * shares[s]]
-        due = min(released, key=lambda s: (-(-(len(places[s]) + 1) * period // shares[s]), s))
+        while waiting and waiting[0][0] <= place:
+            source = heappop(waiting)[1]
+            heappush(released, (-(-(len(places[source]) + 1) * period // shares[source]), source))
+        due = heappop(released)[1]
         places[due].append(place)
+        if len(places[due]) < shares[due]:
+            heappush(waiting, (len(places[due]) * period // shares[due], due))
     return places
 
 
@@ -55,7 +87,8 @@ def mixing_phases(counts: dict[str, int], weights: dict[str, float], period: int
     """One record per phase and source: which of its documents take which places."""
     used, base, records = dict.fromkeys(counts, 0), 0, []
     while left := {s: n - used[s] for s, n in counts.items() if n > used[s]}:
-        places = schedule_period(whole_shares({s: weights[s] for s in left}, period))
+        targets = {s: weights[s] for s in left}
+        places = schedule_period(whole_shares(targets, best_period(targets, period)))
         length = sum(map(len, places.values()))
         ends = {s: (n - 1) // len(places[s]) * length + places[s][(n - 1) % len(places[s])] + 1 for s, n in left.items()}
         stop = min(ends.values())  # the first source to run out ends the phase

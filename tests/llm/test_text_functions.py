@@ -52,6 +52,14 @@ def test_every_source_stays_within_one_document_of_its_share():
             assert abs(sum(p < place for p in places[source]) - place * share / 97) < 1
 
 
+@pytest.mark.parametrize("sources", [20, 100])
+def test_shares_meet_the_weights_however_many_sources(sources):
+    weights = {"large": 0.5} | {f"s{i}": 0.5 / (sources - 1) for i in range(sources - 1)}
+    records = mixing.mixing_phases(dict.fromkeys(weights, 10**6), weights)
+    for record in records[:sources]:  # the first phase, with all sources
+        assert len(record["places"]) / record["period"] == pytest.approx(weights[record["source"]])
+
+
 def test_matrix_rows_add_up_to_the_plan():
     rows, sizes = np.array([5, 0, 17, 3]), np.array([9, 8, 8])
     matrix = np.array([sharding.matrix_row(rows, sizes, i, seed=3) for i in range(4)])
