@@ -9,6 +9,9 @@ Two words that differ by one edit share the half before it or the half after it.
 word walks through the trie of words and through that of reversed words, and strays only in
 the second half: there the trie has few branches.  Missing letters need no walks of their
 own, since the other word then has one too many.
+
+An edge also says which endings may follow it, as a set of 64 signs, so that walks end
+where the rest of their word does not exist.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.staging import stage
@@ -32,6 +35,8 @@ LEAST_LETTERS, LEAST_COUNT = 7, 2
 MORE_FREQUENT = 10
 #: Letters that a walk takes one by one after its edit; the few that get so far take the rest in one step.
 STEPS = 8
+#: Endings are marked by 64 characters from this one on.
+FIRST_MARK = 48
 
 #: Nodes are numbered by their letters: a polynomial modulo a prime, from one root for each direction.
 _PRIME, _BASE, _ROOTS = (1 << 61) - 1, 0x1F3D5B79A8C6E4D3 % ((1 << 61) - 1), (1, 2)
@@ -68,37 +73,47 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT))
 
 
-def paths(word: str) -> Iterator[tuple[int, str, list[int]]]:
-    """For both directions: where the word may stray first, its letters, and the nodes on its way."""
+def paths(word: str) -> Iterator[tuple[int, str, list[int], list[int]]]:
+    """For both directions: where the word may stray first, its letters, the nodes on its way, and its endings from each."""
     for root, letters, first in zip(_ROOTS, (word, word[::-1]), (len(word) // 2, len(word) - len(word) // 2)):
-        nodes = [root]
+        nodes, endings, power = [root], [0], 1
         for letter in letters:
             nodes.append((nodes[-1] * _BASE + ord(letter)) % _PRIME)
-        yield first, letters, nodes
+        for letter in reversed(letters):
+            endings.append((endings[-1] + ord(letter) * power) % _PRIME)
+            power = power * _BASE % _PRIME
+        yield first, letters, nodes, endings[::-1]
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
-    """``(node, letter, child)``: the tries of all words and of all reversed words."""
+    """``(node, letter, child, signs)``: the tries of all words and of all reversed words.
+
+    ``signs`` has the bits of all endings that follow the child."""
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(node, letter): child for word in batch.column("word").to_pylist()
-                     for _, letters, nodes in paths(word) for node, letter, child in zip(nodes, letters, nodes[1:])}
-            keys = list(zip(*found)) or [(), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[0], pa.int64()), pa.array(keys[1], pa.string()),
-                                              pa.array(found.values(), pa.int64())], ["node", "letter", "child"])
+            found: dict[tuple[int, str, int], int] = {}
+            for word in batch.column("word").to_pylist():
+                for _, letters, nodes, endings in paths(word):
+                    for edge, ending in zip(zip(nodes, letters, nodes[1:]), endings[1:]):
+                        found[edge] = found.get(edge, 0) | 1 << ending % 64
+            columns = list(zip(*found)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64()),
+                                              pa.array(found.values(), pa.uint64()).view(pa.int64())], ["node", "letter", "child", "signs"])
 
-    return words.select("word").mapInArrow(edges, "node bigint, letter string, child bigint").distinct()
+    return (words.select("word").mapInArrow(edges, "node bigint, letter string, child bigint, signs bigint")
+            .groupBy("node", "letter", "child").agg(F.bit_or("signs").alias("signs")))
 
 
-WALK = "id bigint, node bigint, letter string, ahead string, tail bigint, power bigint"
+WALK = "id bigint, node bigint, letter string, ahead string, marks string, tail bigint, power bigint"
 
 
 def walks(words: DataFrame) -> DataFrame:
     """Every word at every node where it may stray.
 
     ``letter`` is the letter that comes next, ``ahead`` those after it, ``STEPS`` at most;
-    ``tail`` and ``power`` lead over all letters after these at once."""
+    ``tail`` and ``power`` lead over all letters after these at once.  ``marks`` has a
+    character for the ending from each of these letters on, and for what follows them."""
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,15 +121,15 @@ def walks(words: DataFrame) -> DataFrame:
                 rows = []
                 part = batch.slice(at, 1000)
                 for number, word in zip(part.column("id").to_pylist(), part.column("word").to_pylist()):
-                    for first, letters, nodes in paths(word):
-                        power = 1
-                        powers = [power := power * _BASE % _PRIME for _ in letters]
+                    for first, letters, nodes, endings in paths(word):
+                        marks = "".join(chr(FIRST_MARK + ending % 64) for ending in endings)
+                        powers = [1]
+                        for _ in range(len(letters) - first - 1 - STEPS):
+                            powers.append(powers[-1] * _BASE % _PRIME)
                         for i in range(first, len(letters) + 1):
                             after = min(i + 1 + STEPS, len(letters))
-                            length = len(letters) - after
-                            scale = powers[length - 1] if length else 1
-                            rows.append((number, nodes[i], letters[i:i + 1], letters[i + 1:after],
-                                         (nodes[-1] - nodes[after] * scale) % _PRIME, scale))
+                            rows.append((number, nodes[i], letters[i:i + 1], letters[i + 1:after], marks[i:after + 1],
+                                         endings[after], powers[len(letters) - after]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names = [field.split()[0] for field in WALK.split(", ")]
@@ -122,6 +137,11 @@ def walks(words: DataFrame) -> DataFrame:
     return words.select("id", "word").mapInArrow(start, WALK)
 
 
+def may_end(marks: str) -> Column:
+    """Whether an ending with the first of ``marks`` may follow the edge."""
+    return F.expr(f"shiftright(signs, ascii({marks}) - {FIRST_MARK}) & 1 = 1")
+
+
 def taken_at_once(states: DataFrame) -> DataFrame:
     """``states`` at the node to which all letters after ``ahead`` lead."""
 
@@ -140,7 +160,7 @@ def ends(words: DataFrame) -> DataFrame:
     def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(number, nodes[-1]) for number, word in zip(batch.column("id").to_pylist(), batch.column("word").to_pylist())
-                    for _, _, nodes in paths(word)]
+                    for _, _, nodes, _ in paths(word)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 2,
                                              ["near", "node"])
 
@@ -153,16 +173,21 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     Nodes with the same number by accident give pairs that differ by more."""
     edges = stage(trie_edges(words), "trie-edges")
     strayed = walks(words).join(edges.withColumnRenamed("letter", "taken"), "node").where("taken != letter")
-    # The letter taken stands for the word's next one, or comes before it.
-    left = F.explode(F.when(F.col("letter") == "", F.array("letter")).otherwise(F.array("ahead", F.concat("letter", "ahead"))))
-    moving, arrived = stage(strayed.select("id", F.col("child").alias("node"), left.alias("left"), "tail", "power"), "walks"), []
+    # The letter taken comes before the word's next one, or stands for it.
+    ways = F.filter(F.array(
+        F.struct(may_end("marks").alias("open"), F.concat("letter", "ahead").alias("left"), F.expr("substring(marks, 2)").alias("marks")),
+        F.struct((may_end("substring(marks, 2)") & (F.col("letter") != "")).alias("open"), F.col("ahead").alias("left"),
+                 F.expr("substring(marks, 3)").alias("marks"))), lambda way: way["open"])
+    moving = strayed.select("id", F.col("child").alias("node"), F.explode(ways).alias("way"), "tail", "power")
+    moving, arrived = stage(moving.select("id", "node", "way.left", "way.marks", "tail", "power"), "walks"), []
     while True:
         arrived.append(moving.where("left = ''").select("id", "node", "tail", "power"))
         moving = moving.where("left != ''")
         if moving.isEmpty():
             break
-        steps = moving.withColumn("letter", F.substring("left", 1, 1)).join(edges, ["node", "letter"])
-        moving = stage(steps.select("id", F.col("child").alias("node"), F.expr("substring(left, 2)").alias("left"), "tail", "power"), "walks")
+        steps = moving.withColumn("letter", F.substring("left", 1, 1)).join(edges, ["node", "letter"]).where(may_end("marks"))
+        moving = stage(steps.select("id", F.col("child").alias("node"), F.expr("substring(left, 2)").alias("left"),
+                                    F.expr("substring(marks, 2)").alias("marks"), "tail", "power"), "walks")
     met = taken_at_once(reduce(DataFrame.unionAll, arrived)).join(ends(words), "node").where("id != near")
     return stage(met.select("id", "near").unionAll(met.select("near", "id")).distinct(), "one-edit-pairs")
 
