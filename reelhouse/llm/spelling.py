@@ -159,10 +159,13 @@ def ends(words: DataFrame) -> DataFrame:
 
     def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(number, nodes[-1]) for number, word in zip(batch.column("id").to_pylist(), batch.column("word").to_pylist())
-                    for _, _, nodes, _ in paths(word)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 2,
-                                             ["near", "node"])
+            nodes = []
+            for word in batch.column("word").to_pylist():
+                for node, letters in zip(_ROOTS, (word, word[::-1])):
+                    for letter in letters:
+                        node = (node * _BASE + ord(letter)) % _PRIME
+                    nodes.append(node)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("id").to_numpy(), 2)), pa.array(nodes, pa.int64())], ["near", "node"])
 
     return words.select("id", "word").mapInArrow(last, "near bigint, node bigint")
 
@@ -174,11 +177,11 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     edges = stage(trie_edges(words), "trie-edges")
     strayed = walks(words).join(edges.withColumnRenamed("letter", "taken"), "node").where("taken != letter")
     # The letter taken comes before the word's next one, or stands for it.
-    ways = F.filter(F.array(
-        F.struct(may_end("marks").alias("open"), F.concat("letter", "ahead").alias("left"), F.expr("substring(marks, 2)").alias("marks")),
-        F.struct((may_end("substring(marks, 2)") & (F.col("letter") != "")).alias("open"), F.col("ahead").alias("left"),
-                 F.expr("substring(marks, 3)").alias("marks"))), lambda way: way["open"])
-    moving = strayed.select("id", F.col("child").alias("node"), F.explode(ways).alias("way"), "tail", "power")
+    before, instead = may_end("marks"), may_end("substring(marks, 2)") & (F.col("letter") != "")
+    ways = F.explode(F.array_compact(F.array(
+        F.when(before, F.struct(F.concat("letter", "ahead").alias("left"), F.expr("substring(marks, 2)").alias("marks"))),
+        F.when(instead, F.struct(F.col("ahead").alias("left"), F.expr("substring(marks, 3)").alias("marks"))))))
+    moving = strayed.where(before | instead).select("id", F.col("child").alias("node"), ways.alias("way"), "tail", "power")
     moving, arrived = stage(moving.select("id", "node", "way.left", "way.marks", "tail", "power"), "walks"), []
     while True:
         arrived.append(moving.where("left = ''").select("id", "node", "tail", "power"))
