@@ -13,27 +13,45 @@ sort key:
 * surrogate ids follow (landing day, natural key), the numbering a day-by-day run
   gives.
 
-The result equals running ``run_star_schema`` once per landing day in day order.
+The result equals running ``run_star_schema`` once per landing day in day order.  The
+rows are appended to the warehouse as one batch per day, and its load log tells how it
+grew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import leading_date, release_date, utc_day
-from reelhouse.functions.text import null_if_too_long, too_long
 from reelhouse.operators.dedup import first_by_order
 from reelhouse.operators.keys import assign_surrogate_ids, max_value, new_keys, unique_ids
 from reelhouse.operators.latest import latest_by
 from reelhouse.operators.nested import explode_fields
-from reelhouse.operators.rules import conform, union_all
+from reelhouse.operators.rules import conform
 from reelhouse.plans import star_loads as loads
 from reelhouse.plans import star_model as m
-from reelhouse.plans.star_schema import stored_tables
+from reelhouse.plans.star_schema import job_warehouse
 from reelhouse.sources.tables import movie_docs
+from reelhouse.sources.warehouse import BATCH, OF_BATCH, STORED, ParquetWarehouse
 
 DAY = "load_day"
+#: Load batches of single days are named by this and the day.
+DAY_BATCH = "day-"
+
+
+@dataclass
+class DailyRows:
+    """What the days bring to one table: new rows and refused elements, each with its ``load_day``.
+
+    Both are read from ``staged``."""
+    rows: DataFrame
+    rejected: DataFrame
+    staged: DataFrame
 
 
 def with_landing_day(docs: DataFrame) -> DataFrame:
@@ -42,49 +60,54 @@ def with_landing_day(docs: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, key: list[str], stored: DataFrame) -> DataFrame:
+    """Surrogate ids above the stored maximum, in (day, key) order."""
     return assign_surrogate_ids(rows, [DAY, *key], "id", max_value(stored, "id"))
 
 
-def daily_dim_language(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    elems = explode_fields(docs, [DAY], "spoken_languages", ["iso_639_1", "english_name"])
-    per_day = (elems.where(F.col("iso_639_1").isNotNull()).groupBy("iso_639_1", DAY)
-               .agg(F.min("english_name").alias("english_name")))
+def _elements(docs: DataFrame, array_path: str, fields: Sequence[str], table: str,
+              key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Elements with a key, refused elements without one, and the elements that both come from."""
+    elems = explode_fields(docs, ["id", DAY], array_path, fields, prefix="e_")
+    missing = loads.rejects(elems.where(F.col(f"e_{key}").isNull()), table, "null_key", carry=[DAY])
+    return elems.where(F.col(f"e_{key}").isNotNull()), missing, elems
+
+
+def daily_dim_language(docs: DataFrame, stored: DataFrame) -> DailyRows:
+    elems, missing, staged = _elements(docs, "spoken_languages", ["iso_639_1", "english_name"], "dim_language", "iso_639_1")
+    per_day = elems.groupBy(F.col("e_iso_639_1").alias("iso_639_1"), DAY).agg(F.min("e_english_name").alias("english_name"))
     first = first_by_order(per_day, ["iso_639_1"], [DAY], columns=[DAY, "english_name"])
-    return _numbered(new_keys(first, stored, ["iso_639_1"]), ["iso_639_1"], stored)
+    return DailyRows(_numbered(new_keys(first, stored, ["iso_639_1"]), ["iso_639_1"], stored), missing, staged)
 
 
-def daily_dim_genre(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    elems = explode_fields(docs, [DAY], "genres", ["id", "name"], prefix="g_")
-    per_day = (elems.where(F.col("g_id").isNotNull()).groupBy(F.col("g_id").alias("id"), DAY)
-               .agg(F.min("g_name").alias("name")))
-    first = first_by_order(per_day, ["id"], [DAY], columns=[DAY, "name"])
-    return new_keys(first, stored, ["id"])
+def daily_dim_genre(docs: DataFrame, stored: DataFrame) -> DailyRows:
+    elems, missing, staged = _elements(docs, "genres", ["id", "name"], "dim_genre", "id")
+    per_day = elems.groupBy(F.col("e_id").alias("genre"), DAY).agg(F.min("e_name").alias("name"))
+    first = first_by_order(per_day, ["genre"], [DAY], columns=[DAY, "name"]).withColumnRenamed("genre", "id")
+    return DailyRows(new_keys(first, stored, ["id"]), missing, staged)
 
 
-def daily_dim_reviews(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    elems = explode_fields(docs, [DAY], "reviews.results", ["id", "content", "created_at", "url"], prefix="r_")
-    typed = elems.where(F.col("r_id").isNotNull()).select(
-        DAY, F.col("r_id").alias("review_id"), F.col("r_content").alias("content"),
-        leading_date("r_created_at", "review created_at").alias("created_at"), F.col("r_url").alias("url"))
+def daily_dim_reviews(docs: DataFrame, stored: DataFrame) -> DailyRows:
+    elems, missing, staged = _elements(docs, "reviews.results", ["id", "content", "created_at", "url"], "dim_reviews", "id")
+    typed = elems.select(DAY, F.col("e_id").alias("review_id"), F.col("e_content").alias("content"),
+                         leading_date("e_created_at", "review created_at").alias("created_at"), F.col("e_url").alias("url"))
     first = first_by_order(typed, ["review_id"], [DAY, "content", "created_at", "url"])
-    return unique_ids(new_keys(first, stored, ["review_id"]), "id", max_value(stored, "id"))
+    return DailyRows(unique_ids(new_keys(first, stored, ["review_id"]), "id", max_value(stored, "id")), missing, staged)
 
 
-def daily_dim_production_companies(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    elems = explode_fields(docs, [DAY], "production_companies", ["logo_path", "name", "origin_country"])
-    first = first_by_order(elems.where(F.col("name").isNotNull()), ["name"],
-                           [DAY, "logo_path", "origin_country"])
-    return _numbered(new_keys(first, stored, ["name"]), ["name"], stored)
+def daily_dim_production_companies(docs: DataFrame, stored: DataFrame) -> DailyRows:
+    elems, missing, staged = _elements(docs, "production_companies", ["logo_path", "name", "origin_country"],
+                                       "dim_production_companies", "name")
+    named = elems.select(DAY, *[F.col(f"e_{c}").alias(c) for c in ["logo_path", "name", "origin_country"]])
+    first = first_by_order(named, ["name"], [DAY, "logo_path", "origin_country"])
+    return DailyRows(_numbered(new_keys(first, stored, ["name"]), ["name"], stored), missing, staged)
 
 
-def daily_fact_movies(docs: DataFrame, stored: DataFrame) -> DataFrame:
+def daily_fact_movies(docs: DataFrame, stored: DataFrame) -> DailyRows:
     """Each day's latest document per id; an id is inserted on its first day with a
     document that keeps the movie rules."""
     daily = latest_by(docs, ["id", DAY], "fetched_at", loads.MOVIE_SOURCE_COLUMNS)
-    converted = daily.select(DAY, *[
-        F.col(c) for c in ["id", *loads.MOVIE_SOURCE_COLUMNS]]).withColumn("rule", loads.movie_rule())
-    ok = converted.where(F.col("rule").isNull())
-    first = first_by_order(ok, ["id"], [DAY], columns=[DAY, *loads.MOVIE_SOURCE_COLUMNS])
+    ruled = daily.withColumn("rule", loads.movie_rule())
+    first = first_by_order(ruled.where(F.col("rule").isNull()), ["id"], [DAY], columns=[DAY, *loads.MOVIE_SOURCE_COLUMNS])
     typed = first.select(
         DAY, F.col("id").cast("int").alias("movie_id"), "title", "tagline", "overview",
         F.col("runtime").cast("int").alias("runtime"), "budget", "revenue",
@@ -92,138 +115,171 @@ def daily_fact_movies(docs: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("vote_average").cast("float").alias("vote_average"),
         F.col("vote_count").cast("int").alias("vote_count"), "homepage", "imdb_id", "original_language",
         F.col("popularity").cast("float").alias("popularity"), "poster_path", "backdrop_path")
-    return new_keys(typed, stored, ["movie_id"])
+    refused = loads.rejects(ruled.where(F.col("rule").isNotNull()), "fact_movies", F.col("rule"), "id", "id", [DAY])
+    return DailyRows(new_keys(typed, stored, ["movie_id"]), refused, ruled)
 
 
 def _movie_days(stored_movies: DataFrame, new_movies: DataFrame) -> DataFrame:
-    """``(id, since)``: the day a movie is stored from; stored movies since always."""
+    """``(id, since)``: the day a movie is stored from; null for those stored before all days."""
     stored = stored_movies.select(F.col("movie_id").cast("bigint").alias("id"),
                                   F.lit(None).cast("date").alias("since"))
     fresh = new_movies.select(F.col("movie_id").cast("bigint").alias("id"), F.col(DAY).alias("since"))
-    return stored.unionByName(fresh).groupBy("id").agg(
-        F.when(F.count(F.when(F.col("since").isNull(), 1)) > 0, F.lit(None).cast("date"))
-        .otherwise(F.min("since")).alias("since"))
-
-
-def _eligible(rows: DataFrame, movie_days: DataFrame) -> DataFrame:
-    """Rows whose movie is stored by the row's day."""
-    return (rows.join(movie_days, "id")
-            .where(F.col("since").isNull() | (F.col("since") <= F.col(DAY))).drop("since"))
-
-
-def _daily_pairs(docs: DataFrame, array_path: str, field: str, movie_days: DataFrame) -> DataFrame:
-    elems = explode_fields(docs, ["id", DAY], array_path, [field], prefix="k_")
-    pairs = elems.where(F.col(f"k_{field}").isNotNull()).select("id", DAY, F.col(f"k_{field}").alias("key"))
-    eligible = _eligible(pairs.distinct(), movie_days)
-    return eligible.groupBy("id", "key").agg(F.min(DAY).alias(DAY))
-
-
-def daily_star_schema(docs: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Rows each daily batch appends, per table, with the ``load_day`` they land on."""
-    docs = with_landing_day(docs)
-    out: dict[str, DataFrame] = {}
-    out["dim_language"] = daily_dim_language(docs, stored["dim_language"])
-    out["dim_genre"] = daily_dim_genre(docs, stored["dim_genre"])
-    out["dim_reviews"] = daily_dim_reviews(docs, stored["dim_reviews"])
-    out["dim_production_companies"] = daily_dim_production_companies(docs, stored["dim_production_companies"])
-    out["fact_movies"] = daily_fact_movies(docs, stored["fact_movies"])
-    movie_days = _movie_days(stored["fact_movies"], out["fact_movies"])
-
-    languages = stored["dim_language"].unionByName(out["dim_language"].drop(DAY))
-    lang = _daily_pairs(docs, "spoken_languages", "iso_639_1", movie_days)
-    out["fact_movie_language"] = new_keys(
-        lang.join(languages.select(F.col("iso_639_1").alias("key"), F.col("id").alias("language_id")), "key")
-        .select(F.col("id").cast("int").alias("movie_id"), "language_id", DAY),
-        stored["fact_movie_language"], ["movie_id", "language_id"])
-    genre = _daily_pairs(docs, "genres", "id", movie_days)
-    out["fact_movie_genre"] = new_keys(
-        genre.select(F.col("id").cast("int").alias("movie_id"), F.col("key").cast("int").alias("genre_id"), DAY),
-        stored["fact_movie_genre"], ["movie_id", "genre_id"])
-    review = _daily_pairs(docs, "reviews.results", "id", movie_days)
-    out["fact_reviews"] = new_keys(
-        review.select(F.col("id").cast("int").alias("movie_id"), F.col("key").alias("review_id"), DAY),
-        stored["fact_reviews"], ["movie_id", "review_id"])
-    companies = stored["dim_production_companies"].unionByName(out["dim_production_companies"].drop(DAY))
-    company = _daily_pairs(docs, "production_companies", "name", movie_days)
-    out["fact_production_companies"] = new_keys(
-        company.join(companies.select(F.col("name").alias("key"), F.col("id").alias("company_id")), "key")
-        .select(F.col("id").cast("int").alias("movie_id"), "company_id", DAY).distinct(),
-        stored["fact_production_companies"], ["movie_id", "company_id"])
-
-    out["fact_videos"] = _daily_videos(docs, movie_days, stored["fact_videos"])
-    out["fact_credits_cast"] = _daily_cast(docs, movie_days, stored["fact_credits_cast"])
-    out["fact_credits_crew"] = _daily_crew(docs, movie_days, stored["fact_credits_crew"])
+    return stored.unionByName(fresh)
+
+
+def _by_eligibility(rows: DataFrame, movie_days: DataFrame, table: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose movie is stored by the row's day, and the others as refused orphans."""
+    dated = rows.join(movie_days.withColumn("_known", F.lit(True)), "id", "left")
+    eligible = F.coalesce("_known", F.lit(False)) & (F.col("since").isNull() | (F.col("since") <= F.col(DAY)))
+    return (dated.where(eligible).drop("since", "_known"),
+            loads.rejects(dated.where(~eligible), table, "orphan_movie", "id", key, [DAY]))
+
+
+def _daily_pairs(docs: DataFrame, array_path: str, field: str, table: str, movie_days: DataFrame) -> DailyRows:
+    """Each movie's distinct keys of an array with their first eligible day."""
+    elems, missing, staged = _elements(docs, array_path, [field], table, field)
+    pairs, orphans = _by_eligibility(elems.select("id", DAY, F.col(f"e_{field}").alias("key")).distinct(), movie_days, table, "key")
+    first = pairs.groupBy(F.col("id").cast("int").alias("movie_id"), "key").agg(F.min(DAY).alias(DAY))
+    return DailyRows(first, missing.unionByName(orphans), staged)
+
+
+def _linked(pairs: DailyRows, dimension: DataFrame, key: str, link: str, stored: DataFrame) -> DailyRows:
+    """``pairs`` with the dimension's ids in place of keys."""
+    ids = dimension.select(F.col(key).alias("key"), F.col("id").alias(link))
+    rows = pairs.rows.join(ids, "key").groupBy("movie_id", link).agg(F.min(DAY).alias(DAY))
+    return DailyRows(new_keys(rows, stored, ["movie_id", link]), pairs.rejected, pairs.staged)
+
+
+def _ruled_elements(ruled: DataFrame, movie_days: DataFrame, table: str, key: str) -> DataFrame:
+    """Refused elements that break a rule of their own, or whose movie is not stored if they are only too long."""
+    missing = loads.rejects(ruled.where(F.col("rule") == "null_key"), table, "null_key", "id", key, [DAY])
+    long_ones = ruled.where(F.col("rule") == "too_long").select("id", DAY, key).distinct()
+    kept, orphans = _by_eligibility(long_ones, movie_days, table, key)
+    return missing.unionByName(loads.rejects(kept, table, "too_long", "id", key, [DAY])).unionByName(orphans)
+
+
+def _daily_videos(docs: DataFrame, movie_days: DataFrame, stored: DataFrame) -> DailyRows:
+    """Each video on its first eligible day under the lowest movie; later claims of other movies are conflicts."""
+    table, parent = "fact_videos", ["id", DAY]
+    ruled = loads.ruled_videos(docs, parent)
+    per_day = first_by_order(loads.typed_videos(ruled, parent), ["id", "video_id", DAY], loads.VIDEO_ORDER)
+    eligible, orphans = _by_eligibility(per_day, movie_days, table, "video_id")
+    fresh = new_keys(eligible, stored, ["video_id"])
+    chosen = first_by_order(fresh, ["video_id"], [DAY, "id", *loads.VIDEO_ORDER])
+    held = chosen.select("video_id", F.col("id").alias("holder")).unionByName(
+        stored.select("video_id", F.col("movie_id").cast("bigint").alias("holder")))
+    conflicts = loads.rejects(eligible.join(held, "video_id").where(F.col("id") != F.col("holder")), table,
+                              "video_conflict", "id", "video_id", [DAY])
+    refused = _ruled_elements(ruled, movie_days, table, "v_id").unionByName(orphans).unionByName(conflicts)
+    return DailyRows(chosen.withColumn("movie_id", F.col("id").cast("int")), refused, ruled)
+
+
+def _daily_credits(typed: DataFrame, order: list[str], refused: DataFrame, staged: DataFrame, movie_days: DataFrame,
+                   stored: DataFrame, table: str) -> DailyRows:
+    per_day = first_by_order(typed, ["id", "credit_id", DAY], order)
+    eligible, orphans = _by_eligibility(per_day, movie_days, table, "credit_id")
+    chosen = first_by_order(eligible, ["id", "credit_id"], [DAY, *order])
+    fresh = new_keys(chosen.withColumn("movie_id", F.col("id").cast("int")).drop("id"), stored, ["movie_id", "credit_id"])
+    return DailyRows(unique_ids(fresh, "id", max_value(stored, "id")), refused.unionByName(orphans), staged)
+
+
+def daily_star_schema(docs: DataFrame, stored: dict[str, DataFrame],
+                      keep: Callable[[str, DailyRows], DailyRows] = lambda table, part: part) -> dict[str, DailyRows]:
+    """What each daily batch appends and refuses, per table.
+
+    ``keep`` gets each table's part as soon as it is known and returns what later tables use
+    of it, such as the same rows read back from where they were written."""
+    docs, parent = with_landing_day(docs), ["id", DAY]
+    out: dict[str, DailyRows] = {}
+    for table, load in [("dim_language", daily_dim_language), ("dim_genre", daily_dim_genre), ("dim_reviews", daily_dim_reviews),
+                        ("dim_production_companies", daily_dim_production_companies), ("fact_movies", daily_fact_movies)]:
+        out[table] = keep(table, load(docs, stored[table]))
+    movie_days = _movie_days(stored["fact_movies"], out["fact_movies"].rows)
+
+    for table, array_path, key, dimension, link in [
+            ("fact_movie_language", "spoken_languages", "iso_639_1", "dim_language", "language_id"),
+            ("fact_production_companies", "production_companies", "name", "dim_production_companies", "company_id")]:
+        entries = stored[dimension].unionByName(conform(out[dimension].rows, m.TABLES[dimension].schema))
+        out[table] = keep(table, _linked(_daily_pairs(docs, array_path, key, table, movie_days), entries, key, link, stored[table]))
+    for table, array_path, key in [("fact_movie_genre", "genres", "genre_id"), ("fact_reviews", "reviews.results", "review_id")]:
+        found = _daily_pairs(docs, array_path, "id", table, movie_days)
+        out[table] = keep(table, DailyRows(new_keys(found.rows.withColumnRenamed("key", key), stored[table], ["movie_id", key]),
+                                           found.rejected, found.staged))
+    out["fact_videos"] = keep("fact_videos", _daily_videos(docs, movie_days, stored["fact_videos"]))
+    cast = explode_fields(docs, parent, "credits.cast", loads.CAST_FIELDS)
+    no_key = loads.rejects(cast.where(F.col("credit_id").isNull()), "fact_credits_cast", "null_key", carry=[DAY])
+    out["fact_credits_cast"] = keep("fact_credits_cast", _daily_credits(
+        loads.typed_cast(cast, parent), loads.CAST_ORDER, no_key, cast, movie_days, stored["fact_credits_cast"], "fact_credits_cast"))
+    crew = loads.ruled_crew(docs, parent)
+    refused = _ruled_elements(crew, movie_days, "fact_credits_crew", "credit_id")
+    out["fact_credits_crew"] = keep("fact_credits_crew", _daily_credits(
+        loads.typed_crew(crew, parent), loads.CREW_ORDER, refused, crew, movie_days, stored["fact_credits_crew"], "fact_credits_crew"))
     return out
 
 
-def _daily_videos(docs: DataFrame, movie_days: DataFrame, stored: DataFrame) -> DataFrame:
-    elems = explode_fields(docs, ["id", DAY], "videos.results", loads.VIDEO_FIELDS, prefix="v_")
-    limits = m.FACT_VIDEOS.max_length
-    bad = (too_long("v_name", limits["name"]) | too_long("v_site", limits["site"])
-           | too_long("v_type", limits["type"]) | too_long("v_key", limits["key"])
-           | too_long("v_iso_639_1", limits["iso_639_1"]) | too_long("v_id", limits["video_id"]))
-    typed = elems.where(F.col("v_id").isNotNull() & ~bad).select(
-        "id", DAY, F.col("v_id").alias("video_id"), F.col("v_name").alias("name"), F.col("v_site").alias("site"),
-        F.col("v_size").cast("int").alias("size"), F.col("v_type").alias("type"),
-        F.col("v_official").alias("official"),
-        leading_date("v_published_at", "video published_at").alias("published_at"),
-        F.col("v_key").alias("key"), F.col("v_iso_639_1").alias("iso_639_1"))
-    order = ["name", "site", "size", "type", "official", "published_at", "key", "iso_639_1"]
-    per_day = first_by_order(typed, ["id", "video_id", DAY], order)
-    eligible = new_keys(_eligible(per_day, movie_days), stored, ["video_id"])
-    chosen = first_by_order(eligible, ["video_id"], [DAY, "id", *order])
-    return chosen.withColumn("movie_id", F.col("id").cast("int"))
-
-
-def _daily_cast(docs: DataFrame, movie_days: DataFrame, stored: DataFrame) -> DataFrame:
-    elems = explode_fields(docs, ["id", DAY], "credits.cast", loads.CAST_FIELDS)
-    limit = m.FACT_CREDITS_CAST.max_length["name"]
-    typed = elems.where(F.col("credit_id").isNotNull()).select(
-        "id", DAY, "credit_id", F.col("cast_id").cast("int").alias("cast_id"),
-        null_if_too_long("character", limit).alias("character_name"),
-        null_if_too_long("name", limit).alias("name"),
-        null_if_too_long("original_name", limit).alias("original_name"),
-        "known_for_department", F.col("popularity").cast("float").alias("popularity"), "profile_path")
-    order = ["cast_id", "character_name", "name", "original_name", "known_for_department", "popularity",
-             "profile_path"]
-    per_day = first_by_order(typed, ["id", "credit_id", DAY], order)
-    chosen = first_by_order(_eligible(per_day, movie_days), ["id", "credit_id"], [DAY, *order])
-    chosen = new_keys(chosen.withColumn("movie_id", F.col("id").cast("int")).drop("id"), stored,
-                      ["movie_id", "credit_id"])
-    return unique_ids(chosen, "id", max_value(stored, "id"))
-
-
-def _daily_crew(docs: DataFrame, movie_days: DataFrame, stored: DataFrame) -> DataFrame:
-    elems = explode_fields(docs, ["id", DAY], "credits.crew", loads.CREW_FIELDS)
-    bad = None
-    for name, limit in m.FACT_CREDITS_CREW.max_length.items():
-        cond = too_long(name, limit)
-        bad = cond if bad is None else bad | cond
-    typed = elems.where(F.col("credit_id").isNotNull() & ~bad).select(
-        "id", DAY, "credit_id", F.col("gender").cast("int").alias("gender"), "known_for_department", "name",
-        "original_name", F.col("popularity").cast("float").alias("popularity"), "profile_path", "department", "job")
-    order = ["gender", "known_for_department", "name", "original_name", "popularity", "profile_path",
-             "department", "job"]
-    per_day = first_by_order(typed, ["id", "credit_id", DAY], order)
-    chosen = first_by_order(_eligible(per_day, movie_days), ["id", "credit_id"], [DAY, *order])
-    chosen = new_keys(chosen.withColumn("movie_id", F.col("id").cast("int")).drop("id"), stored,
-                      ["movie_id", "credit_id"])
-    return unique_ids(chosen, "id", max_value(stored, "id"))
+def append_daily_loads(warehouse: ParquetWarehouse, docs: DataFrame) -> None:
+    """Load every landing day that the warehouse does not have yet, as a batch of its own.
+
+    Each table's rows of all new days are written in one go.  The load log then records all tables and days at once: a load stopped before that leaves nothing
+    behind that readers see, and starts anew.  A day with documents counts as loaded even if
+    it added nothing."""
+    spark = docs.sparkSession
+    dated = docs.withColumn(OF_BATCH, _day_batch(utc_day("landed_at")))
+    loaded = warehouse.log().select(F.col(BATCH).alias(OF_BATCH))
+    pending = spark.createDataFrame(dated.select(OF_BATCH).distinct().join(loaded, OF_BATCH, "left_anti").collect(), f"{OF_BATCH} string")
+    if pending.isEmpty():  # one row a day
+        return
+    attempts: dict[str, str] = {}
+
+    def keep(table: str, part: DailyRows) -> DailyRows:
+        part.staged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            attempts[table] = warehouse.write_batches(table, *[
+                frame.withColumn(OF_BATCH, _day_batch(F.col(DAY))).drop(DAY) for frame in (part.rows, part.rejected)])
+        finally:
+            part.staged.unpersist()
+        written = warehouse.read_attempt(table, attempts[table])
+        return DailyRows(written.withColumn(DAY, _batch_day(OF_BATCH)), part.rejected, part.staged)
+
+    new = dated.join(F.broadcast(pending), OF_BATCH, "left_semi").drop(OF_BATCH)
+    daily_star_schema(new, {spec.name: warehouse.read(spec.name) for spec in m.LOAD_ORDER}, keep)
+    warehouse.commit_batches(pending, attempts)
+
+
+def _day_batch(day: Column) -> Column:
+    return F.concat(F.lit(DAY_BATCH), day.cast("string"))
+
+
+def _batch_day(batch: str) -> Column:
+    return F.substring(batch, len(DAY_BATCH) + 1, 10).cast("date")
+
+
+def load_history(warehouse: ParquetWarehouse) -> DataFrame:
+    """``(landing_day, table_name, inserted, rejected, total_rows)`` of every daily batch, read from the load log.
+
+    ``total_rows`` counts what the table held after the day, rows stored before all days included."""
+    log = warehouse.log().where((F.col(BATCH) == STORED) | F.col(BATCH).startswith(DAY_BATCH))
+    # The log has one row per table and day.
+    so_far = Window.partitionBy("table_name").orderBy(F.col(BATCH) != STORED, BATCH)
+    return (log.withColumn("total_rows", F.sum("inserted").over(so_far)).where(F.col(BATCH) != STORED)
+            .select(_batch_day(BATCH).alias("landing_day"),
+                    "table_name", "inserted", "rejected", "total_rows"))
 
 
-def daily_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """``(load_day, table_name, inserted)`` for every day and table that gained rows."""
-    parts = [df.groupBy(DAY).agg(F.count("*").alias("inserted")).select(
-        DAY, F.lit(name).alias("table_name"), "inserted") for name, df in tables.items()]
-    return union_all(parts)
+def daily_warehouse(spark: SparkSession, tables_dir: str) -> ParquetWarehouse:
+    """The warehouse that grows by days, with every day of the documents loaded."""
+    warehouse = job_warehouse(spark, tables_dir, "daily-warehouse")
+    append_daily_loads(warehouse, movie_docs(spark, tables_dir))
+    return warehouse
 
 
-def conformed(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The daily rows in warehouse column order, day column dropped."""
-    return {name: conform(df, m.TABLES[name].schema) for name, df in tables.items()}
+def warehouse_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the documents day by day, and tell what each day added to and was refused by every table."""
+    return load_history(daily_warehouse(spark, tables_dir))
 
 
 def incremental_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the documents in daily batches by landing day, each insert-only on top of
     what earlier days stored; report rows gained per day and table."""
-    return daily_report(daily_star_schema(movie_docs(spark, tables_dir), stored_tables(spark, tables_dir)))
+    gained = warehouse_load_history(spark, tables_dir).where(F.col("inserted") > 0)
+    return gained.select(F.col("landing_day").alias(DAY), "table_name", "inserted")

@@ -14,7 +14,10 @@ and never dominates a join partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +63,13 @@ class LoadOutput:
         return conform(rows, spec.schema) if self.conformed else rows
 
 
-def _rejects(df: DataFrame, table: str, rule: Column | str, movie: str = "id",
-             key: Column | str | None = None) -> DataFrame:
+def rejects(df: DataFrame, table: str, rule: Column | str, movie: str = "id",
+            key: Column | str | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Refused elements as rows of ``REJECT_SCHEMA``, followed by the columns ``carry``."""
     rule_col = F.lit(rule) if isinstance(rule, str) else rule
     key_col = F.lit(None) if key is None else (F.col(key) if isinstance(key, str) else key)
     return df.select(F.lit(table).alias("table_name"), rule_col.alias("rule"),
-                     F.col(movie).cast("bigint").alias("movie_id"), key_col.cast("string").alias("key_value"))
+                     F.col(movie).cast("bigint").alias("movie_id"), key_col.cast("string").alias("key_value"), *carry)
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def fact_movies(docs: DataFrame, stored_movies: DataFrame) -> LoadOutput:
     """New movies: current documents keeping the movie rules whose id is not stored."""
     candidates = movie_candidates(docs)
     accepted = new_keys(candidates.where(F.col("rule").isNull()), stored_movies, ["movie_id"])
-    rejected = _rejects(candidates.where(F.col("rule").isNotNull()), "fact_movies", F.col("rule"),
+    rejected = rejects(candidates.where(F.col("rule").isNotNull()), "fact_movies", F.col("rule"),
                         "doc_id", "doc_id")
     return LoadOutput("fact_movies", accepted, rejected, staged=(candidates,))
 
@@ -135,17 +139,25 @@ def movie_scope(stored_movies: DataFrame, new_movies: DataFrame | None = None) -
 
 def _in_scope(df: DataFrame, scope: DataFrame, table: str, key: str | None = None):
     kept = df.join(scope, "id", "left_semi")
-    orphans = _rejects(df.join(scope, "id", "left_anti"), table, "orphan_movie", "id", key)
+    orphans = rejects(df.join(scope, "id", "left_anti"), table, "orphan_movie", "id", key)
     return kept, orphans
 
 
+def _refused_elements(ruled: DataFrame, scope: DataFrame, table: str, key: str) -> DataFrame:
+    """Elements that break a rule of their own.  One that is too long counts as an orphan if its movie is not stored."""
+    missing = rejects(ruled.where(F.col("rule") == "null_key"), table, "null_key", "id", key)
+    long_ones = ruled.where(F.col("rule") == "too_long").select("id", key).distinct()
+    kept, orphans = _in_scope(long_ones, scope, table, key)
+    return missing.unionByName(rejects(kept, table, "too_long", "id", key)).unionByName(orphans)
+
+
 # ---------------------------------------------------------------- dimensions
 
 def dim_language(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     """Spoken-language codes not yet stored, compared exactly, with new ids above the
     stored maximum.  Every fetch counts; ``original_language`` does not."""
     elems = explode_fields(valid_documents(docs), ["id"], "spoken_languages", ["iso_639_1", "english_name"])
-    rejected = _rejects(elems.where(F.col("iso_639_1").isNull()), "dim_language", "null_key")
+    rejected = rejects(elems.where(F.col("iso_639_1").isNull()), "dim_language", "null_key")
     per_code = (elems.where(F.col("iso_639_1").isNotNull()).groupBy("iso_639_1")
                 .agg(F.min("english_name").alias("english_name")))
     fresh = new_keys(per_code, stored, ["iso_639_1"])
@@ -157,7 +169,7 @@ def dim_genre(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     """Genres not yet stored, keeping the catalogue's genre id; stored names never
     change."""
     elems = explode_fields(valid_documents(docs), ["id"], "genres", ["id", "name"], prefix="genre_")
-    rejected = _rejects(elems.where(F.col("genre_id").isNull()), "dim_genre", "null_key")
+    rejected = rejects(elems.where(F.col("genre_id").isNull()), "dim_genre", "null_key")
     per_id = (elems.where(F.col("genre_id").isNotNull()).groupBy(F.col("genre_id").alias("gid"))
               .agg(F.min("genre_name").alias("name")))
     fresh = new_keys(per_id, stored, ["gid"], ["id"]).withColumnRenamed("gid", "id")
@@ -169,7 +181,7 @@ def dim_reviews(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     the start of its text (anything else fails the job)."""
     elems = explode_fields(valid_documents(docs), ["id"], "reviews.results",
                            ["id", "content", "created_at", "url"], prefix="r_")
-    rejected = _rejects(elems.where(F.col("r_id").isNull()), "dim_reviews", "null_key")
+    rejected = rejects(elems.where(F.col("r_id").isNull()), "dim_reviews", "null_key")
     typed = elems.where(F.col("r_id").isNotNull()).select(
         F.col("r_id").alias("review_id"), F.col("r_content").alias("content"),
         leading_date("r_created_at", "review created_at").alias("created_at"), F.col("r_url").alias("url"),
@@ -185,7 +197,7 @@ def dim_production_companies(docs: DataFrame, stored: DataFrame) -> LoadOutput:
     maximum; logo and country from the element first in (logo_path, origin_country)."""
     elems = explode_fields(valid_documents(docs), ["id"], "production_companies",
                            ["logo_path", "name", "origin_country"])
-    rejected = _rejects(elems.where(F.col("name").isNull()), "dim_production_companies", "null_key")
+    rejected = rejects(elems.where(F.col("name").isNull()), "dim_production_companies", "null_key")
     per_name = first_by_order(elems.where(F.col("name").isNotNull()), ["name"],
                               ["logo_path", "origin_country"], columns=["logo_path", "origin_country"])
     fresh = new_keys(per_name, stored, ["name"])
@@ -200,7 +212,7 @@ def _pairs(docs: DataFrame, array_path: str, field: str, table: str):
     the exploded elements both come from."""
     elems = explode_fields(valid_documents(docs), ["id"], array_path, [field], prefix="k_")
     key = F.col(f"k_{field}")
-    rejected = _rejects(elems.where(key.isNull()), table, "null_key")
+    rejected = rejects(elems.where(key.isNull()), table, "null_key")
     return elems.where(key.isNotNull()).select("id", key.alias("key")).distinct(), rejected, elems
 
 
@@ -253,26 +265,35 @@ def fact_production_companies(docs: DataFrame, scope: DataFrame, companies: Data
 VIDEO_FIELDS = ["id", "name", "site", "size", "type", "official", "published_at", "key", "iso_639_1"]
 
 
-def fact_videos(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
-    """One row per video id: the video's lowest movie wins, other movies' pairs are
-    rejected as conflicts, also if the video is already stored under another one."""
-    table = "fact_videos"
-    elems = explode_fields(valid_documents(docs), ["id"], "videos.results", VIDEO_FIELDS, prefix="v_")
+#: The order in which the elements of a repeated key are preferred.
+VIDEO_ORDER = ["name", "site", "size", "type", "official", "published_at", "key", "iso_639_1"]
+
+
+def ruled_videos(docs: DataFrame, parent: Sequence[str] = ("id",)) -> DataFrame:
+    """Video elements of valid documents with the first rule of their own that they break."""
+    elems = explode_fields(docs, parent, "videos.results", VIDEO_FIELDS, prefix="v_")
     limits = m.FACT_VIDEOS.max_length
-    long_text = (too_long("v_name", limits["name"]) | too_long("v_site", limits["site"])
-                 | too_long("v_type", limits["type"]) | too_long("v_key", limits["key"])
-                 | too_long("v_iso_639_1", limits["iso_639_1"]) | too_long("v_id", limits["video_id"]))
-    ruled = elems.withColumn("rule", _first_rule([(F.col("v_id").isNull(), "null_key"),
-                                                  (long_text, "too_long")]))
-    bad = _rejects(ruled.where(F.col("rule").isNotNull()), table, F.col("rule"), "id", "v_id")
-    typed = ruled.where(F.col("rule").isNull()).select(
-        "id", F.col("v_id").alias("video_id"), F.col("v_name").alias("name"), F.col("v_site").alias("site"),
+    long_text = reduce(or_, [too_long("v_id" if name == "video_id" else f"v_{name}", limit) for name, limit in limits.items()])
+    return elems.withColumn("rule", _first_rule([(F.col("v_id").isNull(), "null_key"), (long_text, "too_long")]))
+
+
+def typed_videos(ruled: DataFrame, parent: Sequence[str] = ("id",)) -> DataFrame:
+    """The video elements that keep their rules, with the columns of the video table."""
+    return ruled.where(F.col("rule").isNull()).select(
+        *parent, F.col("v_id").alias("video_id"), F.col("v_name").alias("name"), F.col("v_site").alias("site"),
         F.col("v_size").cast("int").alias("size"), F.col("v_type").alias("type"),
         F.col("v_official").alias("official"),
         leading_date("v_published_at", "video published_at").alias("published_at"),
         F.col("v_key").alias("key"), F.col("v_iso_639_1").alias("iso_639_1"))
-    per_pair = first_by_order(typed, ["id", "video_id"],
-                              ["name", "site", "size", "type", "official", "published_at", "key", "iso_639_1"])
+
+
+def fact_videos(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
+    """One row per video id: the video's lowest movie wins, other movies' pairs are
+    rejected as conflicts, also if the video is already stored under another one."""
+    table = "fact_videos"
+    ruled = ruled_videos(valid_documents(docs))
+    bad = _refused_elements(ruled, scope, table, "v_id")
+    per_pair = first_by_order(typed_videos(ruled), ["id", "video_id"], VIDEO_ORDER)
     kept, orphans = _in_scope(per_pair, scope, table, "video_id")
     holders = stored.select("video_id", F.col("movie_id").alias("holder"))
     elsewhere = kept.join(holders, "video_id").where(F.col("id") != F.col("holder"))
@@ -280,7 +301,7 @@ def fact_videos(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOut
     chosen = first_by_order(kept, ["video_id"], ["id"])
     # Matching on the pair spreads a video that very many movies claim.
     unchosen = kept.join(chosen.select("video_id", "id"), ["video_id", "id"], "left_anti")
-    conflicts = _rejects(unchosen.select("id", "video_id").unionAll(elsewhere.select("id", "video_id")),
+    conflicts = rejects(unchosen.select("id", "video_id").unionAll(elsewhere.select("id", "video_id")),
                          table, "video_conflict", "id", "video_id")
     rows = chosen.withColumn("movie_id", F.col("id").cast("int"))
     return LoadOutput(table, rows, bad.unionByName(orphans).unionByName(conflicts), staged=(ruled,))
@@ -292,51 +313,56 @@ CREW_FIELDS = ["credit_id", "gender", "known_for_department", "name", "original_
                "profile_path", "department", "job"]
 
 
-def fact_credits_cast(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
-    """One row per (movie, credit id) of cast; over-long names and characters become
-    null (never truncated); new ids above the stored maximum."""
-    table = "fact_credits_cast"
-    elems = explode_fields(valid_documents(docs), ["id"], "credits.cast", CAST_FIELDS)
-    nulls = _rejects(elems.where(F.col("credit_id").isNull()), table, "null_key")
+CAST_ORDER = ["cast_id", "character_name", "name", "original_name", "known_for_department", "popularity", "profile_path"]
+CREW_ORDER = ["gender", "known_for_department", "name", "original_name", "popularity", "profile_path", "department", "job"]
+
+
+def typed_cast(elems: DataFrame, parent: Sequence[str] = ("id",)) -> DataFrame:
+    """Cast elements with a key, with the columns of the cast table; over-long names and characters become null."""
     limit = m.FACT_CREDITS_CAST.max_length["name"]
-    typed = elems.where(F.col("credit_id").isNotNull()).select(
-        "id", "credit_id", F.col("cast_id").cast("int").alias("cast_id"),
+    return elems.where(F.col("credit_id").isNotNull()).select(
+        *parent, "credit_id", F.col("cast_id").cast("int").alias("cast_id"),
         null_if_too_long("character", limit).alias("character_name"),
         null_if_too_long("name", limit).alias("name"),
         null_if_too_long("original_name", limit).alias("original_name"),
         "known_for_department", F.col("popularity").cast("float").alias("popularity"), "profile_path")
-    order = ["cast_id", "character_name", "name", "original_name", "known_for_department", "popularity",
-             "profile_path"]
-    per_credit = first_by_order(typed, ["id", "credit_id"], order)
-    kept, orphans = _in_scope(per_credit, scope, table, "credit_id")
-    kept = kept.withColumn("movie_id", F.col("id").cast("int")).drop("id")
-    fresh = new_keys(kept, stored, ["movie_id", "credit_id"])
-    return LoadOutput(table, fresh, nulls.unionByName(orphans), staged=(elems,),
-                      id_start=max_value(stored, "id"))
 
 
-def fact_credits_crew(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
-    """One row per (movie, credit id) of crew; rows with over-long values are rejected,
-    never altered; new ids above the stored maximum."""
-    table = "fact_credits_crew"
-    elems = explode_fields(valid_documents(docs), ["id"], "credits.crew", CREW_FIELDS)
-    limits = m.FACT_CREDITS_CREW.max_length
-    long_text = None
-    for name, limit in limits.items():
-        cond = too_long(name, limit)
-        long_text = cond if long_text is None else long_text | cond
-    ruled = elems.withColumn("rule", _first_rule([(F.col("credit_id").isNull(), "null_key"),
-                                                  (long_text, "too_long")]))
-    bad = _rejects(ruled.where(F.col("rule").isNotNull()), table, F.col("rule"), "id", "credit_id")
-    typed = ruled.where(F.col("rule").isNull()).select(
-        "id", "credit_id", F.col("gender").cast("int").alias("gender"), "known_for_department", "name",
+def ruled_crew(docs: DataFrame, parent: Sequence[str] = ("id",)) -> DataFrame:
+    """Crew elements of valid documents with the first rule of their own that they break."""
+    elems = explode_fields(docs, parent, "credits.crew", CREW_FIELDS)
+    long_text = reduce(or_, [too_long(name, limit) for name, limit in m.FACT_CREDITS_CREW.max_length.items()])
+    return elems.withColumn("rule", _first_rule([(F.col("credit_id").isNull(), "null_key"), (long_text, "too_long")]))
+
+
+def typed_crew(ruled: DataFrame, parent: Sequence[str] = ("id",)) -> DataFrame:
+    """The crew elements that keep their rules, with the columns of the crew table."""
+    return ruled.where(F.col("rule").isNull()).select(
+        *parent, "credit_id", F.col("gender").cast("int").alias("gender"), "known_for_department", "name",
         "original_name", F.col("popularity").cast("float").alias("popularity"), "profile_path",
         "department", "job")
-    order = ["gender", "known_for_department", "name", "original_name", "popularity", "profile_path",
-             "department", "job"]
-    per_credit = first_by_order(typed, ["id", "credit_id"], order)
-    kept, orphans = _in_scope(per_credit, scope, table, "credit_id")
+
+
+def _credits(table: str, typed: DataFrame, order: list[str], refused: DataFrame, staged: DataFrame, scope: DataFrame,
+             stored: DataFrame) -> LoadOutput:
+    """One row per (movie, credit id) not stored yet; new ids above the stored maximum."""
+    kept, orphans = _in_scope(first_by_order(typed, ["id", "credit_id"], order), scope, table, "credit_id")
     kept = kept.withColumn("movie_id", F.col("id").cast("int")).drop("id")
     fresh = new_keys(kept, stored, ["movie_id", "credit_id"])
-    return LoadOutput(table, fresh, bad.unionByName(orphans), staged=(ruled,),
-                      id_start=max_value(stored, "id"))
+    return LoadOutput(table, fresh, refused.unionByName(orphans), staged=(staged,), id_start=max_value(stored, "id"))
+
+
+def fact_credits_cast(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
+    """One row per (movie, credit id) of cast; over-long names and characters become
+    null (never truncated)."""
+    elems = explode_fields(valid_documents(docs), ["id"], "credits.cast", CAST_FIELDS)
+    nulls = rejects(elems.where(F.col("credit_id").isNull()), "fact_credits_cast", "null_key")
+    return _credits("fact_credits_cast", typed_cast(elems), CAST_ORDER, nulls, elems, scope, stored)
+
+
+def fact_credits_crew(docs: DataFrame, scope: DataFrame, stored: DataFrame) -> LoadOutput:
+    """One row per (movie, credit id) of crew; rows with over-long values are rejected,
+    never altered."""
+    ruled = ruled_crew(valid_documents(docs))
+    bad = _refused_elements(ruled, scope, "fact_credits_crew", "credit_id")
+    return _credits("fact_credits_crew", typed_crew(ruled), CREW_ORDER, bad, ruled, scope, stored)

@@ -163,9 +163,9 @@ def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str | None = No
     return warehouse
 
 
-def job_warehouse(spark: SparkSession, tables_dir: str) -> ParquetWarehouse:
+def job_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse") -> ParquetWarehouse:
     """The warehouse that jobs append to, kept in the state folder between runs."""
-    warehouse = ParquetWarehouse(spark, state_path(spark, "warehouse"))
+    warehouse = ParquetWarehouse(spark, state_path(spark, name))
     return seeded_warehouse(spark, tables_dir, warehouse.root) if warehouse.log().isEmpty() else warehouse
 
 
@@ -258,13 +258,23 @@ LOADED_BEFORE = {"fact_movie_language": {"dim_language", "fact_movies"},
                                  {"fact_movies"})}
 
 
+#: Links to dimensions: the dimension, the column that holds its id, and the key that documents have for it.
+LINKED_KEYS = {"fact_movie_language": ("dim_language", "language_id", "iso_639_1"),
+               "fact_production_companies": ("dim_production_companies", "company_id", "name")}
+
+
 def load_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Append the batch to one table of the warehouse, after the tables it refers to, and
-    return the rows that the batch added.  What was refused is kept beside the warehouse."""
+    return the rows that the batch added; links also show the key of their dimension, which
+    is not stored with them.  What was refused is kept beside the warehouse."""
     warehouse, batch = job_warehouse(spark, tables_dir), batch_name(spark, tables_dir)
     only = frozenset({table} | LOADED_BEFORE.get(table, set()))
     run_star_schema(warehouse, movie_docs(spark, tables_dir), batch, only=only)
-    return warehouse.read_batch(table, batch)
+    rows = warehouse.read_batch(table, batch)
+    if table not in LINKED_KEYS:
+        return rows
+    dimension, link, key = LINKED_KEYS[table]
+    return rows.join(warehouse.read(dimension).select(F.col("id").alias(link), key), link).select(*rows.columns, key)
 
 
 def load_fact_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
