@@ -10,14 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import (batch_checks, catalog_reports, collaboration_graph, daily_loads, discovery,
-                             estimates, fetch_history, raw_intake, rating_model, star_schema)
+from reelhouse.plans import (batch_checks, catalog_reports, collaboration_graph, company_merge, crawl, daily_loads, discovery,
+                             estimates, fetch_history, movie_documents, raw_intake, rating_model, search_index, star_schema)
 from reelhouse.streaming import jobs as streaming_jobs
+from reelhouse.streaming import warehouse as streamed_warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [catalog_reports, fetch_history, batch_checks, star_schema, raw_intake, discovery, estimates,
-            collaboration_graph, rating_model, daily_loads, streaming_jobs]
+            collaboration_graph, rating_model, daily_loads, company_merge, crawl, movie_documents, search_index,
+            streaming_jobs, streamed_warehouse]
 
 
 def _is_job(fn) -> bool:

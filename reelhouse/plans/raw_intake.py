@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reelhouse.operators.latest import current_movies
+from reelhouse.plans import star_model as m
 from reelhouse.plans import star_schema as ss
 from reelhouse.session import state_path
 from reelhouse.sources import raw_zone
@@ -20,6 +21,10 @@ from reelhouse.sources.tables import movie_docs, raw_files
 from reelhouse.sources.warehouse import new_attempt
 
 
+#: Landed documents in one file, which is later read whole.
+DOCUMENTS_PER_FILE = 2000
+
+
 def parsed_summary(files: DataFrame) -> DataFrame:
     """Accepted documents: path, line, id, title, runtime, release date text, genre ids in
     array order and the number of cast elements."""
@@ -67,7 +72,8 @@ def land_documents(spark: SparkSession, docs: DataFrame, files: DataFrame, landi
     latest = current_movies(docs, *columns)
     pending = latest.join(landed_ids(spark, files, landing_dir), "id", "left_anti")
     staged = pending.checkpoint(eager=True)
-    staged.write.mode("append").option("ignoreNullFields", "false").json(landing_dir)
+    (staged.write.mode("append").option("ignoreNullFields", "false").option("maxRecordsPerFile", DOCUMENTS_PER_FILE)
+     .json(landing_dir))
     return staged.select("id", "source_file", "fetched_at")
 
 
@@ -77,26 +83,36 @@ def land_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_documents(spark, movie_docs(spark, tables_dir), raw_files(spark, tables_dir), landing)
 
 
+def files_batch(files: DataFrame) -> str:
+    """The load batch of a listing of raw files: the same for the same files, whatever their order."""
+    digest = files.agg(F.coalesce(F.bit_xor(F.xxhash64("path", F.unix_micros("modified_at"), F.length("body"))), F.lit(0))).first()[0]
+    return f"raw-{digest % (1 << 64):016x}"
+
+
 def load_raw_zone(spark: SparkSession, files: DataFrame, warehouse, batch_id: str,
                   guard: bool = False) -> DataFrame:
-    """Parse the raw zone once into a staged Parquet batch, quarantine rejected units, and
-    run the twelve loads on the staged documents.  With ``guard`` the shape guard over
-    every readable document (rejected ones included) decides which loads to skip;
-    without it each load runs on the accepted documents, whose declared schema always
-    has the right shape."""
+    """Run the twelve loads on the accepted documents of the raw zone.
+
+    Files are parsed once; the parsed units are kept beside the warehouse, refused ones with
+    the reason, so that they can be looked into.  A batch that all tables have already is
+    not parsed again.  With ``guard`` the shape guard over every readable document (rejected
+    ones included) decides which loads to skip; without it each load runs on the accepted
+    documents, whose declared schema always has the right shape."""
+    if len(warehouse.committed_tables(batch_id)) == len(m.LOAD_ORDER):
+        return spark.createDataFrame([(spec.name, "loaded", 0) for spec in m.LOAD_ORDER], RAW_REPORT_SCHEMA)
     skip = frozenset()
     if guard:
         skip = frozenset(r["field"] for r in raw_zone.shape_guard(files).collect() if r["status"] == "skip")
-    attempt = f"{warehouse.root}/_raw/{batch_id}/{new_attempt()}"
-    raw_zone.quarantined_units(files).write.mode("errorifexists").parquet(f"{attempt}/quarantine")
-    raw_zone.documents_as_batch(files).write.mode("errorifexists").parquet(f"{attempt}/documents")
-    docs = spark.read.parquet(f"{attempt}/documents")
-    report = ss.run_star_schema(warehouse, docs, batch_id, skip_paths=skip)
-    return spark.createDataFrame([(t, s, n) for t, s, n, _ in report],
-                                 "table_name string, status string, inserted bigint")
+    units = f"{warehouse.root}/_raw/{batch_id}/{new_attempt()}"
+    raw_zone.classified_units(files).select("path", "line", "modified_at", "reason", "doc").write.mode("errorifexists").parquet(units)
+    report = ss.run_star_schema(warehouse, raw_zone.documents_as_batch(spark.read.parquet(units)), batch_id, skip_paths=skip)
+    return spark.createDataFrame([(t, s, n) for t, s, n, _ in report], RAW_REPORT_SCHEMA)
+
+
+RAW_REPORT_SCHEMA = "table_name string, status string, inserted bigint"
 
 
 def load_raw_zone_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole load from the raw landing zone into the stored warehouse."""
-    warehouse = ss.seeded_warehouse(spark, tables_dir)
-    return load_raw_zone(spark, raw_files(spark, tables_dir), warehouse, "raw-1")
+    files = raw_files(spark, tables_dir)
+    return load_raw_zone(spark, files, ss.job_warehouse(spark, tables_dir, "raw-warehouse"), files_batch(files))

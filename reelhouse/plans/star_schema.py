@@ -56,9 +56,10 @@ def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 @dataclass
 class _Batch:
-    """The state one table load sees: the documents, and a reader of the current tables
-    that either includes the batch being loaded or leaves it out."""
+    """The state one table load sees: the documents, those that movies are taken from, and a
+    reader of the current tables that either includes the batch being loaded or leaves it out."""
     docs: DataFrame
+    movies: DataFrame
     read: Callable[[str, bool], DataFrame]
 
 
@@ -81,7 +82,7 @@ def build_load(table: str, batch: _Batch) -> loads.LoadOutput:
     if table == "dim_production_companies":
         return loads.dim_production_companies(docs, before(table))
     if table == "fact_movies":
-        return loads.fact_movies(docs, before(table))
+        return loads.fact_movies(batch.movies, before(table))
     scope = loads.movie_scope(current("fact_movies"))
     if table == "fact_movie_language":
         return loads.fact_movie_language(docs, scope, current("dim_language"), before(table))
@@ -118,16 +119,18 @@ class LoadStopped(RuntimeError):
 def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
                     stop_before_commit: str | None = None,
                     skip_paths: frozenset[str] = frozenset(),
-                    only: frozenset[str] | None = None) -> list[tuple[str, str, int, int]]:
+                    only: frozenset[str] | None = None,
+                    movies: DataFrame | None = None) -> list[tuple[str, str, int, int]]:
     """Append one batch of documents to all twelve tables and report per table.
 
     A load whose nested array is missing or mistyped in the batch's schema, or listed
     in ``skip_paths`` (for example by the raw-zone shape guard), is reported as
     ``skipped``.  ``stop_before_commit`` names a table whose batch is written but not
     committed, after which the run stops, as a crash between the two steps would.
-    ``only`` restricts the run to some tables.
+    ``only`` restricts the run to some tables.  ``movies`` are the documents that movies are
+    taken from, where not every document may bring one.
     """
-    batch = _Batch(docs, lambda name, before: warehouse.read(name, batch_id if before else None))
+    batch = _Batch(docs, docs if movies is None else movies, lambda name, before: warehouse.read(name, batch_id if before else None))
     done = warehouse.committed_tables(batch_id)
     report = []
     for spec in m.LOAD_ORDER:
@@ -183,6 +186,13 @@ def batch_name(spark: SparkSession, tables_dir: str) -> str:
     return f"batch-{files.agg(F.coalesce(F.bit_xor('file'), F.lit(0))).first()[0] % (1 << 64):016x}"
 
 
+def loaded_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse") -> ParquetWarehouse:
+    """The job warehouse with the input's documents loaded."""
+    warehouse = job_warehouse(spark, tables_dir, name)
+    run_star_schema(warehouse, movie_docs(spark, tables_dir), batch_name(spark, tables_dir))
+    return warehouse
+
+
 def _report_frame(spark: SparkSession, report) -> DataFrame:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

@@ -170,9 +170,14 @@ def classified_units(files: DataFrame) -> DataFrame:
 def parsed_documents(files: DataFrame) -> DataFrame:
     """Accepted documents with every declared field, plus ``path``, ``line`` (1 for a
     ``.json`` file) and ``modified_at``."""
-    accepted = classified_units(files).where(F.col("reason").isNull())
-    return accepted.select("path", F.greatest(F.col("line"), F.lit(1)).cast("int").alias("line"), "modified_at",
-                           *[F.col(f"doc.{f.name}").alias(f.name) for f in DOCUMENT_SCHEMA.fields])
+    return accepted_documents(classified_units(files))
+
+
+def accepted_documents(units: DataFrame) -> DataFrame:
+    """``parsed_documents`` of classified units."""
+    return units.where(F.col("reason").isNull()).select(
+        "path", F.greatest(F.col("line"), F.lit(1)).cast("int").alias("line"), "modified_at",
+        *[F.col(f"doc.{f.name}").alias(f.name) for f in DOCUMENT_SCHEMA.fields])
 
 
 def quarantined_units(files: DataFrame) -> DataFrame:
@@ -180,13 +185,12 @@ def quarantined_units(files: DataFrame) -> DataFrame:
     return classified_units(files).where(F.col("reason").isNotNull()).select("path", "line", "reason")
 
 
-def documents_as_batch(files: DataFrame) -> DataFrame:
-    """Accepted documents shaped like fetched documents: fetched and landed at the file's
-    modification time, with the file path as ``source_file``."""
-    docs = parsed_documents(files)
-    return docs.select(*[f.name for f in DOCUMENT_SCHEMA.fields],
-                       F.col("path").alias("source_file"), F.col("modified_at").alias("fetched_at"),
-                       F.col("modified_at").alias("landed_at"))
+def documents_as_batch(units: DataFrame) -> DataFrame:
+    """Accepted documents of classified units, shaped like fetched documents: fetched and
+    landed at the file's modification time, with the file path as ``source_file``."""
+    return accepted_documents(units).select(
+        *[f.name for f in DOCUMENT_SCHEMA.fields], F.col("path").alias("source_file"),
+        F.col("modified_at").alias("fetched_at"), F.col("modified_at").alias("landed_at"))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -210,3 +210,8 @@ class ParquetWarehouse:
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
+
+    def row_counts(self) -> DataFrame:
+        """``(table_name, total_rows)`` of all tables."""
+        return union_all([self.read(table).agg(F.count("*").alias("total_rows")).select(F.lit(table).alias("table_name"), "total_rows")
+                          for table in TABLES])
