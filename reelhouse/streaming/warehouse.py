@@ -17,6 +17,33 @@ from reelhouse.sources.warehouse import ParquetWarehouse
 from reelhouse.streaming.sinks import BatchFolderSink, run_until_caught_up, stream_table
 
 
+STREAM_LOAD_WAREHOUSE_SQL = """WITH d AS (SELECT * FROM movie_docs WHERE id IS NOT NULL),
+m AS (SELECT movie_id AS id FROM wh_movies UNION SELECT id FROM d WHERE title IS NOT NULL AND runtime IS NOT NULL
+  AND NOT coalesce(length(title) > 255 OR length(homepage) > 255 OR length(poster_path) > 255 OR length(backdrop_path) > 255
+                   OR length(imdb_id) > 20 OR length(original_language) > 10, false)),
+l AS (SELECT id, unnest(spoken_languages).iso_639_1 AS k FROM d), g AS (SELECT id, unnest(genres).id AS k FROM d),
+c AS (SELECT id, unnest(production_companies).name AS k FROM d), r AS (SELECT id, unnest(reviews.results).id AS k FROM d),
+v AS (SELECT id, unnest(videos.results) AS e FROM d), a AS (SELECT id, unnest(credits."cast").credit_id AS k FROM d),
+w AS (SELECT id, unnest(credits.crew) AS e FROM d),
+companies AS (SELECT name FROM wh_companies UNION ALL SELECT DISTINCT k FROM c WHERE k IS NOT NULL AND k NOT IN (SELECT name FROM wh_companies))
+SELECT 'dim_language' AS table_name, (SELECT count(*) FROM (SELECT iso_639_1 FROM wh_languages UNION SELECT k FROM l WHERE k IS NOT NULL)) AS total_rows
+UNION ALL SELECT 'dim_genre', (SELECT count(*) FROM (SELECT id FROM wh_genres UNION SELECT k FROM g WHERE k IS NOT NULL))
+UNION ALL SELECT 'dim_reviews', (SELECT count(DISTINCT k) FROM r)
+UNION ALL SELECT 'dim_production_companies', (SELECT count(*) FROM companies)
+UNION ALL SELECT 'fact_movies', (SELECT count(*) FROM m)
+UNION ALL SELECT 'fact_movie_language', (SELECT count(*) FROM (SELECT DISTINCT id, k FROM l SEMI JOIN m USING (id) WHERE k IS NOT NULL))
+UNION ALL SELECT 'fact_movie_genre', (SELECT count(*) FROM wh_movie_genre) + (SELECT count(*) FROM (
+  SELECT id, k FROM g SEMI JOIN m USING (id) WHERE k IS NOT NULL EXCEPT SELECT movie_id, genre_id FROM wh_movie_genre))
+UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM (SELECT DISTINCT id, k FROM r SEMI JOIN m USING (id) WHERE k IS NOT NULL))
+UNION ALL SELECT 'fact_production_companies', (SELECT count(*) FROM (SELECT DISTINCT id, k FROM c SEMI JOIN m USING (id)) JOIN companies ON k = name)
+UNION ALL SELECT 'fact_videos', (SELECT count(DISTINCT e.id) FROM v SEMI JOIN m USING (id) WHERE NOT coalesce(length(e.id) > 255
+  OR length(e.name) > 255 OR length(e.site) > 100 OR length(e.type) > 100 OR length(e.key) > 100 OR length(e.iso_639_1) > 10, false))
+UNION ALL SELECT 'fact_credits_cast', (SELECT count(*) FROM (SELECT DISTINCT id, k FROM a SEMI JOIN m USING (id) WHERE k IS NOT NULL))
+UNION ALL SELECT 'fact_credits_crew', (SELECT count(*) FROM (SELECT DISTINCT id, e.credit_id FROM w SEMI JOIN m USING (id) WHERE e.credit_id IS NOT NULL
+  AND NOT coalesce(length(e.credit_id) > 100 OR length(e.known_for_department) > 100 OR length(e.name) > 255 OR length(e.original_name) > 255
+                   OR length(e.profile_path) > 255 OR length(e.department) > 100 OR length(e.job) > 100, false)))"""
+
+
 def first_acceptable(docs: DataFrame) -> DataFrame:
     """Each movie's first arriving document that keeps the movie rules; the latest fetched one among equals."""
     columns = [*loads.MOVIE_SOURCE_COLUMNS, "source_file", "fetched_at"]
