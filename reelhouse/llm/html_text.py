@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.tokenizing import slices
 from reelhouse.sources.tables import read_table
 
 #: Pages with marked main text to learn from at most.
@@ -109,7 +110,9 @@ def page_tokens(html: str) -> Iterator[Token]:
                     top = top.parent
                 names = " ".join(x.strip("\"'") for x in _NAMES.findall(found["names"]))
                 named = None if tag in AROUND else ASIDE_NAMES.search(names)
-                top = Element(tag, top, f"in <{tag}>" if tag in ASIDE else f"in {named[0].strip().lower()}" if named else "")
+                why = f"in <{tag}>" if tag in ASIDE else f"in {named[0].strip().lower()}" if named else ""
+                # A header inside the main text holds its headline, not the page's.
+                top = Element(tag, top, "" if top.inside and "header" in why else why)
                 elements.append(top)
             parts.append((top, found["close"] + tag, "" if tag in INLINE - {"br"} else " " if tag == "br" else "\n", 0))
     settle_asides(elements)
@@ -143,6 +146,8 @@ def main_text(html: str | None, scores: dict[str, float]) -> str:
     tokens = list(page_tokens(html or ""))
     best, first, last, total, start = 0.0, 0, 0, 0.0, 0
     for i, t in enumerate(tokens):
+        if t.aside and t.inside:
+            continue  # left out in any case, so it must not cut off what stands before it
         if t.kind.startswith("<"):
             total += scores.get(t.kind, NEW_TAG)
         else:
@@ -160,8 +165,8 @@ def extract_main_text(pages: DataFrame, scores: dict[str, float]) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at, stop in slices(batch.column("html")):
+                part = batch.slice(at, stop - at)
                 texts = [main_text(html, scores) for html in part.column("html").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()),
                                                   pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])

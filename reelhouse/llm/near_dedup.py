@@ -1,26 +1,26 @@
 """Near duplicates by order MinHash.
 
-A text is a sequence of overlapping five-word shingles; repeated shingles are numbered.
-For each of several random orders, the sketch takes the few smallest shingles and keeps
-them as they follow each other in the text.  Two texts share such a piece of their
-sketches only if they have those shingles in common and in the same order, so the sketch
-responds to edits and moves, not just to the choice of words.
+A text is a sequence of words and of the overlapping three-word shingles in it; repeated
+shingles are numbered.  For each of several random orders, the sketch takes the few smallest
+shingles and keeps them as they follow each other in the text.  Two texts share such a piece
+of their sketches only if they have those shingles in common and in the same order, so the
+sketch responds to edits and moves, not just to the choice of words.
 
 Texts that share a piece become candidates and are verified: a banded alignment counts
-the shingles that both have in the same order.  Candidates are first compared with one
-leader of their bucket, and those unlike it with a few more, not with each other.  This
-connects most of each group.  What is left are buckets that hold several groups: there,
-texts of different groups are compared with each other, so that no link between groups is
-missed and none is looked for within a group.
-Short texts have too few shingles for all this to find every pair.  Up to nine shingles,
-similar texts mostly differ in one shingle that only one of them has; such pairs are
-looked up exactly, by the other's whole sequence.  Sketches of other short texts have more pieces.
+the words that both have in the same order, so a changed word costs one word.  Candidates
+are first compared with one leader of their bucket, and those unlike it with a few more, not
+with each other.  This connects most of each group.  What is left are buckets that hold
+several groups: there, texts of different groups are compared with each other, so that no
+link between groups is missed and none is looked for within a group.
+Short texts have too few shingles for all this to find every pair, and their sketches have
+shorter pieces.  Up to 17 words, similar texts mostly differ in one word; such pairs are
+found exactly, by what remains of both without it.
 
 Two fingerprints of all shingles first rule out pairs that are not similar, so that neither
 passages which many texts quote nor large families of looser variants cause alignments.
 One estimates the similarity of texts of any length.  The other notes for each of 1024 bins
 whether an odd number of shingles falls into it: two texts differ in at least as many
-shingles as bins, which rules out pairs of short texts just below the threshold without error.
+shingles as bins, which tells short texts apart.
 """
 
 from __future__ import annotations
@@ -42,20 +42,23 @@ from reelhouse.llm.words import Words, plain_words
 from reelhouse.operators.components import connected_components
 from reelhouse.sources.tables import read_table
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS = 3
+#: The least share of words in common and in order.
 SIMILARITY = 0.8
-#: Pieces of a sketch, and shingles in each.  At a similarity of 0.8, 997 pairs of 1000 share a piece.
-PIECES, PIECE_SHINGLES = 16, 5
-#: Texts of at most so many shingles need this many pieces for it.
-SHORT, SHORT_PIECES = 50, 24
-#: Sizes of texts that are looked up by all their shingles but one.
-LOOKED_UP = range(5, 10)
+#: Pieces of a sketch, and shingles in each.  Texts of 100 words that differ in six share a piece in 99 cases of 100.
+PIECES, PIECE_SHINGLES = 20, 4
+#: Texts of at most so many shingles have sketches of more and shorter pieces.
+SHORT, SHORT_PIECES, SHORT_PIECE_SHINGLES = 62, 24, 3
+#: From this size on they also have those of longer texts, which may be a quarter longer.
+ALSO_LONG = int(SIMILARITY * SHORT) - SHINGLE_WORDS
+#: Texts of at most so many words are looked up by all their words but one.
+LOOKED_UP = 17
 #: Leaders of a bucket in each round of comparisons.
 LEADERS = (1, 8)
-#: Fingerprints of texts with a similarity of 0.8 differ in 39 of 256 bits on average; this is 4.5 deviations more.
-MOST_BITS = 65
-#: Texts of the least similarity differ in this share of their shingles, both texts' counted.
-DIFFERING = (1 - SIMILARITY) / (1 + SIMILARITY)
+#: Fingerprints of texts that share half of their shingles differ in 69 of 256 bits on average; this is 4.5 deviations more.
+MOST_BITS = 101
+#: Where a ninth of all words differ, at most so many of the shingles do unless every change adds a word.
+DIFFERING = 0.45
 BINS = 1024
 
 _ODD = np.random.default_rng(5).integers(1 << 62, size=SHORT_PIECES + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -68,12 +71,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def shingles(texts: pa.Array) -> list[np.ndarray]:
-    """The numbered shingles of each text in order, as 64-bit values.
+def word_values(texts: pa.Array) -> list[np.ndarray]:
+    """The words of each text in order, as 64-bit values.
 
     Words are lower-cased and stripped of punctuation; in scripts without spaces each
-    character is a word.  A text of fewer than five words is one shingle; one without
-    words has none."""
+    character is a word."""
     words = Words(texts)
     if not len(words.data):
         return [np.zeros(0, np.uint64)] * len(texts)
@@ -82,89 +84,97 @@ def shingles(texts: pa.Array) -> list[np.ndarray]:
     value = pd.util.hash_array(plain.to_numpy(zero_copy_only=False), categorize=False)
     value[pc.equal(plain, "").to_numpy(zero_copy_only=False)] = 0
     sequence = value[words.coded.indices.to_numpy()]
-    result = []
-    for first, last in zip(words.first[:-1], words.first[1:]):
-        of_text = sequence[first:last]
-        of_text = of_text[of_text != 0]
-        width = min(SHINGLE_WORDS, len(of_text))
-        count = len(of_text) - width + 1 if width else 0
-        found = np.zeros(count, np.uint64)
-        for i in range(width):
-            found += mix(of_text[i:i + count]) * _ODD[i]
-        order = np.argsort(found, kind="stable")
-        ordered = found[order]
-        new = np.append(True, ordered[1:] != ordered[:-1])[:count]
-        if not new.all():  # number the repeats of each shingle
-            at = np.arange(count)
-            found[order] += (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64) * _ODD[-1]
-        result.append(mix(found))
-    return result
-
-
-def sketch(found: np.ndarray) -> np.ndarray:
-    """One value per piece: its smallest shingles in text order."""
-    if not len(found):
-        return np.zeros(0, np.uint64)
-    count = SHORT_PIECES if len(found) <= SHORT else PIECES
+    return [(of_text := sequence[first:last])[of_text != 0] for first, last in zip(words.first[:-1], words.first[1:])]
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
+    """The numbered shingles of a sequence of words; fewer than three words are one shingle, none have none."""
+    words, width = words.astype(np.uint64, copy=False), min(SHINGLE_WORDS, len(words))
+    count = len(words) - width + 1 if width else 0
+    found = np.zeros(count, np.uint64)
+    for i in range(width):
+        found += mix(words[i:i + count]) * _ODD[i]
+    order = np.argsort(found, kind="stable")
+    ordered = found[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[:count]
+    if not new.all():  # number the repeats of each shingle
+        at = np.arange(count)
+        found[order] += (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64) * _ODD[-1]
+    return mix(found)
+
+
+def pieces(found: np.ndarray, count: int, size: int) -> np.ndarray:
+    """One value for each of ``count`` random orders: its ``size`` smallest shingles in text order."""
     ranks = found * _ODD[:count, None]
-    if len(found) > PIECE_SHINGLES:
-        chosen = np.sort(np.argpartition(ranks, PIECE_SHINGLES, axis=1)[:, :PIECE_SHINGLES], axis=1)
+    if len(found) > size:
+        chosen = np.sort(np.argpartition(ranks, size, axis=1)[:, :size], axis=1)
     else:
         chosen = np.broadcast_to(np.arange(len(found)), ranks.shape)
-    value = np.arange(count, dtype=np.uint64)
+    value = np.arange(count, dtype=np.uint64) + np.uint64(size << 8)
     for i in range(chosen.shape[1]):
         value = mix(value * _ODD[i] + found[chosen[:, i]])
     return value
 
 
-def sequence_values(sequences: np.ndarray) -> np.ndarray:
-    """One value for each row of shingles in order."""
-    value = np.zeros(len(sequences), np.uint64)
-    for column in sequences.T:
-        value = mix(value * _ODD[0] + column)
-    return value.view(np.int64)
-
-
-def whole_value(found: np.ndarray) -> int | None:
-    """The value by which a text that has one shingle more finds this one."""
-    return int(sequence_values(found[None])[0]) if len(found) + 1 in LOOKED_UP else None
+def all_but_one(words: np.ndarray) -> np.ndarray:
+    """One value for the words in order, and one for what remains without each of them."""
+    value = np.zeros(len(words) + 1, np.uint64)
+    for i, word in enumerate(mix(words)):
+        value = np.where(np.arange(len(words) + 1) == i, value, mix(value * _ODD[0] + word))
+    return value
 
 
-def shorter_values(found: np.ndarray) -> np.ndarray:
-    """The values of all texts that lack one shingle of this one."""
-    if len(found) not in LOOKED_UP:
-        return np.zeros(0, np.int64)
-    return sequence_values(np.stack([np.delete(found, i) for i in range(len(found))]))
+def sketch(words: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The values by which a text meets similar ones."""
+    parts = [np.zeros(0, np.uint64)]
+    if 0 < len(words) <= LOOKED_UP:
+        parts.append(all_but_one(words))
+    if 0 < len(found) <= SHORT:
+        parts.append(pieces(found, SHORT_PIECES, SHORT_PIECE_SHINGLES))
+    if len(found) >= ALSO_LONG:
+        parts.append(pieces(found, PIECES, PIECE_SHINGLES))
+    return np.unique(np.concatenate(parts))
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles in common and in the same order, as a share of all in either text.
+    """Words in common and in the same order, as a share of all in either text.
 
-    Exact from ``least`` up; lower similarities may come out as zero.  Only shingles whose
-    positions differ by no more than such a similarity allows are aligned."""
+    Lower similarities than ``least`` may come out as zero.  Shingles that both texts have
+    are aligned, unless their positions differ by more than such a similarity allows; words
+    between them count where they stand at the same distance."""
     total = len(a) + len(b)
     if min(len(a), len(b)) < least * max(len(a), len(b)) or not total:
         return 0.0
-    needed = least * total / (1 + least)
-    band = int(total - 2 * needed) + 1
-    short = min(len(a), len(b))
-    differs = np.flatnonzero(a[:short] != b[:short])
-    head = int(differs[0]) if len(differs) else short
-    rest = short - head
-    differs = np.flatnonzero(a[::-1][:rest] != b[::-1][:rest])
-    tail = int(differs[0]) if len(differs) else rest
-    a, b = a[head:len(a) - tail], b[head:len(b) - tail]
-    common, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    if len(a) == len(b) and (same := int((a == b).sum())) >= least * (total - same):
+        return same / (total - same)
+    band = int(total - 2 * least * total / (1 + least)) + 1
+    _, at_a, at_b = np.intersect1d(shingles(a), shingles(b), assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= band
     at_a, at_b = at_a[near], at_b[near]
-    if head + tail + len(at_a) < needed:
-        return 0.0
+    order = np.argsort(at_a)
+    at_a, at_b = at_a[order], at_b[order]
     # Numbered shingles are unique, so the longest common sequence is the longest run of rising positions.
     ends: list[int] = []
-    for position in at_b[np.argsort(at_a)].tolist():
+    last: list[int] = []
+    before: list[int] = []
+    for i, position in enumerate(at_b.tolist()):
         place = bisect_left(ends, position)
-        ends[place:place + 1] = [position]
-    same = head + tail + len(ends)
+        before.append(last[place - 1] if place else -1)
+        ends[place:place + 1], last[place:place + 1] = [position], [i]
+    chain, i = [], last[-1] if last else -1
+    while i >= 0:
+        chain.append(i)
+        i = before[i]
+    at_a, at_b = at_a[chain[::-1]], at_b[chain[::-1]]
+    # Stretches at one distance between the texts; the first and last go on to the ends.
+    starts = np.append(0, np.flatnonzero(np.diff(at_b - at_a)) + 1) if chain else np.zeros(0, int)
+    same, done_a, done_b = 0, 0, 0
+    for start, stop in zip(starts, [*starts[1:], len(chain)]):
+        shift = int(at_b[start] - at_a[start])
+        begin = max(int(at_a[start]) if start else 0, done_a, done_b - shift)
+        end = min(len(a), len(b) - shift) if stop == len(chain) else int(at_a[stop - 1]) + SHINGLE_WORDS
+        same += int((a[begin:end] == b[begin + shift:end + shift]).sum()) if end > begin else 0
+        done_a, done_b = max(done_a, end), max(done_b, end + shift)
     return same / (total - same)
 
 
@@ -184,45 +194,46 @@ def odd_bins(found: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``(row, doc, digest, size, bits, odd, pieces, whole, shorter)``: each row of ``docs`` numbered, with the sketch of its text."""
+    """``(row, doc, digest, size, words, bits, odd, pieces)``: each row of ``docs`` numbered, with the sketch of its text.
+
+    ``words`` has two bytes of each word's value, enough to align texts."""
     packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
                          F.coalesce("text", F.lit("")).alias("text"))
     longs = T.ArrayType(T.LongType())
-    schema = (packed.drop("text").schema.add("digest", T.BinaryType()).add("size", T.IntegerType())
-              .add("bits", longs).add("odd", longs).add("pieces", longs)
-              .add("whole", T.LongType()).add("shorter", longs))
+    schema = (packed.drop("text").schema.add("digest", T.BinaryType()).add("size", T.IntegerType()).add("words", T.BinaryType())
+              .add("bits", longs).add("odd", longs).add("pieces", longs))
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch.column("text")):
                 part = batch.slice(start, stop - start)
-                found = shingles(part.column("text"))
+                words = word_values(part.column("text"))
+                found = [shingles(x) for x in words]
                 digests = [mix(np.array([len(x), np.bitwise_xor.reduce(mix(x + np.arange(len(x), dtype=np.uint64))),
                                          np.add.reduce(mix(x * _ODD[0] + np.arange(len(x), dtype=np.uint64)))], np.uint64)).tobytes()
-                           if len(x) else text.encode() for x, text in zip(found, part.column("text").to_pylist())]
+                           if len(x) else text.encode() for x, text in zip(words, part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc"), pa.array(digests, pa.binary()), pa.array(map(len, found), pa.int32()),
+                    [part.column("row"), part.column("doc"), pa.array(digests, pa.binary()), pa.array(map(len, words), pa.int32()),
+                     pa.array([x.astype("<u2").tobytes() for x in words], pa.binary()),
                      pa.array([fingerprint(x) for x in found], pa.list_(pa.int64())),
                      pa.array([odd_bins(x) for x in found], pa.list_(pa.int64())),
-                     pa.array([sketch(x).view(np.int64) for x in found], pa.list_(pa.int64())),
-                     pa.array(map(whole_value, found), pa.int64()),
-                     pa.array([shorter_values(x) for x in found], pa.list_(pa.int64()))], schema.names)
+                     pa.array([sketch(*x).view(np.int64) for x in zip(words, found)], pa.list_(pa.int64()))], schema.names)
 
     return packed.mapInArrow(sketches, schema)
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``(row, leader)`` pairs whose texts reach ``SIMILARITY``; ``texts`` holds ``(row, text)``."""
+    """The ``(row, leader)`` pairs whose texts reach ``SIMILARITY``; ``texts`` holds ``(row, words)``."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column("text")):
-                part = batch.slice(start, stop - start)
-                both = zip(shingles(part.column("text")), shingles(part.column("leader_text")))
-                yield part.select(["row", "leader"]).filter(pa.array([similarity(a, b) >= SIMILARITY for a, b in both], pa.bool_()))
+            both = zip(batch.column("words"), batch.column("leader_words"))
+            similar = [similarity(*(np.frombuffer(x.as_buffer(), "<u2").astype(np.uint64) for x in pair)) >= SIMILARITY for pair in both]
+            yield batch.select(["row", "leader"]).filter(pa.array(similar, pa.bool_()))
 
-    of_leader = texts.select(F.col("row").alias("leader"), F.col("text").alias("leader_text"))
-    return pairs.join(texts, "row").join(of_leader, "leader").mapInArrow(align, "row bigint, leader bigint")
+    of_leader = texts.select(F.col("row").alias("leader"), F.col("words").alias("leader_words"))
+    return pairs.join(texts, "row").join(of_leader, "leader").select("row", "leader", "words", "leader_words").mapInArrow(
+        align, "row bigint, leader bigint")
 
 
 def may_be_similar() -> Column:
@@ -231,10 +242,9 @@ def may_be_similar() -> Column:
     def unlike(bits: str, words: int) -> Column:
         return sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(f"leader.{bits}")[i])) for i in range(words)), F.lit(0))
 
-    # Differences are whole numbers, so half a shingle more only makes up for rounding.
     return ((F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size"))
             & (unlike("bits", 4) <= MOST_BITS)
-            & (unlike("odd", BINS // 64) <= DIFFERING * (F.col("size") + F.col("leader.size")) + 0.5))
+            & (unlike("odd", BINS // 64) <= DIFFERING * (F.col("size") + F.col("leader.size"))))
 
 
 def bucket_pairs(members: DataFrame, leaders: DataFrame, wanted: Column) -> DataFrame:
@@ -251,21 +261,15 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return connected_components(members).withColumnRenamed("name", "row")
 
 
-def one_shingle_apart(sketched: DataFrame) -> DataFrame:
-    """The ``(row, leader)`` of short texts of which one has all shingles of the other and one more."""
-    wholes = sketched.where("whole is not null").select("whole", F.col("row").alias("other"))
-    return (sketched.select("row", F.explode("shorter").alias("whole")).join(wholes, "whole")
-            .select(F.greatest("row", "other").alias("row"), F.least("row", "other").alias("leader")))
-
-
-def similar_groups(sketched: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_groups(sketched: DataFrame) -> DataFrame:
     """``(row, component)`` for all rows with similar ones; ``sketched`` has a row per different text."""
     pieces = sketched.select("row", F.explode("pieces").alias("piece"))
     shared = pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
     # Only texts that share a piece take their fingerprints along.
     buckets = stage(pieces.join(shared, "piece", "left_semi").join(sketched.select("row", "size", "bits", "odd"), "row"), "near-buckets")
+    texts = stage(sketched.select("row", "words").join(buckets.select("row").distinct(), "row", "left_semi"), "near-texts")
     later = F.col("row") > F.col("leader.row")
-    links, left = stage(one_shingle_apart(sketched), "near-links"), buckets
+    links, left = sketched.sparkSession.createDataFrame([], "row bigint, leader bigint"), buckets
     for count in LEADERS:
         member = F.struct("row", "size", "bits", "odd")
         if count == 1:
@@ -299,8 +303,8 @@ def similar_groups(sketched: DataFrame, texts: DataFrame) -> DataFrame:
 def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with ``group_id`` and ``kept`` for its group of near duplicates.
 
-    Texts are near duplicates if they share 80 % of their five-word shingles in the same
-    order, directly or through others.  ``group_id`` is the doc_id of the one row of the
+    Texts are near duplicates if they share 80 % of their words in the same order, directly
+    or through others.  ``group_id`` is the doc_id of the one row of the
     group that is ``kept``, the first of the table; a text without duplicates is its own
     group.  Texts without words match only identical ones; null counts as empty.  Columns
     named group_id or kept are replaced, all others stay."""
@@ -308,9 +312,8 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = stage(sketch_documents(docs), "sketches")
     # Equal texts collapse first: one row stands for all copies.
     copies = stage(sketched.groupBy("digest").agg(
-        F.min(F.struct("row", "doc.doc_id", "size", "bits", "odd", "pieces", "whole", "shorter")).alias("one")), "different-texts")
-    texts = sketched.select("row", "doc.text")
-    groups = similar_groups(copies.select("one.*"), texts)
+        F.min(F.struct("row", "doc.doc_id", "size", "words", "bits", "odd", "pieces")).alias("one")), "different-texts")
+    groups = similar_groups(copies.select("one.*"))
     first = copies.select(F.col("one.row").alias("component"), F.col("one.doc_id").alias("group_id"))
     moved = groups.join(first, "component").select(F.col("row").alias("one_row"), "component", "group_id")
     heads = stage(copies.select("digest", F.col("one.row").alias("one_row"), F.col("one.doc_id").alias("own_id"))

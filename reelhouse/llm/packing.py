@@ -18,7 +18,6 @@ order of the documents, so that every stretch of sequences has the mix of its do
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,35 +49,32 @@ def piece_lengths(tokens: int) -> list[int]:
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Encode and cut every document; one row per piece, written to the shared folder.
 
-    Returns doc_id, start, length, doc_tokens, ids (binary, little-endian uint32), and
-    the piece's class ``fits`` with its number there: ``part`` and ``in_part``.  ``place``
-    numbers the pieces of all classes in a part.  With a column ``position``, parts and
-    places follow it; otherwise they follow the rows as they are read.  Null texts count as empty: they consist of ``end_id`` alone.  Rows that share a doc_id, or
-    have none, are separate documents.  Other columns are ignored."""
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, fits int, part int, in_part bigint, place bigint"
+    Returns doc_id, start, length, doc_tokens, ids (binary, little-endian uint32), the number
+    ``fits`` of such pieces in a sequence, and the piece's ``place`` in the ``part`` that a task
+    reads, with the document's ``position`` if ``docs`` has one.  Null texts count as empty:
+    they consist of ``end_id`` alone.  Rows that share a doc_id, or have none, are separate
+    documents.  Other columns are ignored."""
+    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, fits int, part int, place bigint, position bigint"
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = encoder(vocabulary).encode, TaskContext.get().partitionId(), Counter()
-        place = 0
+        encode, part, place = encoder(vocabulary).encode, TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, stop in slices(batch.column("text")):
                 ids, counts = with_end_ids(*encode(batch.column("text")[first:stop]), end_id)
                 raw, at, rows = ids.astype("<u4").tobytes(), 0, []
-                for doc_id, tokens in zip(batch.column("doc_id")[first:stop].to_pylist(), counts.tolist()):
+                for doc_id, position, tokens in zip(batch.column("doc_id")[first:stop].to_pylist(),
+                                                    batch.column("position")[first:stop].to_pylist(), counts.tolist()):
                     start = 0
                     for length in piece_lengths(tokens):
-                        fits = CAPACITY // length
-                        rows.append((doc_id, start, length, tokens, raw[4 * at:4 * (at + length)], fits, part, seen[fits], place))
-                        seen[fits] += 1
+                        rows.append((doc_id, start, length, tokens, raw[4 * at:4 * (at + length)], CAPACITY // length, part, place, position))
                         place += 1
                         start, at = start + length, at + length
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names = [c.split()[0] for c in schema.split(", ")]
     types = [{"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]] for c in schema.split(", ")]
-    if "position" in docs.columns:
-        docs = docs.repartitionByRange("position").sortWithinPartitions("position")
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    position = F.col("position") if "position" in docs.columns else F.lit(None)
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", position.cast("bigint").alias("position"))
     return stage(rows.mapInArrow(pieces, schema), "token-pieces")
 
 
@@ -96,10 +92,34 @@ def pack_leftovers(lengths: list[int]) -> list[tuple[int, int]]:
 
 
 def place_pieces(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset`` in place of their class columns.
+    """``pieces`` with ``sequence_id`` and ``offset`` in place of the columns that say where they come from.
 
     Sequences are filled without gaps from offset 0.  The number of ids in a sequence is
-    at most ``CAPACITY``."""
+    at most ``CAPACITY``.  Sequences follow the documents' positions, or the order in which
+    they were read.  The ids themselves are moved once, when all places are known."""
+    key = ["part", "place"]
+    places = placed_pieces(in_order(pieces.select(*key, "position", "start", "length", "fits")))
+    columns = [c for c in pieces.columns if c not in ("fits", "part", "place", "position")]
+    return pieces.select(*key, *columns).join(places, key).select(*columns, "sequence_id", "offset")
+
+
+def in_order(pieces: DataFrame) -> DataFrame:
+    """``(part, place, length, fits, range, in_range, in_part)``: pieces numbered along the order of their documents.
+
+    ``range`` counts stretches of that order, ``in_range`` the pieces of each, ``in_part``
+    those of the same class there."""
+    ranged = (pieces.repartitionByRange("position", "part", "place")
+              .select("part", "place", "length", "fits", "position", F.spark_partition_id().alias("range")))
+    ordered = Window.partitionBy("range").orderBy("position", "part", "place")
+    of_class = Window.partitionBy("range", "fits").orderBy("in_range")
+    return stage(stage(ranged, "piece-ranges").withColumn("in_range", F.row_number().over(ordered) - 1)
+                 .withColumn("in_part", F.row_number().over(of_class) - 1).drop("position"), "ordered-pieces")
+
+
+def placed_pieces(pieces: DataFrame) -> DataFrame:
+    """``(part, place, sequence_id, offset)`` of pieces that ``in_order`` has numbered."""
+    pieces = pieces.select(F.struct("part", "place").alias("key"), "length", "fits", F.col("range").alias("part"),
+                           F.col("in_range").alias("place"), "in_part")
     spark = pieces.sparkSession
     counts = pieces.groupBy("fits", "part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("fits").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -117,13 +137,12 @@ def place_pieces(pieces: DataFrame) -> DataFrame:
     heads = (numbered.where("bin < full and number = bin * fits").select("fits", "bin", "part", "place")
              .unionAll(spark.createDataFrame([(0, s, *at) for s, at in first.items()], "fits int, bin bigint, part int, place bigint")))
     ids = sequence_ids(heads)
-    columns = [c for c in pieces.columns if c not in ("fits", "part", "in_part", "place")]
     within = Window.partitionBy("fits", "bin").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     full = (numbered.where("bin < full").withColumn("offset", F.coalesce(F.sum("length").over(within), F.lit(0)))
-            .join(ids, ["fits", "bin"]).select(*columns, "sequence_id", "offset"))
+            .join(ids, ["fits", "bin"]).select("key.*", "sequence_id", "offset"))
     places = (spark.createDataFrame(placed, "fits int, number bigint, bin bigint, offset bigint")
               .join(ids.where("fits = 0").drop("fits"), "bin").drop("bin"))
-    rest = numbered.where("bin >= full").join(F.broadcast(places), ["fits", "number"]).select(*columns, "sequence_id", "offset")
+    rest = numbered.where("bin >= full").join(F.broadcast(places), ["fits", "number"]).select("key.*", "sequence_id", "offset")
     return full.unionAll(rest)
 
 

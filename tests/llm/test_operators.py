@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from reelhouse.llm import packing, quality, token_files, toxicity
 from reelhouse.llm.exact_dedup import lower_ascii, mark_equal_texts
 from reelhouse.llm.mixing import mix_sources
-from reelhouse.llm.near_dedup import mark_near_duplicates, shingles, similarity
+from reelhouse.llm.near_dedup import mark_near_duplicates, similarity, word_values
 from reelhouse.llm.neighbours import nearest_neighbours
 from reelhouse.llm.sharding import shuffle_into_shards
 from reelhouse.sources.tables import read_table
@@ -61,10 +61,10 @@ def test_variants_of_a_text_group_as_if_all_were_compared(spark):
     texts = []
     for _ in range(150):  # made-up variants of one text: few are similar to all others
         words = [f"word{i}" for i in range(150)]
-        for _ in range(draw.randrange(1, 5)):
+        for _ in range(draw.choice([2, 5, 8, 11, 40])):
             words[draw.randrange(150)] = f"other{draw.random()}"
         texts.append(" ".join(words))
-    found = shingles(pa.array(texts))
+    found = word_values(pa.array(texts))
     head = list(range(len(texts)))
     for i, j in combinations(range(len(texts)), 2):
         if head[i] != head[j] and similarity(found[i], found[j]) >= 0.8:
@@ -76,6 +76,19 @@ def test_variants_of_a_text_group_as_if_all_were_compared(spark):
     assert {r["doc_id"]: r["group_id"] for r in marked} == dict(enumerate(head))
 
 
+def test_changed_words_leave_a_text_in_its_group(spark):
+    draw, texts = random.Random(6), []
+    for i in range(60):  # made-up texts, each with a copy of which up to six words are replaced
+        words = [f"word{draw.randrange(5000)}" for _ in range(100)]
+        texts.append(" ".join(words))
+        for place in draw.sample(range(100), i % 6 + 1):
+            words[place] = f"other{place}"
+        texts.append(" ".join(words))
+    marked = mark_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)).collect()
+    groups = {r["doc_id"]: r["group_id"] for r in marked}
+    assert all(groups[i] == i for i in range(0, 120, 2)) and sum(groups[i] == i - 1 for i in range(1, 120, 2)) >= 57
+
+
 def test_short_texts_match_copies_without_a_word(spark):
     texts = []
     for n in range(5, 10):  # as many shingles, of made-up words

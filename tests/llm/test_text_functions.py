@@ -69,7 +69,7 @@ def test_matrix_rows_add_up_to_the_plan():
     assert abs(np.mean(large) - 250_000) < 200 and 300 < np.std(large) < 600
 
 
-def test_alignment_counts_common_shingles_in_order():
+def test_alignment_counts_common_words_in_order():
     draw = random.Random(2)
     for _ in range(100):
         a = draw.sample(range(1000), 60)
@@ -104,6 +104,33 @@ def test_main_text_is_found_inside_any_wrapper(wrapper, mark):
     assert html_text.main_text(page, scores) == "News\nOne long paragraph of text.\nAnd more."
 
 
+BOXES = ["<div class='share'><a href='/x'>Share this with all of your friends</a></div>", "<aside><p>See also this other story of the day</p></aside>",
+         "<div class='advert'><p>Buy the best shoes of the whole year</p></div>"]
+
+
+@pytest.mark.parametrize("box", BOXES)
+def test_boxes_inside_the_article_change_nothing(box):
+    parts = ["<header class='entry-header'><h1>News</h1></header>", "<p>Short.</p>", "<p>One long paragraph of text.</p>", "<p>And more.</p>"]
+    page = "<body><nav><a href='/'>Home</a></nav><header><h1>The Daily</h1></header><article>{}</article><footer>us</footer></body>"
+    scores = html_text.fit_scores([page.format("".join(parts))] * 3)
+    for place in range(len(parts) + 1):
+        text = html_text.main_text(page.format("".join([*parts[:place], box, *parts[place:]])), scores)
+        assert text == "News\nShort.\nOne long paragraph of text.\nAnd more."
+
+
+def test_the_scan_finds_the_best_of_all_regions():
+    draw = random.Random(7)
+    for _ in range(40):  # made-up pages of single-word blocks, with a score for each kind of block
+        kinds = [draw.choice(["p", "li", "td", "h2"]) for _ in range(12)]
+        page = "".join(f"<{k}>w{i}</{k}>" for i, k in enumerate(kinds))
+        scores = {f"in {k}": draw.uniform(-3, 3) for k in ("p", "li", "td", "h2")} | {f"<{s}{k}>": -0.1 for k in ("p", "li", "td", "h2") for s in ("", "/")}
+        value = [scores[f"in {k}"] for k in kinds]
+        totals = {(i, j): sum(value[i:j]) - 0.2 * (j - i - 1) for i in range(12) for j in range(i + 1, 13)}
+        best = max(totals, key=totals.get)
+        expected = [f"w{i}" for i in range(*best)] if totals[best] > 0 else []
+        assert html_text.main_text(page, scores).split() == expected
+
+
 def test_words_end_at_every_white_space():
     texts = ["a “b” – c’s\u00a0d\u2003 e ", "", " ქართული ენა აქ", "አማርኛ ቋንቋ", "日本 go。ไทย", "\u3000x\u3000", "y é\n z"]
     words = Words(pa.array(texts))
@@ -117,10 +144,10 @@ def test_words_end_at_every_white_space():
 def test_near_copies_are_similar_in_any_script(letters, space):
     draw = random.Random(4)
     words = ["".join(draw.choices(letters, k=5)) for _ in range(100)]  # made-up words
-    a, b = near_dedup.shingles(pa.array([space.join(words), space.join(words[:-3])]))
+    a, b = near_dedup.word_values(pa.array([space.join(words), space.join(words[:-3])]))
     assert len(a) > 90 and near_dedup.similarity(a, b) > 0.9
     quoted = " ".join(f'"{w}"' if i % 5 == 0 else w for i, w in enumerate(words))
-    a, b = near_dedup.shingles(pa.array([quoted, re.sub(r'"(\w+)"', r"“\1”", quoted)]))
+    a, b = near_dedup.word_values(pa.array([quoted, re.sub(r'"(\w+)"', r"“\1”", quoted)]))
     assert near_dedup.similarity(a, b) == 1
 
 
