@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from reelhouse.session import scratch_path
 
 
+#: Spark setting that deletes the shuffle files of a query when it has ended, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     This cuts the lineage: later steps read finished files, so a lost executor never
-    replays the work before them, and values that depend on row order are fixed."""
+    replays the work before them, and values that depend on row order are fixed.  From then
+    on the session frees the disk space of shuffles as soon as their query has ended."""
+    df.sparkSession.conf.set(FREE_SHUFFLES, "true")
     path = scratch_path(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
