@@ -74,29 +74,30 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def paths(word: str) -> Iterator[tuple[int, str, list[int], list[int]]]:
-    """For both directions: where the word may stray first, its letters, the nodes on its way, and its endings from each."""
+    """For both directions: where the word may stray first, its letters, the nodes on its way, and the sign of its ending from each."""
     for root, letters, first in zip(_ROOTS, (word, word[::-1]), (len(word) // 2, len(word) - len(word) // 2)):
-        nodes, endings, power = [root], [0], 1
-        for letter in letters:
-            nodes.append((nodes[-1] * _BASE + ord(letter)) % _PRIME)
-        for letter in reversed(letters):
-            endings.append((endings[-1] + ord(letter) * power) % _PRIME)
-            power = power * _BASE % _PRIME
-        yield first, letters, nodes, endings[::-1]
+        nodes, signs = [root], [0]
+        codes = list(map(ord, letters))
+        for code in codes:
+            nodes.append((nodes[-1] * _BASE + code) % _PRIME)
+        for code in reversed(codes):
+            signs.append((37 * signs[-1] + code) % 64)
+        yield first, letters, nodes, signs[::-1]
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
-    """``(node, letter, child, signs)``: the tries of all words and of all reversed words.
+    """``(node, letter, child, signs)``: the tries of all words and of all reversed words, from where words may stray.
 
     ``signs`` has the bits of all endings that follow the child."""
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = LEAST_LETTERS // 2
         for batch in batches:
             found: dict[tuple[int, str, int], int] = {}
             for word in batch.column("word").to_pylist():
-                for _, letters, nodes, endings in paths(word):
-                    for edge, ending in zip(zip(nodes, letters, nodes[1:]), endings[1:]):
-                        found[edge] = found.get(edge, 0) | 1 << ending % 64
+                for _, letters, nodes, signs in paths(word):
+                    for edge, sign in zip(zip(nodes[least:], letters[least:], nodes[least + 1:]), signs[least + 1:]):
+                        found[edge] = found.get(edge, 0) | 1 << sign
             columns = list(zip(*found)) or [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64()),
                                               pa.array(found.values(), pa.uint64()).view(pa.int64())], ["node", "letter", "child", "signs"])
@@ -121,15 +122,13 @@ def walks(words: DataFrame) -> DataFrame:
                 rows = []
                 part = batch.slice(at, 1000)
                 for number, word in zip(part.column("id").to_pylist(), part.column("word").to_pylist()):
-                    for first, letters, nodes, endings in paths(word):
-                        marks = "".join(chr(FIRST_MARK + ending % 64) for ending in endings)
-                        powers = [1]
-                        for _ in range(len(letters) - first - 1 - STEPS):
-                            powers.append(powers[-1] * _BASE % _PRIME)
+                    for first, letters, nodes, signs in paths(word):
+                        marks = "".join([chr(FIRST_MARK + sign) for sign in signs])
                         for i in range(first, len(letters) + 1):
                             after = min(i + 1 + STEPS, len(letters))
-                            rows.append((number, nodes[i], letters[i:i + 1], letters[i + 1:after], marks[i:after + 1],
-                                         endings[after], powers[len(letters) - after]))
+                            power = pow(_BASE, len(letters) - after, _PRIME) if after < len(letters) else 1
+                            tail = (nodes[-1] - nodes[after] * power) % _PRIME if after < len(letters) else 0
+                            rows.append((number, nodes[i], letters[i:i + 1], letters[i + 1:after], marks[i:after + 1], tail, power))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names = [field.split()[0] for field in WALK.split(", ")]
