@@ -16,11 +16,11 @@ Short texts have too few shingles for all this to find every pair, and their ske
 shorter pieces.  Up to 17 words, similar texts mostly differ in one word; such pairs are
 found exactly, by what remains of both without it.
 
-Two fingerprints of all shingles first rule out pairs that are not similar, so that neither
-passages which many texts quote nor large families of looser variants cause alignments.
-One estimates the similarity of texts of any length.  The other notes for each of 1024 bins
-whether an odd number of shingles falls into it: two texts differ in at least as many
-shingles as bins, which tells short texts apart.
+Two fingerprints first rule out pairs that are not similar, so that neither passages which
+many texts quote nor large families of looser variants cause alignments.  One estimates how
+many shingles texts of any length share.  The other notes for each of 1024 bins whether an
+odd number of words falls into it: two texts differ in at least as many words as bins, which
+rules out pairs of short texts just below the threshold without error.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ LOOKED_UP = 17
 LEADERS = (1, 8)
 #: Fingerprints of texts that share half of their shingles differ in 69 of 256 bits on average; this is 4.5 deviations more.
 MOST_BITS = 101
-#: Where a ninth of all words differ, at most so many of the shingles do unless every change adds a word.
-DIFFERING = 0.45
+#: Texts of the least similarity differ in this share of their words, both texts' counted.
+DIFFERING = (1 - SIMILARITY) / (1 + SIMILARITY)
 BINS = 1024
 
 _ODD = np.random.default_rng(5).integers(1 << 62, size=SHORT_PIECES + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -147,6 +147,11 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
         return 0.0
     if len(a) == len(b) and (same := int((a == b).sum())) >= least * (total - same):
         return same / (total - same)
+    # Words that both have in any order are the most that can be aligned.
+    different, number = np.unique(np.concatenate([a, b]), return_inverse=True)
+    counts = [np.bincount(of_text, minlength=len(different)) for of_text in (number[:len(a)], number[len(a):])]
+    if np.minimum(*counts).sum() < least * total / (1 + least) - 1e-9:
+        return 0.0
     band = int(total - 2 * least * total / (1 + least)) + 1
     _, at_a, at_b = np.intersect1d(shingles(a), shingles(b), assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= band
@@ -187,9 +192,9 @@ def fingerprint(found: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > len(found)).view(np.int64)
 
 
-def odd_bins(found: np.ndarray) -> np.ndarray:
-    """One bit per bin: whether an odd number of the shingles falls into it, as 64-bit values."""
-    counts = np.bincount((found % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+def odd_bins(words: np.ndarray) -> np.ndarray:
+    """One bit per bin: whether an odd number of the words falls into it, as 64-bit values."""
+    counts = np.bincount((words % np.uint64(BINS)).astype(np.int64), minlength=BINS)
     return np.packbits(counts & 1).view(np.int64)
 
 
@@ -216,7 +221,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     [part.column("row"), part.column("doc"), pa.array(digests, pa.binary()), pa.array(map(len, words), pa.int32()),
                      pa.array([x.astype("<u2").tobytes() for x in words], pa.binary()),
                      pa.array([fingerprint(x) for x in found], pa.list_(pa.int64())),
-                     pa.array([odd_bins(x) for x in found], pa.list_(pa.int64())),
+                     pa.array([odd_bins(x) for x in words], pa.list_(pa.int64())),
                      pa.array([sketch(*x).view(np.int64) for x in zip(words, found)], pa.list_(pa.int64()))], schema.names)
 
     return packed.mapInArrow(sketches, schema)
@@ -242,9 +247,10 @@ def may_be_similar() -> Column:
     def unlike(bits: str, words: int) -> Column:
         return sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(f"leader.{bits}")[i])) for i in range(words)), F.lit(0))
 
+    # Differences are whole numbers, so half a word more only makes up for rounding.
     return ((F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size"))
             & (unlike("bits", 4) <= MOST_BITS)
-            & (unlike("odd", BINS // 64) <= DIFFERING * (F.col("size") + F.col("leader.size"))))
+            & (unlike("odd", BINS // 64) <= DIFFERING * (F.col("size") + F.col("leader.size")) + 0.5))
 
 
 def bucket_pairs(members: DataFrame, leaders: DataFrame, wanted: Column) -> DataFrame:
