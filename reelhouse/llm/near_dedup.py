@@ -87,9 +87,9 @@ def word_values(texts: pa.Array) -> list[np.ndarray]:
     return [(of_text := sequence[first:last])[of_text != 0] for first, last in zip(words.first[:-1], words.first[1:])]
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
+def shingles(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
     """The numbered shingles of a sequence of words; fewer than three words are one shingle, none have none."""
-    words, width = words.astype(np.uint64, copy=False), min(SHINGLE_WORDS, len(words))
+    words, width = words.astype(np.uint64, copy=False), min(width, len(words))
     count = len(words) - width + 1 if width else 0
     found = np.zeros(count, np.uint64)
     for i in range(width):
@@ -193,7 +193,7 @@ def fingerprint(found: np.ndarray) -> np.ndarray:
 
 
 def odd_bins(words: np.ndarray) -> np.ndarray:
-    """One bit per bin: whether an odd number of the words falls into it, as 64-bit values."""
+    """One bit per bin: whether an odd number of the numbered words falls into it, as 64-bit values."""
     counts = np.bincount((words % np.uint64(BINS)).astype(np.int64), minlength=BINS)
     return np.packbits(counts & 1).view(np.int64)
 
@@ -221,7 +221,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     [part.column("row"), part.column("doc"), pa.array(digests, pa.binary()), pa.array(map(len, words), pa.int32()),
                      pa.array([x.astype("<u2").tobytes() for x in words], pa.binary()),
                      pa.array([fingerprint(x) for x in found], pa.list_(pa.int64())),
-                     pa.array([odd_bins(x) for x in words], pa.list_(pa.int64())),
+                     pa.array([odd_bins(shingles(x, 1)) for x in words], pa.list_(pa.int64())),
                      pa.array([sketch(*x).view(np.int64) for x in zip(words, found)], pa.list_(pa.int64()))], schema.names)
 
     return packed.mapInArrow(sketches, schema)
