@@ -1,104 +1,151 @@
 """Ordering documents so that every prefix holds the sources in target proportions.
 
-Each source is a periodic task of a Pfair schedule: its j-th document may start once its
-share has earned j places and is due when it has earned j + 1.  Filling each place with
-the released document that is due first keeps every source within less than one document
-of its exact share at every place.
-
-Shares are whole numbers of places in a period, so one period is scheduled once, on
-counts alone, and repeats.  Its length is chosen so that they meet the weights exactly if
-any length can, and as closely as possible if not: each period then adds a fraction of a
-document to a source's distance from its exact weight.  When a source runs out, the others share its places in
-proportion: a new phase with its own period.  Documents are never dropped or repeated.
+Each source is a task of a Pfair schedule: its j-th document may start once its share has
+earned j places and is due when it has earned j + 1.  Filling each place with the released
+document that is due first keeps every source within less than one document of its exact
+share at every place, however many there are.
+
+The schedule depends on counts alone, and stretches of it are computed independently of
+each other.  All documents that compete for a place became due or free within the last
+``warm_up`` places, the longest time between two documents of a source.  So a schedule that
+begins that much earlier, in any state that keeps the bound, has arrived at the same state.
+
+When a source runs out, the others share its places in proportion: a new phase.
+Documents are never dropped or repeated.
 """
 
 from __future__ import annotations
 
 import json
-from fractions import Fraction
-from heapq import heapify, heappop, heappush
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.sources.tables import read_table
 
-#: Places of one period at least, and at most if a source's weight is too small to earn one of them.
-PERIOD, LONGEST_PERIOD = 1000, 100_000
+#: Weights are whole numbers that add up to about this; the smallest is a millionth of it.
+PRECISION, SMALLEST = 2**50, 1e-6
+#: Places that are scheduled in one go, and at least between two warm-ups.
+STRETCH, SPAN = 500, 10_000
 #: Rows that one task numbers at a time.
 ROWS_PER_GROUP = 20_000
 #: With no weights given, a source's share follows its size to this power.
 DAMPING = 0.5
 
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Split ``period`` places in proportion to the weights.
-
-    Sources that earn less than one place get one, and the others share the rest."""
-    period = max(period, 2 * len(weights))
-    shares: dict[str, int] = {}
-    exact = {s: Fraction(w) for s, w in weights.items()}
-    while True:
-        places, total = period - len(shares), sum(exact.values())
-        if not (small := [s for s, w in exact.items() if w * places < total]):
-            break
-        for source in small:
-            shares[source] = 1
-            del exact[source]
-    exact = {s: w * places / total for s, w in exact.items()}
-    shares |= {s: int(x) for s, x in exact.items()}
-    largest_rest = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
-    for source in largest_rest[:period - sum(shares.values())]:
-        shares[source] += 1
-    return {s: shares[s] for s in weights}
-
-
-def best_period(weights: dict[str, float], least: int) -> int:
-    """The number of places from ``least`` to twice as many that splits most exactly, and gives each source its place."""
-    parts = np.array([float(w) for w in weights.values()])
-    parts /= parts.sum()
-    least = max(least, min(int(np.ceil(1 / parts.min())), LONGEST_PERIOD))
-    error = np.zeros(least)
-    for part in parts:  # distance from whole places, as a share of the period
-        exact = part * np.arange(least, 2 * least)
-        error = np.maximum(error, np.abs(exact - exact.round()))
-    return least + int(np.argmin((error / np.arange(least, 2 * least)).round(12)))
-
-
-def schedule_period(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The places of each source in one period: earliest deadline first among released."""
-    period = sum(shares.values())
-    places: dict[str, list[int]] = {s: [] for s in shares}
-    waiting, released = [(0, s) for s in shares], []
-    heapify(waiting)
-    for place in range(period):
-        while waiting and waiting[0][0] <= place:
-            source = heappop(waiting)[1]
-            heappush(released, (-(-(len(places[source]) + 1) * period // shares[source]), source))
-        due = heappop(released)[1]
-        places[due].append(place)
-        if len(places[due]) < shares[due]:
-            heappush(waiting, (len(places[due]) * period // shares[due], due))
-    return places
-
-
-def mixing_phases(counts: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[dict]:
-    """One record per phase and source: which of its documents take which places."""
-    used, base, records = dict.fromkeys(counts, 0), 0, []
-    while left := {s: n - used[s] for s, n in counts.items() if n > used[s]}:
-        targets = {s: weights[s] for s in left}
-        places = schedule_period(whole_shares(targets, best_period(targets, period)))
-        length = sum(map(len, places.values()))
-        ends = {s: (n - 1) // len(places[s]) * length + places[s][(n - 1) % len(places[s])] + 1 for s, n in left.items()}
-        stop = min(ends.values())  # the first source to run out ends the phase
-        for s in left:
-            taken = stop // length * len(places[s]) + sum(p < stop % length for p in places[s])
-            records.append({"source": s, "first": used[s], "stop": used[s] + taken, "base": base,
-                            "period": length, "places": places[s]})
-            used[s] += taken
-        base += stop
-    return records
+def whole_weights(weights: list[float]) -> np.ndarray:
+    """Weights as whole numbers in the same proportion; one below a millionth of their sum is raised to it."""
+    total = sum(weights)
+    return np.array([round(max(w / total, SMALLEST) * PRECISION) for w in weights])
+
+
+def warm_up(weights: np.ndarray) -> int:
+    """The places after which a schedule no longer depends on the state it began in."""
+    return int(weights.sum() // weights.min()) + 2
+
+
+def next_place(lags: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Fill one place.
+
+    ``lags`` tells how far each source is behind its exact share, in parts of a document
+    whose whole is the sum of the weights."""
+    whole = weights.sum()
+    due = np.where(lags + weights > 0, (whole - lags + weights - 1) // weights, np.iinfo(np.int64).max)
+    lags = lags + weights
+    lags[due.argmin()] -= whole
+    return lags
+
+
+def lags_at(place: int, weights: np.ndarray) -> np.ndarray:
+    """How far each source is behind before ``place`` is filled."""
+    begin, whole = max(0, place - warm_up(weights)), int(weights.sum())
+    lags = np.array([int(w) * begin % whole for w in weights])
+    ahead = np.flatnonzero(lags)[:int(lags.sum()) // whole]
+    lags[ahead] -= whole
+    for _ in range(begin, place):
+        lags = next_place(lags, weights)
+    return lags
+
+
+def mixing_phases(counts: dict[str, int], weights: dict[str, float]) -> list[dict]:
+    """One record per phase: its sources and weights, where it begins, and how many documents each had used before."""
+    used, base, phases = dict.fromkeys(counts, 0), 0, []
+    while left := {s: n - used[s] for s, n in sorted(counts.items()) if n > used[s]}:
+        parts = whole_weights([weights[s] for s in left])
+        whole = int(parts.sum())
+        # The first source to run out ends the phase; none can before its last document is released.
+        length = min((n - 1) * whole // int(w) for n, w in zip(left.values(), parts))
+        lags = lags_at(length, parts)
+        while True:
+            taken = [(int(w) * length - int(lag)) // whole for w, lag in zip(parts, lags)]
+            if any(t == n for t, n in zip(taken, left.values())):
+                break
+            lags, length = next_place(lags, parts), length + 1
+        phases.append({"sources": list(left), "weights": parts.tolist(), "whole": whole, "used": [used[s] for s in left],
+                       "base": base, "length": length, "warm_up": warm_up(parts)})
+        for source, n in zip(left, taken):
+            used[source] += n
+        base += length
+    return phases
+
+
+def _with_due(lags: Column) -> Column:
+    """A state of the schedule in Spark: the lags, and the released document that is due first."""
+    def due(lag: Column, i: Column) -> Column:
+        weight = F.get("weights", i)
+        place = F.call_function("div", F.col("whole") - lag + weight - 1, weight)
+        return F.struct((lag + weight <= 0).alias("early"), place.alias("place"), i.alias("i"), lag.alias("lag"))
+
+    return F.struct(lags.alias("lags"), F.array_min(F.transform(lags, due)).alias("due"))
+
+
+def _fill(state: Column) -> Column:
+    """``next_place`` on such a state."""
+    return _with_due(F.transform(state["lags"], lambda lag, i: (
+        lag + F.get("weights", i) - F.when(i == state["due"]["i"], F.col("whole")).otherwise(0))))
+
+
+def _fill_many(state: Column, places: Column) -> Column:
+    return F.aggregate(F.array_repeat(F.lit(0), places.cast("int")), state, lambda s, _: _fill(s))
+
+
+def scheduled_places(spark: SparkSession, phases: list[dict]) -> DataFrame:
+    """``(of, number, position)``: the place of every source's documents, computed in parallel spans."""
+    schema = ("array<struct<sources: array<string>, weights: array<bigint>, whole: bigint, used: array<bigint>, "
+              "base: bigint, length: bigint, warm_up: bigint>>")
+    table = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(phases)), schema)))
+    spans = (table.withColumn("span", (F.ceil(F.greatest("warm_up", F.lit(SPAN)) / STRETCH) * STRETCH).cast("bigint"))
+             .withColumn("start", F.explode(F.expr("sequence(0L, length - 1, span)")))
+             .repartition(1 + sum(p["length"] for p in phases) // SPAN, "base", "start")
+             .withColumn("begin", F.greatest(F.col("start") - F.col("warm_up"), F.lit(0))))
+
+    # As in lags_at: a state that keeps the bound, then the warm-up.
+    earned = F.transform("weights", lambda w: (w.cast("decimal(18,0)") * F.col("begin").cast("decimal(18,0)") % F.col("whole")).cast("bigint"))
+    ahead = F.call_function("div", F.aggregate(earned, F.lit(0).cast("bigint"), lambda a, b: a + b), F.col("whole"))
+    none = F.array().cast("array<bigint>")
+    first = F.aggregate(earned, F.struct(ahead.alias("ahead"), none.alias("lags")), lambda s, lag: F.struct(
+        (s["ahead"] - (lag > 0).cast("int")).alias("ahead"),
+        F.array_append(s["lags"], lag - F.when((lag > 0) & (s["ahead"] > 0), F.col("whole")).otherwise(0)).alias("lags")))["lags"]
+    state = _fill_many(_with_due(first), F.col("start") - F.col("begin"))
+
+    # The states at the beginning of every stretch, then the places of each stretch.
+    empty = F.array().cast("array<struct<lags: array<bigint>, due: struct<early: boolean, place: bigint, i: int, lag: bigint>>>")
+    stretches = F.array_repeat(F.lit(0), F.ceil(F.least("span", F.col("length") - F.col("start")) / STRETCH).cast("int"))
+    states = F.aggregate(stretches, F.struct(state.alias("state"), empty.alias("seen")), lambda s, _: F.struct(
+        _fill_many(s["state"], F.lit(STRETCH)).alias("state"), F.array_append(s["seen"], s["state"]).alias("seen")))["seen"]
+    begun = (spans.select("sources", "weights", "whole", "used", "base", "length", "start", F.posexplode(states).alias("stretch", "state"))
+             .withColumn("start", F.col("start") + F.col("stretch") * STRETCH))
+    taken = F.array().cast("array<struct<early: boolean, place: bigint, i: int, lag: bigint>>")
+    places = F.array_repeat(F.lit(0), F.least(F.lit(STRETCH), F.col("length") - F.col("start")).cast("int"))
+    filled = F.aggregate(places, F.struct(F.col("state"), taken.alias("taken")), lambda s, _: F.struct(
+        _fill(s["state"]).alias("state"), F.array_append(s["taken"], s["state"]["due"]).alias("taken")))["taken"]
+    each = (begun.select("sources", "weights", "whole", "used", "base", "start", F.posexplode(filled).alias("place", "due"))
+            .withColumn("place", F.col("start") + F.col("place")))
+    earned = F.get("weights", F.col("due.i")).cast("decimal(18,0)") * F.col("place").cast("decimal(18,0)")
+    number = F.call_function("div", earned - F.col("due.lag"), F.col("whole").cast("decimal(18,0)"))
+    return each.select(F.get("sources", F.col("due.i")).alias("of"), (F.get("used", F.col("due.i")) + number).alias("number"),
+                       (F.col("base") + F.col("place")).alias("position"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 0) -> DataFrame:
@@ -131,14 +178,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
     numbered = (grouped.withColumn("in_group", in_group).join(starts, ["source", "group"])
                 .withColumn("number", F.col("start") + F.col("in_group")))
 
-    schema = "array<struct<source: string, first: bigint, stop: bigint, base: bigint, period: bigint, places: array<int>>>"
-    table = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(phases)), schema))).withColumnRenamed("source", "of")
-    number, step = F.col("number"), F.col("number") - F.col("first")
-    share = F.size("places")
-    position = (F.col("base") + F.floor(step / share) * F.col("period")
-                + F.element_at("places", (step % share + 1).cast("int"))).cast("bigint")
-    return (numbered.join(F.broadcast(table), (F.col("of") == F.col("source")) & (number >= F.col("first")) & (number < F.col("stop")))
-            .select("row.*", position.alias("position")))
+    places = scheduled_places(spark, phases).withColumnRenamed("number", "of_number")
+    return (numbered.join(places, (F.col("of") == F.col("source")) & (F.col("of_number") == F.col("number")))
+            .select("row.*", "position"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,21 +43,31 @@ def test_documents_are_cut_without_gaps():
     assert len({s for s, _ in placed}) == 2 and len(set(placed)) == 5
 
 
-def test_every_source_stays_within_one_document_of_its_share():
-    shares = mixing.whole_shares({"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.001}, 97)
-    places = mixing.schedule_period(shares)
-    assert sorted(p for x in places.values() for p in x) == list(range(97))
-    for source, share in shares.items():
-        for place in range(98):
-            assert abs(sum(p < place for p in places[source]) - place * share / 97) < 1
-
-
-@pytest.mark.parametrize("sources", [20, 100])
-def test_shares_meet_the_weights_however_many_sources(sources):
-    weights = {"large": 0.5} | {f"s{i}": 0.5 / (sources - 1) for i in range(sources - 1)}
-    records = mixing.mixing_phases(dict.fromkeys(weights, 10**6), weights)
-    for record in records[:sources]:  # the first phase, with all sources
-        assert len(record["places"]) / record["period"] == pytest.approx(weights[record["source"]])
+@pytest.mark.parametrize("sources", [3, 8, 20])
+def test_no_source_is_ever_a_document_away_from_its_share(spark, sources):
+    draw = np.random.default_rng(sources)
+    counts = {f"s{i}": int(n) for i, n in enumerate(300 + 900 * draw.pareto(1, sources))}
+    weights = {s: n ** mixing.DAMPING for s, n in counts.items()}
+    phases = mixing.mixing_phases(counts, weights)
+    rows = sorted((r["position"], r["of"], r["number"]) for r in mixing.scheduled_places(spark, phases).collect())
+    assert [r[0] for r in rows] == list(range(sum(counts.values())))
+    order = np.array([r[1] for r in rows])
+    places, total = np.arange(1, phases[0]["length"] + 1), sum(weights.values())
+    assert len(places) > mixing.STRETCH
+    for source, n in counts.items():
+        assert [r[2] for r in rows if r[1] == source] == list(range(n))
+        held = np.cumsum(order[:len(places)] == source)  # until the first source runs out
+        assert np.abs(held - places * weights[source] / total).max() < 1
+
+
+def test_a_schedule_may_begin_anywhere():
+    weights = mixing.whole_weights([5.0, 3.0, 1.0, 0.011, 2 ** 0.5])
+    lags = mixing.lags_at(0, weights)
+    for place in range(5000):
+        if place % 97 == 0:
+            assert (mixing.lags_at(place, weights) == lags).all()
+        lags = mixing.next_place(lags, weights)
+        assert np.abs(lags).max() < weights.sum()
 
 
 def test_matrix_rows_add_up_to_the_plan():
