@@ -83,6 +83,22 @@ class ParquetWarehouse:
             self._attempts[table] = {r[BATCH]: r[ATTEMPT] for r in latest}
         return dict(self._attempts[table])
 
+    def _current_attempts(self, table: str) -> dict[str, str]:
+        """The committed attempts since the table was last rewritten, which hold all its rows."""
+        attempts = self._committed_attempts(table)
+        for batch in reversed(attempts):
+            if batch.startswith(REWRITTEN):
+                order = list(attempts)
+                return {b: attempts[b] for b in order[order.index(batch):]}
+        return attempts
+
+    def read_by_attempt(self, table: str) -> dict[str, DataFrame]:
+        """The rows of a table by the attempt that wrote them; together they are what ``read`` returns."""
+        schema = TABLES[table].schema
+        return {attempt: conform(self.spark.read.parquet(attempt), schema) if batch == STORED
+                else self._all_rows(table).where(F.col(ATTEMPT) == attempt).drop(OF_BATCH, BATCH, ATTEMPT)
+                for batch, attempt in self._current_attempts(table).items()}
+
     def _all_rows(self, table: str) -> DataFrame:
         """The table's folder with its batch and attempt columns, recorded or not."""
         full = StructType([*TABLES[table].schema.fields, *[StructField(c, StringType(), True) for c in (OF_BATCH, BATCH, ATTEMPT)]])
@@ -92,12 +108,7 @@ class ParquetWarehouse:
     def read(self, table: str, before_batch: str | None = None) -> DataFrame:
         """All committed rows of a table, or all but those of ``before_batch``."""
         schema = TABLES[table].schema
-        attempts = self._committed_attempts(table)
-        for batch in reversed(attempts):
-            if batch.startswith(REWRITTEN):
-                order = list(attempts)
-                attempts = {b: attempts[b] for b in order[order.index(batch):]}
-                break
+        attempts = self._current_attempts(table)
         source = attempts.pop(STORED, None)
         stored = conform(self.spark.read.parquet(source), schema) if source and before_batch != STORED else None
         attempts.pop(before_batch, None)
