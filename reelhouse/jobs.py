@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import (batch_checks, catalog_reports, collaboration_graph, company_merge, crawl, daily_loads, discovery,
-                             estimates, fetch_history, listing_history, movie_documents, raw_intake, rating_model, search_index, star_schema,
+                             estimates, fetch_history, listing_history, movie_documents, people, raw_intake, rating_model, search_index, star_schema,
                              stored_keys, warehouse_cube)
 from reelhouse.streaming import jobs as streaming_jobs
 from reelhouse.streaming import warehouse as streamed_warehouse
@@ -20,7 +20,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [catalog_reports, fetch_history, batch_checks, star_schema, raw_intake, discovery, estimates,
             collaboration_graph, rating_model, daily_loads, company_merge, crawl, movie_documents, search_index,
-            listing_history, stored_keys, warehouse_cube, streaming_jobs, streamed_warehouse]
+            listing_history, people, stored_keys, warehouse_cube, streaming_jobs, streamed_warehouse]
 
 
 def _is_job(fn) -> bool:

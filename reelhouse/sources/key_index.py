@@ -78,7 +78,7 @@ class KeyIndex:
             folders = sorted({f"{self.root}/written={known[table, s]}" for s in sources})
             for folder in folders:
                 found.append(self.spark.read.schema(ENTRY_SCHEMA).parquet(folder).where(
-                    (F.col("table_name") == table) & F.col("source").isin(sources) & F.col("part").isin(sorted(parts))))
+                    F.col("part").isin(sorted(parts)) & (F.col("table_name") == table) & F.col("source").isin(sources)))
         return union_all(found)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
