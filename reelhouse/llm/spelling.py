@@ -35,6 +35,8 @@ LEAST_LETTERS, LEAST_COUNT = 7, 2
 MORE_FREQUENT = 10
 #: Letters that a walk takes one by one after its edit; the few that get so far take the rest in one step.
 STEPS = 8
+#: So many walks at most are sent to all edges; more are sorted by node, as the edges are.
+FEW_WALKS = 100_000
 #: Endings are marked by 64 characters from this one on.
 FIRST_MARK = 48
 
@@ -169,12 +171,25 @@ def ends(words: DataFrame) -> DataFrame:
     return words.select("id", "word").mapInArrow(last, "near bigint, node bigint")
 
 
+def sorted_by_key(table: DataFrame) -> DataFrame:
+    """``table`` for a join that shuffles and sorts both sides.
+
+    Left to itself, Spark goes by the size of compressed files and overlooks that a word has
+    many walks: it would gather hundreds of megabytes in the driver and send them to all executors."""
+    return table.hint("merge")
+
+
+def first_steps(words: DataFrame, edges: DataFrame) -> DataFrame:
+    """The walks of all words with every edge that leads away from the word."""
+    return walks(words).join(sorted_by_key(edges.withColumnRenamed("letter", "taken")), "node").where("taken != letter")
+
+
 def one_edit_pairs(words: DataFrame) -> DataFrame:
     """``(id, near)`` for all ``words (id, word)`` that may differ by one inserted, deleted or replaced letter, in both orders.
 
     Nodes with the same number by accident give pairs that differ by more."""
     edges = stage(trie_edges(words), "trie-edges")
-    strayed = walks(words).join(edges.withColumnRenamed("letter", "taken"), "node").where("taken != letter")
+    strayed = first_steps(words, edges)
     # The letter taken comes before the word's next one, or stands for it.
     before, instead = may_end("marks"), may_end("substring(marks, 2)") & (F.col("letter") != "")
     ways = F.explode(F.array_compact(F.array(
@@ -185,12 +200,14 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     while True:
         arrived.append(moving.where("left = ''").select("id", "node", "tail", "power"))
         moving = moving.where("left != ''")
-        if moving.isEmpty():
+        left = moving.count()
+        if not left:
             break
-        steps = moving.withColumn("letter", F.substring("left", 1, 1)).join(edges, ["node", "letter"]).where(may_end("marks"))
+        ahead = moving.withColumn("letter", F.substring("left", 1, 1))
+        steps = (F.broadcast(ahead) if left <= FEW_WALKS else sorted_by_key(ahead)).join(edges, ["node", "letter"]).where(may_end("marks"))
         moving = stage(steps.select("id", F.col("child").alias("node"), F.expr("substring(left, 2)").alias("left"),
                                     F.expr("substring(marks, 2)").alias("marks"), "tail", "power"), "walks")
-    met = taken_at_once(reduce(DataFrame.unionAll, arrived)).join(ends(words), "node").where("id != near")
+    met = taken_at_once(reduce(DataFrame.unionAll, arrived)).join(sorted_by_key(ends(words)), "node").where("id != near")
     return stage(met.select("id", "near").unionAll(met.select("near", "id")).distinct(), "one-edit-pairs")
 
 
@@ -201,7 +218,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     found = stage(forms.select("id", F.col("form").alias("root")), "roots")
     while True:
         onward = found.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        moved = stage(found.join(onward, "root", "left").select("id", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        moved = stage(found.join(sorted_by_key(onward), "root", "left").select("id", F.coalesce("next", "root").alias("root"), "next"), "roots")
         found = moved.select("id", "root")
         if moved.where("next is not null").isEmpty():
             return found
@@ -217,7 +234,7 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     have no words; repeated rows count each time.  Columns other than text are ignored."""
     words = stage(stage(word_counts(docs), "word-counts").withColumn("id", F.monotonically_increasing_id()), "words")
     near = words.select(F.col("id").alias("near"), F.col("word").alias("near_word"), F.col("n").alias("near_n"))
-    pairs = (one_edit_pairs(words).join(words.select("id", "word"), "id").join(near, "near")
+    pairs = (one_edit_pairs(words).join(sorted_by_key(words.select("id", "word")), "id").join(sorted_by_key(near), "near")
              .where(F.levenshtein("word", "near_word", 1) == 1))
     best = pairs.groupBy("id").agg(F.count("*").alias("n_near"),
                                    F.min(F.struct((-F.col("near_n")).alias("less"), "near_word", "near")).alias("best"))
@@ -225,9 +242,9 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     judged = stage(words.join(best, "id", "left").select(
         "id", "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(frequent, F.col("best.near")).alias("form"),
         F.when(frequent, F.col("best.near_word")).alias("form_word"), F.when(frequent, -F.col("best.less")).alias("form_n")), "forms")
-    roots = (last_forms(judged.where("form is not null")).join(words.select(F.col("id").alias("root"), F.col("word").alias("root_word")), "root")
-             .select("id", "root_word"))
-    return (judged.join(roots, "id", "left")
+    root_words = words.select(F.col("id").alias("root"), F.col("word").alias("root_word"))
+    roots = last_forms(judged.where("form is not null")).join(sorted_by_key(root_words), "root").select("id", "root_word")
+    return (judged.join(sorted_by_key(roots), "id", "left")
             .select("word", F.col("form_word").alias("form"), F.coalesce("root_word", "word").alias("root"), "n", "n_near", "form_n"))
 
 

@@ -3,7 +3,8 @@
 import random
 from collections import Counter
 
-from reelhouse.llm.spelling import spelling_variants
+from reelhouse.llm.spelling import ends, first_steps, sorted_by_key, spelling_variants, trie_edges
+from reelhouse.llm.staging import stage
 
 
 def one_edit_apart(a, b):
@@ -57,3 +58,13 @@ def test_words_are_latin_letters_with_only_ascii_lowered(spark):
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_walks_are_never_gathered_in_the_driver(spark):
+    """The files of a few words are small, but their walks are not: the join sorts them."""
+    words = stage(spark.createDataFrame([(1, "beispiel"), (2, "beispeil")], "id bigint, word string"), "words")
+    edges = stage(trie_edges(words), "trie-edges")
+    for joined in (first_steps(words, edges), edges.join(sorted_by_key(ends(words)), "node")):
+        joined.createOrReplaceTempView("joined_walks")
+        plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM joined_walks").first()[0]
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
