@@ -36,7 +36,5 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     tie_break = [c for c in columns if c not in order]
     sort_cols = [*order, *tie_break]
-    packed = F.struct(*nulls_last_key(sort_cols),
-                      *[F.col(c).alias(f"_c_{c}") for c in columns])
-    picked = df.groupBy(*keys).agg(F.min(packed).alias(FIRST))
-    return picked.select(*keys, *[F.col(f"{FIRST}._c_{c}").alias(c) for c in columns])
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*nulls_last_key(sort_cols))).alias(FIRST))
+    return picked.select(*keys, *[F.col(f"{FIRST}._v{sort_cols.index(c)}").alias(c) for c in columns])

@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from reelhouse.operators.guards import is_array_of_structs
 from reelhouse.operators.rules import (check_foreign_key, check_max_length, check_not_null,
@@ -112,6 +114,16 @@ EXPLODED_PATH = {
 }
 
 
+# Tables that a load looks keys up in; they take the batch first.
+LOADED_BEFORE = {"fact_movie_language": {"dim_language", "fact_movies"},
+                 "fact_production_companies": {"dim_production_companies", "fact_movies"},
+                 **dict.fromkeys(["fact_movie_genre", "fact_reviews", "fact_videos", "fact_credits_cast", "fact_credits_crew"],
+                                 {"fact_movies"})}
+
+#: Tables of a batch that are written at the same time, so that the end of one does not leave executors idle.
+TABLES_AT_ONCE = 4
+
+
 class LoadStopped(RuntimeError):
     """Raised when a load is asked to stop part-way (used to rehearse recovery)."""
 
@@ -132,31 +144,34 @@ def run_star_schema(warehouse: ParquetWarehouse, docs: DataFrame, batch_id: str,
     """
     batch = _Batch(docs, docs if movies is None else movies, lambda name, before: warehouse.read(name, batch_id if before else None))
     done = warehouse.committed_tables(batch_id)
-    report = []
-    for spec in m.LOAD_ORDER:
-        if only is not None and spec.name not in only:
-            continue
-        if spec.name in done:
-            report.append((spec.name, "loaded", 0, 0))
-            continue
-        path = EXPLODED_PATH.get(spec.name)
-        if path and (path in skip_paths or not is_array_of_structs(docs, path)):
-            report.append((spec.name, "skipped", 0, 0))
-            continue
-        out = build_load(spec.name, batch)
+    names = [spec.name for spec in m.LOAD_ORDER if only is None or spec.name in only]
+    skipped = {name for name in names if name not in done and (path := EXPLODED_PATH.get(name))
+               and (path in skip_paths or not is_array_of_structs(docs, path))}
+    waiting = [name for name in names if name not in done | skipped]
+    if stop_before_commit in waiting:
+        names = names[:names.index(stop_before_commit) + 1]
+
+    def load(table: str) -> tuple[int, int]:
+        out = build_load(table, batch)
         for frame in out.staged:
             frame.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            inserted = warehouse.write_batch(spec.name, batch_id, out.rows)
-            rejected = warehouse.write_rejected(spec.name, batch_id, out.rejected)
+            return warehouse.write_batch(table, batch_id, out.rows), warehouse.write_rejected(table, batch_id, out.rejected)
         finally:
             for frame in out.staged:
                 frame.unpersist()
-        if spec.name == stop_before_commit:
-            raise LoadStopped(f"stopped after writing {spec.name}")
-        warehouse.commit(spec.name, batch_id, inserted, rejected)
-        report.append((spec.name, "loaded", inserted, rejected))
-    return report
+
+    counts = {}
+    for looks_up in (False, True):  # tables in which others look keys up come first
+        tables = [name for name in names if name in waiting and (name in LOADED_BEFORE) == looks_up]
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            written = [(name, pool.submit(inheritable_thread_target(warehouse.spark)(load), name)) for name in tables]
+            for name, result in written:
+                counts[name] = result.result()
+                if name == stop_before_commit:
+                    raise LoadStopped(f"stopped after writing {name}")
+                warehouse.commit(name, batch_id, *counts[name])
+    return [(name, "skipped" if name in skipped else "loaded", *counts.get(name, (0, 0))) for name in names]
 
 
 def seeded_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> ParquetWarehouse:
@@ -261,13 +276,6 @@ def audit_loaded_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- single loads
 
-# Tables that a load looks keys up in; they take the batch first.
-LOADED_BEFORE = {"fact_movie_language": {"dim_language", "fact_movies"},
-                 "fact_production_companies": {"dim_production_companies", "fact_movies"},
-                 **dict.fromkeys(["fact_movie_genre", "fact_reviews", "fact_videos", "fact_credits_cast", "fact_credits_crew"],
-                                 {"fact_movies"})}
-
-
 #: Links to dimensions: the dimension, the column that holds its id, and the key that documents have for it.
 LINKED_KEYS = {"fact_movie_language": ("dim_language", "language_id", "iso_639_1"),
                "fact_production_companies": ("dim_production_companies", "company_id", "name")}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans import star_model as m
 from reelhouse.plans import star_schema as ss
 from reelhouse.sources.tables import movie_docs
+from reelhouse.sources.warehouse import ParquetWarehouse
 from tests.conftest import data_dir
 
 
@@ -167,3 +170,20 @@ def test_a_video_stored_under_another_movie_is_refused_by_name(spark, tmp_path):
     ss.run_star_schema(warehouse, again, "b2", only=frozenset({"fact_videos"}))
     refused = [tuple(r) for r in warehouse.read_rejected("b2").collect()]
     assert refused == [("fact_videos", "video_conflict", other, video["video_id"])]
+
+
+def test_tables_that_do_not_need_each_other_load_at_the_same_time(spark, tmp_path):
+    both = Barrier(2, timeout=60)
+
+    class MeetingWarehouse(ParquetWarehouse):
+        def write_batch(self, table, batch_id, rows):
+            both.wait()
+            return super().write_batch(table, batch_id, rows)
+
+    docs = spark.createDataFrame([(1, [(5, "Drama")], [("de", "German"), ("fr", "French")])],
+                                 "id bigint, genres array<struct<id: bigint, name: string>>, "
+                                 "spoken_languages array<struct<iso_639_1: string, english_name: string>>")
+    warehouse = MeetingWarehouse(spark, str(tmp_path / "warehouse")).initialise()
+    report = ss.run_star_schema(warehouse, docs, "batch-1", only=frozenset({"dim_genre", "dim_language"}))
+    assert sorted(report) == [("dim_genre", "loaded", 1, 0), ("dim_language", "loaded", 2, 0)]
+    assert warehouse.row_count("dim_language") == 2
