@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import star_loads as loads
 from reelhouse.plans.star_schema import job_warehouse, run_star_schema
+from reelhouse.session import scratch_path
 from reelhouse.sources.tables import MOVIE_DOCS, table_path
 from reelhouse.sources.warehouse import ParquetWarehouse
 from reelhouse.streaming.sinks import BatchFolderSink, run_until_caught_up, stream_table
@@ -52,6 +53,13 @@ def first_acceptable(docs: DataFrame) -> DataFrame:
     return ok.groupBy("id").agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("id", "first.*")
 
 
+def worked_out(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back, of which each reader takes only the columns it needs."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stream_into_warehouse(docs: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Load everything that the stream of documents has now, micro-batch by micro-batch.
 
@@ -65,9 +73,10 @@ def stream_into_warehouse(docs: DataFrame, warehouse: ParquetWarehouse) -> None:
         arrived = batch.where(F.col("id").isNotNull())
         movies = first_acceptable(arrived)
         stored = warehouse.read("fact_movies", name).select(F.col("movie_id").cast("bigint").alias("id"))
-        known = stored.unionByName(movies.select("id"))
-        parked.write(batch_id, arrived.join(known, "id", "left_anti"))
-        released = parked.read(before=batch_id).join(movies.select("id"), "id", "left_semi")
+        # Every table's load reads these again, so they are worked out once.
+        accepted = worked_out(movies.select("id"), "accepted-movies")
+        parked.write(batch_id, arrived.join(stored.unionByName(accepted), "id", "left_anti"))
+        released = worked_out(parked.read(before=batch_id).join(accepted, "id", "left_semi"), "released-documents")
         run_star_schema(warehouse, arrived.unionByName(released), name, movies=movies)
 
     run_until_caught_up(docs, handle, f"{warehouse.root}/_progress")

@@ -7,7 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelhouse.plans import raw_intake
+from reelhouse.sources.warehouse import ParquetWarehouse
 from reelhouse.streaming import jobs
+from reelhouse.streaming import warehouse as streamed
 from reelhouse.streaming.sinks import stream_table
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
@@ -76,3 +78,22 @@ def test_sink_reads_only_recorded_attempts_once(spark, tmp_path):
     sink.write(1, spark.createDataFrame([(3,)], "k bigint"))
     assert sorted(r.k for r in sink.read().collect()) == [1, 2, 3]
     assert sorted(r.k for r in sink.read(before=1).collect()) == [1, 2]
+
+
+def test_a_batch_of_the_warehouse_stream_finds_its_movies_once(spark, tmp_path, monkeypatch):
+    """The documents that all table loads read carry no unfinished grouping or join of other documents."""
+    plans = []
+
+    def keep_plan(warehouse, docs, batch_id, movies):
+        docs.createOrReplaceTempView("batch_documents")
+        plans.append(docs.sparkSession.sql("EXPLAIN FORMATTED SELECT id FROM batch_documents").first()[0])
+
+    monkeypatch.setattr(streamed, "run_star_schema", keep_plan)
+    texts = ", ".join(f"cast(null as string) {c}" for c in ("tagline", "overview", "release_date", "homepage", "imdb_id", "original_language",
+                                                             "poster_path", "backdrop_path"))
+    numbers = ", ".join(f"cast(1 as bigint) {c}" for c in ("runtime", "budget", "revenue", "vote_average", "vote_count", "popularity"))
+    spark.sql(f"""SELECT id, 'Film' title, {texts}, {numbers}, 'a.json' source_file, timestamp'2024-01-01' fetched_at,
+                  timestamp'2024-01-02' landed_at FROM range(3)""").write.parquet(str(tmp_path / "docs"))
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse")).initialise()
+    streamed.stream_into_warehouse(stream_table(spark, str(tmp_path / "docs")), warehouse)
+    assert len(plans) == 1 and "Aggregate" not in plans[0] and "Join" not in plans[0]
