@@ -55,6 +55,8 @@ ALSO_LONG = int(SIMILARITY * SHORT) - SHINGLE_WORDS
 LOOKED_UP = 17
 #: Leaders of a bucket in each round of comparisons.
 LEADERS = (1, 8)
+#: Members of a bucket's largest group that its other groups meet before all the rest.
+SCOUTS = 16
 #: Fingerprints of texts that share half of their shingles differ in 69 of 256 bits on average; this is 4.5 deviations more.
 MOST_BITS = 101
 #: Texts of the least similarity differ in this share of their words, both texts' counted.
@@ -259,6 +261,13 @@ def bucket_pairs(members: DataFrame, leaders: DataFrame, wanted: Column) -> Data
                  .select("piece", "row", F.col("leader.row").alias("leader")), "near-pairs")
 
 
+def first_rows(members: DataFrame, count: int) -> DataFrame:
+    """``(piece, leader)``: the first ``count`` rows of each bucket."""
+    rank = F.row_number().over(Window.partitionBy("piece").orderBy("row"))
+    return (members.withColumn("rank", rank).where(F.col("rank") <= count)
+            .select("piece", F.struct("row", "size", "bits", "odd").alias("leader")))
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """``(row, component)`` for all linked rows; ``component`` is the first row of the group."""
     leader = F.col("leader")
@@ -277,12 +286,10 @@ def similar_groups(sketched: DataFrame) -> DataFrame:
     later = F.col("row") > F.col("leader.row")
     links, left = sketched.sparkSession.createDataFrame([], "row bigint, leader bigint"), buckets
     for count in LEADERS:
-        member = F.struct("row", "size", "bits", "odd")
         if count == 1:
-            leaders = left.groupBy("piece").agg(F.min(member).alias("leader"))
+            leaders = left.groupBy("piece").agg(F.min(F.struct("row", "size", "bits", "odd")).alias("leader"))
         else:
-            rank = F.row_number().over(Window.partitionBy("piece").orderBy("row"))
-            leaders = left.withColumn("rank", rank).where(F.col("rank") <= count).select("piece", member.alias("leader"))
+            leaders = first_rows(left, count)
         met = bucket_pairs(left, leaders, later)
         found = stage(similar_pairs(met.select("row", "leader").distinct(), texts), "near-links")
         links = links.unionAll(found)
@@ -298,10 +305,18 @@ def similar_groups(sketched: DataFrame) -> DataFrame:
                .groupBy("piece").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
     mixed = stage(grouped.join(largest, "piece"), "near-mixed")
-    apart = ((F.col("component") != F.col("leader.component"))
-             & (later | (F.col("leader.component") == F.col("largest"))))
+    smaller = mixed.where("component != largest")
+    met = bucket_pairs(smaller, first_rows(mixed.where("component = largest"), SCOUTS), F.lit(True))
+    found = stage(similar_pairs(met.select("row", "leader").distinct(), texts), "near-links")
+    links = links.unionAll(found)
+    # One link joins two groups, so their other members need not meet.
+    joined = (met.join(found, ["row", "leader"], "left_semi").join(smaller.select("piece", "row", "component", "largest"), ["piece", "row"])
+              .select("component", "largest").distinct().withColumn("joined", F.lit(True)))
+    smaller = smaller.join(joined, ["component", "largest"], "left")
     others = mixed.select("piece", F.struct("row", "size", "bits", "odd", "component").alias("leader"))
-    met = bucket_pairs(mixed.where("component != largest"), others, apart)
+    apart = ((F.col("component") != F.col("leader.component"))
+             & F.when(F.col("leader.component") == F.col("largest"), F.col("joined").isNull()).otherwise(later))
+    met = bucket_pairs(smaller, others, apart)
     found = stage(similar_pairs(met.select("row", "leader").distinct(), texts), "near-links")
     return linked_groups(links.unionAll(found))
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm import packing, quality, token_files, toxicity
+from reelhouse.llm import near_dedup, packing, quality, token_files, toxicity
 from reelhouse.llm.exact_dedup import lower_ascii, mark_equal_texts
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.near_dedup import mark_near_duplicates, similarity, word_values
@@ -76,6 +76,26 @@ def test_variants_of_a_text_group_as_if_all_were_compared(spark):
     assert {r["doc_id"]: r["group_id"] for r in marked} == dict(enumerate(head))
 
 
+def test_one_link_to_a_large_group_spares_its_other_members(spark, monkeypatch):
+    draw, texts = random.Random(3), []
+    for i in range(600):  # made-up variants of one text; every tenth is similar to few others
+        words = [f"word{n}" for n in range(100)]
+        for place in draw.sample(range(100), 8 if i % 10 == 9 else 2 if i % 10 == 4 and i > 40 else 5):
+            words[place] = f"other{i}x{place}"
+        texts.append(" ".join(words))
+    compared, bucket_pairs = [], near_dedup.bucket_pairs
+
+    def counted(*args):
+        pairs = bucket_pairs(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "bucket_pairs", counted)
+    marked = mark_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)).collect()
+    assert len(marked) == 600 and {r["group_id"] for r in marked} == {0}
+    assert compared[-1] < len(texts)  # after the first members of the group
+
+
 def test_changed_words_leave_a_text_in_its_group(spark):
     draw, texts = random.Random(6), []
     for i in range(60):  # made-up texts, each with a copy of which up to six words are replaced
